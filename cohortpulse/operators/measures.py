@@ -55,12 +55,16 @@ def with_calendar_keys(obs: DataFrame, grain: str = DAY, in_zone: str = UTC,
 
 def finish_report(agg: DataFrame, consents: DataFrame, keys: Sequence[str], measures: Sequence[str],
                   grain: str = DAY, fill_gaps: bool = True,
-                  weekday: Callable[[Column], Column] = iso_weekday) -> DataFrame:
+                  weekday: Callable[[Column], Column] = iso_weekday,
+                  gap_keys: Sequence[str] | None = None) -> DataFrame:
     """Consent join, calendar columns, report column order and gap rows.
 
     ``agg`` has ``keys``, the calendar keys of ``grain`` and ``measures``.
     Output: ``keys, day, weekday, [timeofday,] UTC_offset, measures``.
+    Gap rows are added per ``gap_keys`` (default ``keys``); a key outside
+    ``gap_keys`` (a measure name in a long report) is null on gap rows.
     """
+    gap_keys = tuple(gap_keys or keys)
     joined = consent_join(agg, consents)
     cols = [F.col(k) for k in keys]
     cols += [study_day("local_date", "consent_date").alias("day"),
@@ -73,15 +77,16 @@ def finish_report(agg: DataFrame, consents: DataFrame, keys: Sequence[str], meas
     if not fill_gaps:
         return report
     if grain == DAY:
-        return fill_missing_days(report, tuple(keys))
-    gaps = missing_days(report, tuple(keys))
+        return fill_missing_days(report, gap_keys)
+    gaps = missing_days(report, gap_keys)
     return report.unionByName(gaps, allowMissingColumns=True)
 
 
 def summarize(obs: DataFrame, consents: DataFrame, measures: Sequence[Column],
               keys: Sequence[str] = PARTICIPANT, grain: str = DAY, fill_gaps: bool = True,
               in_zone: str = UTC, out_zone: str = NEW_YORK, local_input: bool = False,
-              weekday: Callable[[Column], Column] = iso_weekday) -> DataFrame:
+              weekday: Callable[[Column], Column] = iso_weekday,
+              gap_keys: Sequence[str] | None = None) -> DataFrame:
     """One aggregation of named measures per report key and calendar key.
 
     ``measures`` are aliased aggregate columns, e.g. ``F.count("*").alias("n")``.
@@ -89,7 +94,7 @@ def summarize(obs: DataFrame, consents: DataFrame, measures: Sequence[Column],
     cal = with_calendar_keys(obs, grain, in_zone, out_zone, local_input)
     agg = cal.groupBy(*keys, *calendar_keys(grain)).agg(*measures)
     names = [c for c in agg.columns if c not in (*keys, *calendar_keys(grain))]
-    return finish_report(agg, consents, keys, names, grain, fill_gaps, weekday)
+    return finish_report(agg, consents, keys, names, grain, fill_gaps, weekday, gap_keys)
 
 
 # ---------------------------------------------------------------------------

@@ -99,3 +99,6 @@ daily AS (
 ),""" + _gaps("study, subject, stream", "NULL::BIGINT AS data_points").replace(
     "SELECT * FROM daily UNION ALL BY NAME SELECT * FROM gaps",
     "SELECT * FROM (SELECT * FROM daily UNION ALL BY NAME SELECT * FROM gaps) WHERE day BETWEEN 1 AND 30")
+
+# A rerun of the motion reports for days 1-10 leaves exactly those rows.
+REPLACE_REPORTS_SQL = DAY_RANGE_SQL.replace("WHERE day BETWEEN 1 AND 30", "WHERE day BETWEEN 1 AND 10")

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from cohortpulse.plans import blocks, blocks_sql, clinic, files, files_sql
+from cohortpulse.plans import (
+    blocks, blocks_sql, clinic, clinic_sql, coverage, coverage_sql, files, files_sql, outputs,
+)
 from tests.oracle import assert_same_rows, duck_query
 
 
@@ -20,7 +22,9 @@ def _cases(jobs_modules, sql_module):
     return out
 
 
-CASES = _cases([blocks], blocks_sql) + _cases([files, clinic], files_sql)
+SQL_MODULES = [([blocks], blocks_sql), ([files, clinic], files_sql), ([coverage, outputs], coverage_sql),
+               ([clinic], clinic_sql)]
+CASES = [case for jobs, sql in SQL_MODULES for case in _cases(jobs, sql)]
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
@@ -31,5 +35,4 @@ def test_matches_reference_sql(spark, request, folder, name, job, sql):
 
 
 def test_every_reference_sql_has_a_job():
-    assert len(CASES) == len([n for n in dir(blocks_sql) if n.endswith("_SQL")]) + \
-        len([n for n in dir(files_sql) if n.endswith("_SQL")])
+    assert len(CASES) == sum(len([n for n in dir(sql) if n.endswith("_SQL")]) for _, sql in SQL_MODULES)

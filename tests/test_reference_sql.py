@@ -22,7 +22,7 @@ def _cases(jobs_modules, sql_module):
     return out
 
 
-SQL_MODULES = [([blocks], blocks_sql), ([files, clinic], files_sql), ([coverage, outputs], coverage_sql),
+SQL_MODULES = [([blocks, outputs], blocks_sql), ([files, clinic], files_sql), ([coverage, outputs], coverage_sql),
                ([clinic], clinic_sql)]
 CASES = [case for jobs, sql in SQL_MODULES for case in _cases(jobs, sql)]
 

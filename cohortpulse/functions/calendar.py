@@ -25,8 +25,10 @@ def _col(c: Column | str) -> Column:
 def parse_iso_utc(text: Column | str) -> Column:
     """``yyyy-MM-ddTHH:mm:ss[.fff]`` after leading white space, to millisecond
     ``timestamp_ntz``; null when the text is not exactly that or not a real time."""
-    s = F.regexp_replace(_col(text), r"^\s+", "")
-    to_millis = F.regexp_replace(s, r"(\.\d{3})\d+$", "$1")
+    t = _col(text)
+    # Regular expressions run only on the rare texts that need them.
+    s = F.when(F.substring(t, 1, 1).rlike(r"\s"), F.regexp_replace(t, r"^\s+", "")).otherwise(t)
+    to_millis = F.when(F.length(s) > 23, F.regexp_replace(s, r"(\.\d{3})\d+$", "$1")).otherwise(s)
     return F.when(s.rlike(ISO_DATETIME), to_millis.try_cast("timestamp_ntz"))
 
 

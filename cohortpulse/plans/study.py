@@ -10,10 +10,13 @@ participant and category), and rejected rows and files to a rejects table.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, NumericType
+from pyspark.sql.types import (
+    DoubleType, IntegerType, MapType, NumericType, StringType, StructField, StructType,
+)
 
 from cohortpulse.functions.text import camel_case
 from cohortpulse.plans import clinic, files, outputs, phone
@@ -22,8 +25,10 @@ from cohortpulse.sources import catalog, forms, wearable
 from cohortpulse.sources.sensor import scan_sensor_rejects
 from cohortpulse.sources.tables import read_table
 
-LONG_COLUMNS = ("study", "subject", "datatype", "category", "day", "weekday", "UTC_offset",
-                "measure", "value")
+LONG_SCHEMA = (("study", StringType()), ("subject", StringType()), ("datatype", StringType()),
+               ("category", StringType()), ("day", IntegerType()), ("weekday", IntegerType()),
+               ("UTC_offset", StringType()), ("measure", StringType()), ("value", DoubleType()))
+LONG_COLUMNS = tuple(c for c, _ in LONG_SCHEMA)
 
 # Summary job, data type, and category (a literal, or None to use the
 # report's own ``stream``/``category`` column), in report order.
@@ -107,11 +112,33 @@ def study_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sensor.unionByName(lines).unionByName(form).unionByName(unmatched)
 
 
+def run_study(spark: SparkSession, tables_dir: str, out_dir: str, parallel_jobs: int = 8) -> DataFrame:
+    """Write every summary's reports and the rejects below ``out_dir``; return the reports.
+
+    Each summary is its own Spark job writing its own (data type, category)
+    partitions of the report table; the jobs are submitted from a few driver
+    threads so that small summaries share the cluster instead of queueing.
+    Their partition sets are disjoint, so concurrent dynamic overwrites do not
+    touch each other's reports.
+    """
+    reports = f"{out_dir}/reports"
+
+    def write(summary: tuple[Callable[[SparkSession, str], DataFrame], str, str | None]) -> None:
+        job, datatype, category = summary
+        write_report_table(long_form(job(spark, tables_dir), datatype, category), reports)
+
+    def write_rejects() -> None:
+        (study_rejects(spark, tables_dir).repartition("source").write.mode("overwrite")
+         .partitionBy("source").parquet(f"{out_dir}/rejects"))
+
+    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+        futures = [pool.submit(write, s) for s in SUMMARIES] + [pool.submit(write_rejects)]
+        for future in futures:
+            future.result()
+    schema = StructType([StructField(c, t) for c, t in LONG_SCHEMA])
+    return read_report_table(spark, reports, schema)
+
+
 def study_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the whole study: write reports and rejects, return the report table."""
-    report = study_report(spark, tables_dir)
-    path = outputs.output_dir(spark, "study_report", tables_dir)
-    write_report_table(report, f"{path}/reports")
-    (study_rejects(spark, tables_dir).repartition("source").write.mode("overwrite")
-     .partitionBy("source").parquet(f"{path}/rejects"))
-    return read_report_table(spark, f"{path}/reports", report.schema)
+    return run_study(spark, tables_dir, outputs.output_dir(spark, "study_report", tables_dir))

@@ -15,6 +15,7 @@ stage; nothing is shuffled.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,14 +33,13 @@ OBSERVATION_COLUMNS = ("source", "area", "study", "subject", "device_id", "strea
 
 
 def _parsed(raw: DataFrame, root: str) -> DataFrame:
-    parts = relative_parts("path", root)
-    name = part(parts, 7)
-    stamp_text = F.substring(name, 1, 19)
-    return raw.withColumns({
-        "_parts": parts,
-        "_name": name,
+    # The path is split once; every path field is read from that array.
+    with_parts = raw.withColumn("_parts", relative_parts("path", root))
+    with_name = with_parts.withColumn("_name", part(F.col("_parts"), 7))
+    name = F.col("_name")
+    return with_name.withColumns({
         "_extension": F.substring(name, 20, 1 << 30),
-        "_stamp": F.when(name.rlike(NAME_STAMP), name_stamp(stamp_text)),
+        "_stamp": F.when(name.rlike(NAME_STAMP), name_stamp(F.substring(name, 1, 19))),
         "_ts": parse_iso_utc("utc_time"),
     })
 
@@ -55,26 +55,40 @@ def _reason(root: str) -> F.Column:
             .when(F.col("_ts").isNull(), F.lit("time")))
 
 
+def _usable_path(root: str, streams: tuple[str, ...] | None = None) -> str:
+    """One pattern for a usable path: layout, stream and file name together."""
+    stream = "[^/]*" if streams is None else "(" + "|".join(re.escape(s) for s in streams) + ")"
+    return ("^" + re.escape(root.rstrip("/")) + r"/[^/]*/[^/]*/[^/]*/phone/raw/[^/]*/" + stream
+            + r"/\d{4}-\d{2}-\d{2} \d{2}_\d{2}_\d{2}\.csv(\.gz)?$")
+
+
 def sensor_observations(raw: DataFrame, source: str, root: str = DEFAULT_ROOT,
-                        keep: tuple[str, ...] | None = None) -> DataFrame:
+                        keep: tuple[str, ...] | None = None,
+                        streams: tuple[str, ...] | None = None) -> DataFrame:
     """Usable rows of one phone table as observations.
 
     Columns: ``source, area, study, subject, device_id, stream, file_name, ts,
     file_stamp`` followed by ``keep`` (the measure columns a summary needs;
     by default every column of the raw table except ``path``, ``timestamp``
     and ``utc_time``).  ``ts`` is the UTC wall time at millisecond precision.
-    Repeated rows stay repeated: devices and files pool as a bag.
+    Repeated rows stay repeated: devices and files pool as a bag.  With
+    ``streams``, only rows of those streams are kept.
     """
     if keep is None:
         keep = tuple(c for c in raw.columns if c not in ("path", "timestamp", "utc_time"))
+    # The filter is one pattern test and one time parse per row; the path is
+    # split only for the rows that pass, once.
+    usable = raw.where(~is_hidden("path") & F.col("path").rlike(_usable_path(root, streams))
+                       & parse_iso_utc("utc_time").isNotNull())
+    parsed = usable.withColumn("_parts", relative_parts("path", root)).withColumn("_ts", parse_iso_utc("utc_time"))
     p = F.col("_parts")
-    return (_parsed(raw, root)
-            .where(_reason(root).isNull())
+    name = part(p, 7)
+    return (parsed
             .select(F.lit(source).alias("source"),
                     part(p, 0).alias("area"), part(p, 1).alias("study"),
                     part(p, 2).alias("subject"), part(p, 5).alias("device_id"),
-                    part(p, 6).alias("stream"), F.col("_name").alias("file_name"),
-                    F.col("_ts").alias("ts"), F.col("_stamp").alias("file_stamp"),
+                    part(p, 6).alias("stream"), name.alias("file_name"),
+                    F.col("_ts").alias("ts"), name_stamp(F.substring(name, 1, 19)).alias("file_stamp"),
                     *keep))
 
 
@@ -89,10 +103,7 @@ def read_observations(spark: SparkSession, tables_dir: str, table: str,
                       keep: tuple[str, ...] = (), streams: tuple[str, ...] | None = None,
                       root: str = DEFAULT_ROOT) -> DataFrame:
     """Observations of one phone table, optionally restricted to some streams."""
-    obs = sensor_observations(read_table(spark, tables_dir, table), table, root, keep)
-    if streams is not None:
-        obs = obs.where(F.col("stream").isin(*streams))
-    return obs
+    return sensor_observations(read_table(spark, tables_dir, table), table, root, keep, streams)
 
 
 def scan_sensor_csv(spark: SparkSession, tables_dir: str, root: str = DEFAULT_ROOT) -> DataFrame:

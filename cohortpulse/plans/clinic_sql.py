@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the wearable and imaging jobs of :mod:`cohortpulse.plans.clinic`."""
 
-from cohortpulse.plans.phone_sql import CONSENTS_CTE, _gaps
+from cohortpulse.plans.phone_sql import CONSENTS_CTE, SENSOR_CTE, _gaps
 
 WEARABLE_CTE = r"""
 wl AS (SELECT path, line_no, line, string_split(path, '/') AS p FROM wearable_lines),
@@ -140,3 +140,126 @@ IMAGING_BOLD_SQL = _image_gaps(
     "frameNum, seriesDurationSec FROM series_o WHERE seriesType = 'bold'",
     "NULL AS XNAT_sessionID, NULL AS seriesNum, NULL AS seriesType, NULL AS seriesDesc, NULL AS frameNum, "
     "NULL AS seriesDurationSec")
+
+SCAN_IMAGING_HEADERS_SQL = "SELECT DISTINCT * FROM imaging_headers"
+
+PHONE_TABLES = ("phone_motion", "phone_calls", "phone_texts", "phone_radio", "phone_events")
+
+
+def _sensor_scan(table: str) -> str:
+    return f"""
+SELECT '{table}' AS source, string_split(path, '/')[3] AS area, study, subject, device_id, stream, file_name, ts,
+       TRY_CAST(replace(substr(file_name, 1, 19), '_', ':') AS TIMESTAMP) AS file_stamp
+FROM valid_{table}"""
+
+
+def _sensor_rejects(table: str) -> str:
+    return rf"""
+SELECT '{table}' AS source, path, utc_time, CASE
+    WHEN path LIKE '%/.%' THEN 'hidden'
+    WHEN NOT (p[1] = '' AND p[2] = 'data' AND len(p) = 10 AND p[6] = 'phone' AND p[7] = 'raw') THEN 'layout'
+    WHEN NOT regexp_matches(p[10], '^\d{{4}}-\d{{2}}-\d{{2}} \d{{2}}_\d{{2}}_\d{{2}}\.') THEN 'name'
+    WHEN substr(p[10], 20) NOT IN ('.csv', '.csv.gz') THEN 'extension'
+    WHEN NOT coalesce(regexp_matches(lt, '^\d{{4}}-\d{{2}}-\d{{2}}T\d{{2}}:\d{{2}}:\d{{2}}(\.\d+)?$'), false)
+         OR TRY_CAST(regexp_replace(lt, '(\.\d{{3}})\d+$', '\1') AS TIMESTAMP) IS NULL THEN 'time' END AS reason
+FROM split_{table}"""
+
+
+SCAN_SENSOR_CSV_SQL = ("WITH " + ",".join(SENSOR_CTE.format(table=t) for t in PHONE_TABLES) + "\n"
+                       + "\nUNION ALL\n".join(_sensor_scan(t) for t in PHONE_TABLES))
+
+SENSOR_REJECTS_SQL = ("WITH " + ",".join(SENSOR_CTE.format(table=t) for t in PHONE_TABLES) + ",\nrejects AS ("
+                      + "\nUNION ALL\n".join(_sensor_rejects(t) for t in PHONE_TABLES)
+                      + ")\nSELECT * FROM rejects WHERE reason IS NOT NULL")
+
+FORMS_CTE = r"""
+fs AS (SELECT path, body, string_split(path, '/') AS p FROM watch_forms),
+inplace AS (
+    SELECT path, p[4] AS study, p[5] AS subject, string_split(p[8], '.')[2] AS assessment, body
+    FROM fs WHERE p[1] = '' AND p[2] = 'data' AND len(p) = 8 AND p[6] = 'surveys' AND p[7] = 'raw'
+                  AND path NOT LIKE '%/.%' AND ends_with(p[8], '.json')
+),
+readable AS (
+    SELECT *, coalesce(json_valid(body) AND json_type(body) = 'ARRAY'
+                       AND list_bool_and(list_transform(CAST(json_extract(body, '$[*]') AS JSON[]),
+                                                        lambda x: json_type(x) = 'OBJECT')), false) AS ok
+    FROM inplace
+),
+keyed AS (
+    SELECT *, CASE WHEN ok THEN list_distinct(flatten(list_transform(CAST(json_extract(body, '$[*]') AS JSON[]),
+                                                             lambda x: json_keys(x)))) END AS keys
+    FROM readable
+),
+files AS (
+    SELECT *, ok AND list_has_all(coalesce(keys, []), ['date_watch', 'time_watch_new', 'watch_sampling_new',
+                                                       'watch_sampling_old', 'hand_watch_new']) AS qualifies
+    FROM keyed
+),
+records AS (
+    SELECT path, study, subject, assessment,
+           unnest(CAST(json_extract(body, '$[*]') AS JSON[])) AS rec,
+           unnest(range(1, CAST(json_array_length(body) AS BIGINT) + 1)) AS record_no
+    FROM files WHERE qualifies
+),
+fields AS (
+    SELECT path, study, subject, assessment, CAST(record_no AS INTEGER) AS record_no, rec,
+           rec->>'date_watch' AS date_watch, rec->>'time_watch_new' AS time_watch_new,
+           rec->>'watch_sampling_new' AS watch_sampling_new, rec->>'watch_sampling_old' AS watch_sampling_old,
+           rec->>'hand_watch_new' AS hand_watch_new
+    FROM records
+),
+checked AS (
+    SELECT *, CASE WHEN time_watch_new IS NULL OR regexp_matches(time_watch_new, '^\s*$') THEN '00:00'
+                   ELSE trim(time_watch_new) END AS t, trim(date_watch) AS d
+    FROM fields
+),
+timed AS (
+    SELECT *, CASE WHEN regexp_matches(d, '^\d{4}-\d{2}-\d{2}$') AND regexp_matches(t, '^\d{1,2}:\d{2}$')
+                   THEN TRY_CAST(d || ' ' || lpad(string_split(t, ':')[1], 2, '0') || ':' || string_split(t, ':')[2]
+                                 || ':00' AS TIMESTAMP) END AS local_ts,
+           CASE WHEN regexp_matches(watch_sampling_new, '^\s*[-+]?\d+\s*$') THEN TRY_CAST(trim(watch_sampling_new) AS INTEGER) END AS fi,
+           CASE WHEN regexp_matches(hand_watch_new, '^\s*[-+]?\d+\s*$') THEN TRY_CAST(trim(hand_watch_new) AS INTEGER) END AS hi
+    FROM checked
+),
+judged AS (
+    SELECT *, CASE
+        WHEN NOT list_has_all(json_keys(rec), ['date_watch', 'time_watch_new', 'watch_sampling_new',
+                                               'watch_sampling_old', 'hand_watch_new']) THEN 'missing_key'
+        WHEN date_watch IS NULL OR regexp_matches(date_watch, '^\s*$') THEN 'no_date'
+        WHEN local_ts IS NULL THEN 'bad_datetime'
+        WHEN (NOT (watch_sampling_new IS NULL OR regexp_matches(watch_sampling_new, '^\s*$')) AND fi IS NULL)
+          OR (NOT (hand_watch_new IS NULL OR regexp_matches(hand_watch_new, '^\s*$')) AND hi IS NULL)
+        THEN 'bad_number' END AS reason
+    FROM timed
+)"""
+
+SCAN_FORM_JSON_SQL = "WITH " + FORMS_CTE + """
+SELECT path, study, subject, assessment, record_no, date_watch, time_watch_new, watch_sampling_new,
+       watch_sampling_old, hand_watch_new FROM judged"""
+
+FORM_REJECTS_SQL = "WITH " + FORMS_CTE + """
+SELECT path, NULL::INTEGER AS record_no, CASE WHEN NOT ok THEN 'unreadable' ELSE 'missing_field' END AS reason
+FROM files WHERE NOT qualifies
+UNION ALL
+SELECT path, record_no, reason FROM judged WHERE reason IS NOT NULL"""
+
+WATCH_SWAP_DAILY_SQL = "WITH " + CONSENTS_CTE + "," + FORMS_CTE + """,
+loc AS (
+    SELECT j.study, j.subject, 'watchSwap' AS category, j.local_ts, c.consent_date,
+           coalesce(j.fi, 0) AS frequency, coalesce(j.hi, 0) AS hand,
+           timezone('UTC', timezone('America/New_York', j.local_ts)) AS utc
+    FROM judged j JOIN consents c ON j.study = c.study AND j.subject = c.subject
+    WHERE j.reason IS NULL
+),
+cal AS (
+    SELECT *, CAST(CAST(local_ts AS DATE) - consent_date + 1 AS INTEGER) AS day,
+           CAST(isodow(CAST(local_ts AS DATE)) AS INTEGER) AS weekday,
+           CAST(date_diff('minute', utc, timezone('America/New_York', timezone('UTC', utc))) AS INTEGER) AS m
+    FROM loc
+),
+daily AS (
+    SELECT study, subject, category, day, weekday,
+           printf('%s%02d%02d', CASE WHEN m < 0 THEN '-' ELSE '+' END, abs(m) // 60, abs(m) % 60) AS UTC_offset,
+           avg(frequency) AS frequency, avg(hand) AS hand
+    FROM cal GROUP BY ALL
+),""" + _gaps("study, subject, category", "NULL::DOUBLE AS frequency, NULL::DOUBLE AS hand")

@@ -298,3 +298,27 @@ gaps AS (
                                    AND d.stream = g.stream AND d.day = g.day)
 )
 SELECT * FROM daily UNION ALL BY NAME SELECT * FROM gaps"""
+
+IOS_LOG_SECONDS_SQL = _prefix("phone_events", "WHERE v.stream = 'ios_log'") + """
+seconds AS (SELECT DISTINCT study, subject, day, weekday, timeofday, UTC_offset FROM calo),
+maps AS (
+    SELECT study, subject, day, timeofday, UTC_offset,
+           map_from_entries(list(struct_pack(k := event, v := n))) AS event_counts
+    FROM (SELECT study, subject, day, timeofday, UTC_offset, event, count(*) AS n FROM calo
+          WHERE event IS NOT NULL GROUP BY ALL)
+    GROUP BY ALL
+),
+stats AS (
+    SELECT study, subject, day,
+      round_even(min(battery), 3) AS battery_min, round_even(max(battery), 3) AS battery_max,
+      {battery_var} AS battery_variance,
+      round_even(min(memory), 3) AS memory_min, round_even(max(memory), 3) AS memory_max,
+      {memory_var} AS memory_variance
+    FROM calo GROUP BY ALL
+)
+SELECT s.study, s.subject, s.day, s.weekday, s.timeofday, s.UTC_offset,
+       coalesce(m.event_counts, MAP {}::MAP(VARCHAR, BIGINT)) AS event_counts,
+       t.battery_min, t.battery_max, t.battery_variance, t.memory_min, t.memory_max, t.memory_variance
+FROM seconds s LEFT JOIN maps m USING (study, subject, day, timeofday, UTC_offset)
+JOIN stats t USING (study, subject, day)""".replace("{battery_var}", exact_var3("battery")).replace(
+    "{memory_var}", exact_var3("memory"))

@@ -20,6 +20,7 @@ CASES = [
     ("reachability_daily", phone.reachability_daily_job, phone_sql.REACHABILITY_DAILY_SQL),
     ("ios_log_daily", phone.ios_log_daily_job, phone_sql.IOS_LOG_DAILY_SQL),
     ("survey_timings_daily", phone.survey_timings_daily_job, phone_sql.SURVEY_TIMINGS_DAILY_SQL),
+    ("ios_log_seconds", phone.ios_log_seconds_job, phone_sql.IOS_LOG_SECONDS_SQL),
 ]
 
 

@@ -28,7 +28,8 @@ def file_renamer() -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]
     """``mapInPandas`` function moving ``path`` to ``file_name`` in the same folder.
 
     Built as a closure so that executors need nothing but the standard
-    library and pyarrow to run it.
+    library and pyarrow to run it.  A move already done (a task retried after
+    an executor was lost) is skipped, so the step can rerun safely.
     """
     def move(src: str, dst: str) -> None:
         import os
@@ -36,6 +37,8 @@ def file_renamer() -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]
         if src.startswith("file:") or "://" not in src:
             local_src = src[len("file:"):] if src.startswith("file:") else src
             local_dst = dst[len("file:"):] if dst.startswith("file:") else dst
+            if not os.path.exists(local_src) and os.path.exists(local_dst):
+                return  # a retried task finds its move already done
             os.replace(local_src, local_dst)
             folder, name = os.path.split(local_src)
             checksum = os.path.join(folder, f".{name}.crc")
@@ -46,6 +49,9 @@ def file_renamer() -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]
         from pyarrow import fs as pafs
         filesystem, src_path = pafs.FileSystem.from_uri(src.replace("s3a://", "s3://"))
         _, dst_path = pafs.FileSystem.from_uri(dst.replace("s3a://", "s3://"))
+        missing = filesystem.get_file_info(src_path).type == pafs.FileType.NotFound
+        if missing and filesystem.get_file_info(dst_path).type != pafs.FileType.NotFound:
+            return
         filesystem.move(src_path, dst_path)
 
     def rename(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -160,3 +160,33 @@ def test_image_headers_from_files_with_a_stub_extractor(spark, scratch_dir):
     assert sorted(r.InstanceNumber for r in headers) == [1, 2, 3]
     assert {r.session_dir for r in headers} == {os.path.join(root, "A", "S", "P1", "mri", "raw", "P1_MR_240105")}
     assert {(r.study, r.subject) for r in headers} == {("S", "P1")}
+
+
+def test_sensor_csv_files_round_trip(spark, sf001, scratch_dir):
+    """Phone call rows written out as headed CSV files (plain and gzip) read back, leading spaces trimmed."""
+    import gzip
+
+    calls = spark.read.parquet(os.path.join(sf001, "phone_calls.parquet"))
+    sample = calls.where(F.col("utc_time").isNotNull()).orderBy("path", "timestamp").limit(40).toPandas()
+    root = os.path.join(scratch_dir, "files")
+    columns = ["timestamp", "utc_time", "hashed_phone_number", "call_type", "duration_in_seconds"]
+    written = []
+    for i, (path, group) in enumerate(sample.groupby("path")):
+        target = os.path.join(root, f"f{i} 2024.csv" + (".gz" if i % 2 else ""))
+        os.makedirs(root, exist_ok=True)
+        text = group[columns].to_csv(index=False)
+        if i % 2:
+            with gzip.open(target, "wt") as fh:
+                fh.write(text)
+        else:
+            with open(target, "w") as fh:
+                fh.write(text)
+        written.append((target, group))
+    schema = ("timestamp bigint, utc_time string, hashed_phone_number string, call_type string, "
+              "duration_in_seconds bigint")
+    from cohortpulse.sources.sensor import read_sensor_csv_files
+    back = read_sensor_csv_files(spark, [p for p, _ in written], schema).toPandas()
+    for target, group in written:
+        got = back[back["path"] == target].sort_values("timestamp")[columns].astype(str).values.tolist()
+        want = group.sort_values("timestamp")[columns].astype(str).values.tolist()
+        assert got == [[v.lstrip() for v in row] for row in want]  # leading spaces are trimmed on read

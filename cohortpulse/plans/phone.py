@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from cohortpulse.functions.calendar import NEW_YORK, UTC
 from cohortpulse.functions.text import integer_text, round3
 from cohortpulse.operators.measures import (
-    DAY, SECOND, calendar_keys, distinct_when, exact_var_samp, finish_report, label_count, label_map,
-    stats_when, summarize, with_calendar_keys,
+    DAY, SECOND, calendar_keys, exact_var_samp, finish_report, label_map, summarize, with_calendar_keys,
 )
 from cohortpulse.operators.timeline import PARTICIPANT, study_calendar
 from cohortpulse.sources.consent import consent_dates
@@ -84,21 +83,57 @@ def app_log_daily(obs: DataFrame, consents: DataFrame) -> DataFrame:
 # Calls and texts
 # ---------------------------------------------------------------------------
 
+def _merged_stats(cond: F.Column, prefix: str) -> list[F.Column]:
+    """Min, max, sum and mean (rounded to 3) from per-number partial statistics; 0 when none."""
+    n = F.sum(F.when(cond, F.col("_vn")))
+    total = F.sum(F.when(cond, F.col("_vsum")))
+    zero = F.lit(0).cast("long")
+    return [F.coalesce(F.min(F.when(cond, F.col("_vmin"))), zero).alias(f"{prefix}_min"),
+            F.coalesce(F.max(F.when(cond, F.col("_vmax"))), zero).alias(f"{prefix}_max"),
+            F.coalesce(total, zero).alias(f"{prefix}_sum"),
+            F.coalesce(round3(total / n), F.lit(0.0)).alias(f"{prefix}_mean")]
+
+
+def _per_number(obs: DataFrame, kind: F.Column, value: str, counts: dict[str, F.Column]) -> DataFrame:
+    """First level: one row per participant, day, offset, kind and phone number.
+
+    Carries the row counts of ``counts`` and partial statistics of ``value``.
+    Distinct numbers are then rows of this table, so the second level needs
+    no distinct aggregate (no row expansion) and the first shuffle is spread
+    by number, not by participant.
+    """
+    keys = [*PARTICIPANT, *calendar_keys(DAY)]
+    v = F.col(value)
+    return (with_calendar_keys(obs.withColumn("_kind", kind))
+            .groupBy(*keys, "_kind", "hashed_phone_number")
+            .agg(*[F.count_if(c).alias(name) for name, c in counts.items()],
+                 F.count(v).alias("_vn"), F.min(v).alias("_vmin"), F.max(v).alias("_vmax"),
+                 F.sum(v).alias("_vsum")))
+
+
+def _unique_numbers(cond: F.Column, name: str) -> F.Column:
+    return F.count_if(cond & F.col("hashed_phone_number").isNotNull()).alias(name)
+
+
 def calls_daily(obs: DataFrame, consents: DataFrame) -> DataFrame:
     """Counts, duration statistics and distinct numbers per call type.
 
     Rows of other call types count nowhere but still give their day a row of
     zeros.  Statistics of a type without calls are 0.
     """
-    t = F.col("call_type")
-    measures = [label_count("call_type", CALL_TYPES[k], f"{k}_call_counts")
+    kind = F.lit(None).cast("string")
+    for k, label in CALL_TYPES.items():
+        kind = F.when(F.col("call_type") == label, F.lit(k)).otherwise(kind)
+    level1 = _per_number(obs, kind, "duration_in_seconds", {"_n": F.lit(True)})
+    is_kind = {k: F.col("_kind") == k for k in CALL_TYPES}
+    measures = [F.coalesce(F.sum(F.when(is_kind[k], F.col("_n"))), F.lit(0)).cast("long").alias(f"{k}_call_counts")
                 for k in ("incoming", "outgoing", "missed")]
     for k in ("incoming", "outgoing"):
-        measures += stats_when(t == CALL_TYPES[k], "duration_in_seconds",
-                               f"{k}_call_duration_in_seconds")
-    measures += [distinct_when(t == CALL_TYPES[k], "hashed_phone_number", f"{k}_call_unique_numbers")
-                 for k in ("incoming", "outgoing", "missed")]
-    return summarize(obs, consents, measures)
+        measures += _merged_stats(is_kind[k], f"{k}_call_duration_in_seconds")
+    measures += [_unique_numbers(is_kind[k], f"{k}_call_unique_numbers") for k in ("incoming", "outgoing", "missed")]
+    agg = level1.groupBy(*PARTICIPANT, *calendar_keys(DAY)).agg(*measures)
+    names = [c for c in agg.columns if c not in (*PARTICIPANT, *calendar_keys(DAY))]
+    return finish_report(agg, consents, list(PARTICIPANT), names)
 
 
 def texts_daily(obs: DataFrame, consents: DataFrame) -> DataFrame:
@@ -108,20 +143,24 @@ def texts_daily(obs: DataFrame, consents: DataFrame) -> DataFrame:
     out of the statistics but the message still counts.
     """
     label = F.col("sent_vs_received")
-    obs = obs.withColumn("_length", integer_text("message_length"))
+    direction = (F.when(label.isin("sent SMS", "sent MMS"), F.lit("sent"))
+                 .when(label.isin("received SMS", "received MMS"), F.lit("received")))
+    level1 = _per_number(obs.withColumn("_length", integer_text("message_length")), direction, "_length",
+                         {"_sms": label.endswith(" SMS"), "_mms": label.endswith(" MMS")})
     measures = []
     for d in ("sent", "received"):
-        sms, mms = label == f"{d} SMS", label == f"{d} MMS"
-        measures += [F.count_if(sms).alias(f"{d}_sms_counts"),
-                     F.count_if(mms).alias(f"{d}_mms_counts"),
-                     F.count_if(sms | mms).alias(f"{d}_total_counts")]
+        is_d = F.col("_kind") == d
+        sms = F.coalesce(F.sum(F.when(is_d, F.col("_sms"))), F.lit(0)).cast("long")
+        mms = F.coalesce(F.sum(F.when(is_d, F.col("_mms"))), F.lit(0)).cast("long")
+        measures += [sms.alias(f"{d}_sms_counts"), mms.alias(f"{d}_mms_counts"),
+                     (sms + mms).alias(f"{d}_total_counts")]
     for d in ("sent", "received"):
-        measures.append(distinct_when(label.isin(f"{d} SMS", f"{d} MMS"),
-                                      "hashed_phone_number", f"{d}_total_unique_numbers"))
+        measures.append(_unique_numbers(F.col("_kind") == d, f"{d}_total_unique_numbers"))
     for d in ("sent", "received"):
-        measures += stats_when(label.isin(f"{d} SMS", f"{d} MMS"), "_length",
-                               f"{d}_total_message_length")
-    return summarize(obs, consents, measures)
+        measures += _merged_stats(F.col("_kind") == d, f"{d}_total_message_length")
+    agg = level1.groupBy(*PARTICIPANT, *calendar_keys(DAY)).agg(*measures)
+    names = [c for c in agg.columns if c not in (*PARTICIPANT, *calendar_keys(DAY))]
+    return finish_report(agg, consents, list(PARTICIPANT), names)
 
 
 # ---------------------------------------------------------------------------

@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB dialect) for the building-block jobs of :mod:`cohortpulse.plans.blocks`."""
 
-from cohortpulse.plans.phone_sql import CONSENTS_CTE, POWER_STATE_DAILY_SQL, SENSOR_CTE, _gaps, _prefix
+from cohortpulse.plans import phone_sql
+from cohortpulse.plans.phone_sql import CONSENTS_CTE, SENSOR_CTE, _gaps, _prefix
 
 CONSENT_DATES_SQL = "WITH " + CONSENTS_CTE + "\nSELECT study, subject, consent_date FROM consents"
 
@@ -103,7 +104,7 @@ daily AS (
 # A rerun of the motion reports for days 1-10 leaves exactly those rows.
 REPLACE_REPORTS_SQL = DAY_RANGE_SQL.replace("WHERE day BETWEEN 1 AND 30", "WHERE day BETWEEN 1 AND 10")
 
-LABEL_REPORT_SQL = POWER_STATE_DAILY_SQL.replace(
+LABEL_REPORT_SQL = phone_sql.POWER_STATE_DAILY_SQL.replace(
     "SELECT * FROM daily UNION ALL BY NAME SELECT * FROM gaps", """
 , report AS (SELECT * FROM daily UNION ALL BY NAME SELECT * FROM gaps)
 SELECT NULL::VARCHAR AS reftime, day, NULL::VARCHAR AS timeofday, weekday, study, subject, 'phone' AS datatype,

@@ -64,15 +64,23 @@ def bin_weeks(obs: DataFrame, columns: Sequence[str], keys: Sequence[str] = PART
 
 
 def bin_calendar(obs: DataFrame, columns: Sequence[str], frequencies: Sequence[str] = ("month", "quarter", "year"),
-                 keys: Sequence[str] = PARTICIPANT, in_zone: str = UTC, out_zone: str = NEW_YORK) -> DataFrame:
+                 keys: Sequence[str] = PARTICIPANT, in_zone: str = UTC, out_zone: str = NEW_YORK,
+                 closed: str = "left") -> DataFrame:
     """Per local month, quarter or year (``bin_start`` the period's first day).
 
     The raw rows are counted once per month; quarters and years are sums of
-    month rows, so the large input is aggregated a single time.
+    month rows, so the large input is aggregated a single time.  With
+    ``closed="right"`` a period's first day falls in the previous period
+    (periods run from the second day to the first day of the next).
     """
     loc = localize(obs, in_zone, out_zone)
     counts = [F.count("*").alias("n"), *[F.count(c).alias(f"{c}_count") for c in columns]]
-    months = (loc.withColumn("bin_start", F.trunc(F.to_date("local_ts"), "month"))
+    local_date = F.to_date("local_ts")
+    if closed == "right":
+        local_date = F.date_sub(local_date, 1)
+    elif closed != "left":
+        raise ValueError("closed must be 'left' or 'right'")
+    months = (loc.withColumn("bin_start", F.trunc(local_date, "month"))
               .groupBy(*keys, "bin_start").agg(*counts))
     measure_names = ["n", *[f"{c}_count" for c in columns]]
     parts = []

@@ -24,11 +24,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortpulse.functions.calendar import (
-    NEW_YORK, UTC, iso_weekday, offset_text, seconds_floor, study_day, time_of_day,
+    NEW_YORK, UTC, convert_zone, iso_weekday, offset_text, seconds_floor, study_day, time_of_day,
 )
 from cohortpulse.functions.text import round3
 from cohortpulse.operators.timeline import (
-    PARTICIPANT, consent_join, fill_missing_days, localize, missing_days,
+    PARTICIPANT, consent_join, drop_ambiguous, fill_missing_days, localize, missing_days,
 )
 
 DAY = "day"
@@ -44,9 +44,19 @@ def calendar_keys(grain: str = DAY) -> list[str]:
 
 
 def with_calendar_keys(obs: DataFrame, grain: str = DAY, in_zone: str = UTC,
-                       out_zone: str = NEW_YORK, local_input: bool = False) -> DataFrame:
-    """Observations with ``local_ts``, ``local_date``, ``offset_min`` (and ``local_second``)."""
+                       out_zone: str = NEW_YORK, local_input: bool = False,
+                       repeated_hour: str = "keep") -> DataFrame:
+    """Observations with ``local_ts``, ``local_date``, ``offset_min`` (and ``local_second``).
+
+    ``repeated_hour="drop"`` leaves out observations in the repeated autumn
+    hour (UTC input only); by default they are kept, told apart by offset.
+    """
     loc = localize(obs, in_zone, out_zone, local_input=local_input)
+    if repeated_hour == "drop":
+        loc = drop_ambiguous(localize(obs.withColumn("ts", convert_zone("ts", in_zone, UTC)), UTC, out_zone),
+                             out_zone)
+    elif repeated_hour != "keep":
+        raise ValueError("repeated_hour must be 'keep' or 'drop'")
     cols = {"local_date": F.to_date("local_ts")}
     if grain == SECOND:
         cols["local_second"] = seconds_floor("local_ts")
@@ -86,12 +96,12 @@ def summarize(obs: DataFrame, consents: DataFrame, measures: Sequence[Column],
               keys: Sequence[str] = PARTICIPANT, grain: str = DAY, fill_gaps: bool = True,
               in_zone: str = UTC, out_zone: str = NEW_YORK, local_input: bool = False,
               weekday: Callable[[Column], Column] = iso_weekday,
-              gap_keys: Sequence[str] | None = None) -> DataFrame:
+              gap_keys: Sequence[str] | None = None, repeated_hour: str = "keep") -> DataFrame:
     """One aggregation of named measures per report key and calendar key.
 
     ``measures`` are aliased aggregate columns, e.g. ``F.count("*").alias("n")``.
     """
-    cal = with_calendar_keys(obs, grain, in_zone, out_zone, local_input)
+    cal = with_calendar_keys(obs, grain, in_zone, out_zone, local_input, repeated_hour)
     agg = cal.groupBy(*keys, *calendar_keys(grain)).agg(*measures)
     names = [c for c in agg.columns if c not in (*keys, *calendar_keys(grain))]
     return finish_report(agg, consents, keys, names, grain, fill_gaps, weekday, gap_keys)

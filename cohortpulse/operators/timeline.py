@@ -45,6 +45,20 @@ def localize(obs: DataFrame, in_zone: str = UTC, out_zone: str = NEW_YORK,
     return obs.withColumns({"local_ts": local, "offset_min": offset_minutes(utc, local)})
 
 
+def drop_ambiguous(localized: DataFrame, out_zone: str = NEW_YORK, ts: str = "ts") -> DataFrame:
+    """Drop observations whose local wall time occurs twice (the repeated
+    autumn hour), for reports that must not tell the two passes apart.
+
+    ``localized`` has the UTC ``ts`` and its ``local_ts``.  The second pass
+    reads back as an earlier instant; the first pass has the same wall time
+    one hour later.
+    """
+    local = F.col("local_ts")
+    second_pass = convert_zone(local, out_zone, UTC) != F.col(ts)
+    first_pass = convert_zone(F.timestamp_add("HOUR", F.lit(1), F.col(ts)), UTC, out_zone) == local
+    return localized.where(~(second_pass | first_pass))
+
+
 def localize_time(obs: DataFrame, in_zone: str = UTC, out_zone: str = NEW_YORK) -> DataFrame:
     """``ts`` beside its output-zone wall time ``local_ts`` and ``UTC_offset``."""
     return (localize(obs, in_zone, out_zone)

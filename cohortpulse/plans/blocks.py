@@ -198,6 +198,13 @@ def distinct_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                                       {"hashed_mac": "mac_second_sum", "rssi": "rssi_second_sum"})
 
 
+def bluetooth_per_second_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bluetooth daily report with the per-second distinct counting of the original reports."""
+    obs = read_observations(spark, tables_dir, "phone_radio", keep=("hashed_mac", "rssi"),
+                            streams=("bluetooth",))
+    return phone.bluetooth_daily(obs, consents_of(spark, tables_dir), distinct_grain="second")
+
+
 def category_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     obs = read_observations(spark, tables_dir, "phone_calls", keep=("call_type", "duration_in_seconds"))
     return category_stats(obs, consents_of(spark, tables_dir), "call_type", "duration_in_seconds")

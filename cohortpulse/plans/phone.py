@@ -167,17 +167,36 @@ def texts_daily(obs: DataFrame, consents: DataFrame) -> DataFrame:
 # Radio scans
 # ---------------------------------------------------------------------------
 
-def bluetooth_daily(obs: DataFrame, consents: DataFrame) -> DataFrame:
-    """True daily distinct counts of devices and signal strengths."""
-    return summarize(obs, consents, [F.count_distinct("hashed_mac").alias("num_of_unique_hashed_MAC"),
-                                     F.count_distinct("rssi").alias("num_of_unique_RSSI")])
+def bluetooth_daily(obs: DataFrame, consents: DataFrame, distinct_grain: str = "day") -> DataFrame:
+    """Daily distinct counts of devices and signal strengths.
+
+    By default these are true distinct counts for the day and offset; with
+    ``distinct_grain="second"`` they are per-second distinct counts summed
+    over the day, as the original reports counted.
+    """
+    columns = {"hashed_mac": "num_of_unique_hashed_MAC", "rssi": "num_of_unique_RSSI"}
+    return _radio_daily(obs, consents, columns, distinct_grain)
 
 
-def wifi_daily(obs: DataFrame, consents: DataFrame) -> DataFrame:
-    """True daily distinct counts of access points, signal strengths and frequencies."""
-    return summarize(obs, consents, [F.count_distinct("hashed_mac").alias("num_of_unique_hashed_MAC"),
-                                     F.count_distinct("rssi").alias("num_of_unique_RSSI"),
-                                     F.count_distinct("frequency").alias("num_of_unique_frequency")])
+def _radio_daily(obs: DataFrame, consents: DataFrame, columns: dict[str, str], distinct_grain: str) -> DataFrame:
+    if distinct_grain == "day":
+        return summarize(obs, consents, [F.count_distinct(c).alias(n) for c, n in columns.items()])
+    if distinct_grain != "second":
+        raise ValueError("distinct_grain must be 'day' or 'second'")
+    cal = with_calendar_keys(obs, grain=SECOND)
+    per_second = cal.groupBy(*PARTICIPANT, *calendar_keys(SECOND)).agg(
+        *[F.count_distinct(c).alias(n) for c, n in columns.items()])
+    per_day = per_second.groupBy(*PARTICIPANT, *calendar_keys(DAY)).agg(
+        *[F.sum(n).alias(n) for n in columns.values()])
+    return finish_report(per_day, consents, list(PARTICIPANT), list(columns.values()))
+
+
+def wifi_daily(obs: DataFrame, consents: DataFrame, distinct_grain: str = "day") -> DataFrame:
+    """Daily distinct counts of access points, signal strengths and frequencies
+    (true daily counts, or with ``distinct_grain="second"`` summed per-second counts)."""
+    columns = {"hashed_mac": "num_of_unique_hashed_MAC", "rssi": "num_of_unique_RSSI",
+               "frequency": "num_of_unique_frequency"}
+    return _radio_daily(obs, consents, columns, distinct_grain)
 
 
 # ---------------------------------------------------------------------------

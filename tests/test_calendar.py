@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pandas as pd
+
 from pyspark.sql import functions as F
 
 from cohortpulse.operators.measures import summarize
@@ -80,3 +82,51 @@ def test_gap_filling_is_idempotent_and_leaves_no_holes(spark):
     assert {r.day for r in once.where("subject = 'Q'").collect()} == {0}
     gaps = {r.day for r in missing_days(daily, ("study", "subject")).collect()}
     assert gaps == {2, 3, 5, 6, 7, 8}
+
+
+def test_repeated_hour_can_be_dropped(spark):
+    obs = _obs(spark, [("S", "P1", T(2024, 11, 3, 5, 30)), ("S", "P1", T(2024, 11, 3, 6, 30)),
+                       ("S", "P1", T(2024, 11, 3, 4, 30)), ("S", "P1", T(2024, 11, 3, 7, 30))])
+    consents = _consent(spark, [("S", "P1", dt.date(2024, 11, 1))])
+    kept = summarize(obs, consents, [F.count("*").alias("n")], fill_gaps=False)
+    dropped = summarize(obs, consents, [F.count("*").alias("n")], fill_gaps=False, repeated_hour="drop")
+    assert sorted((r.UTC_offset, r.n) for r in kept.collect()) == [("-0400", 2), ("-0500", 2)]
+    assert sorted((r.UTC_offset, r.n) for r in dropped.collect()) == [("-0400", 1), ("-0500", 1)]
+
+
+def test_first_day_of_a_period_in_right_closed_bins(spark):
+    from cohortpulse.operators.coverage import bin_calendar
+    obs = _obs(spark, [("S", "P1", T(2024, 4, 1, 12)), ("S", "P1", T(2024, 4, 2, 12))]).withColumn("b", F.lit(1.0))
+    left = {(r.frequency, r.bin_start, r.n) for r in bin_calendar(obs, ["b"]).collect()}
+    right = {(r.frequency, r.bin_start, r.n) for r in bin_calendar(obs, ["b"], closed="right").collect()}
+    assert ("month", dt.date(2024, 4, 1), 2) in left and ("quarter", dt.date(2024, 4, 1), 2) in left
+    assert ("month", dt.date(2024, 3, 1), 1) in right and ("quarter", dt.date(2024, 1, 1), 1) in right
+
+
+def test_per_second_distinct_option_sums_second_counts(spark):
+    from cohortpulse.plans.phone import bluetooth_daily
+    obs = spark.createDataFrame(
+        [("S", "P1", T(2024, 1, 5, 12, 0, 0), "a", -50), ("S", "P1", T(2024, 1, 5, 12, 0, 0), "b", -50),
+         ("S", "P1", T(2024, 1, 5, 12, 0, 1), "a", -50)],
+        "study string, subject string, ts timestamp_ntz, hashed_mac string, rssi int")
+    consents = _consent(spark, [("S", "P1", dt.date(2024, 1, 1))])
+    day = bluetooth_daily(obs, consents).where("weekday is not null").collect()[0]
+    sec = bluetooth_daily(obs, consents, distinct_grain="second").where("weekday is not null").collect()[0]
+    assert (day.num_of_unique_hashed_MAC, day.num_of_unique_RSSI) == (2, 1)
+    assert (sec.num_of_unique_hashed_MAC, sec.num_of_unique_RSSI) == (3, 2)
+
+
+def test_custom_summary_takes_pandas_aggregates(spark):
+    from cohortpulse.plans.blocks import custom_summary
+
+    @F.pandas_udf("double")
+    def median(v: pd.Series) -> float:
+        return float(v.median())
+
+    obs = spark.createDataFrame([("S", "P1", T(2024, 1, 5, 12), -40), ("S", "P1", T(2024, 1, 5, 13), -60),
+                                 ("S", "P1", T(2024, 1, 5, 14), -90)],
+                                "study string, subject string, ts timestamp_ntz, rssi int")
+    report = custom_summary(obs, _consent(spark, [("S", "P1", dt.date(2024, 1, 5))]),
+                            [median(F.col("rssi").cast("double")).alias("median_rssi")], "phone", "wifiScans")
+    row = report.collect()[0]
+    assert (row.day, row.median_rssi, row.category) == (1, -60.0, "wifiScans")

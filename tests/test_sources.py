@@ -190,3 +190,17 @@ def test_sensor_csv_files_round_trip(spark, sf001, scratch_dir):
         got = back[back["path"] == target].sort_values("timestamp")[columns].astype(str).values.tolist()
         want = group.sort_values("timestamp")[columns].astype(str).values.tolist()
         assert got == [[v.lstrip() for v in row] for row in want]  # leading spaces are trimmed on read
+
+
+def test_listing_from_files_feeds_the_catalog(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "data")
+    names = ["A/S/P1/phone/raw/dev/gps/2024-01-05 14_00_00.csv", "A/S/P1/phone/raw/dev/gps/.hidden.csv",
+             "A/S/P1/physio/raw/P1_240105_A7.acq"]
+    for name in names:
+        os.makedirs(os.path.dirname(os.path.join(root, name)), exist_ok=True)
+        with open(os.path.join(root, name), "w") as fh:
+            fh.write("x")
+    listing = catalog.listing_from_files(spark, root)
+    cat = catalog.file_catalog(listing, root=root).collect()
+    assert sorted((r.data_type, r.stream) for r in cat) == [("phone", "gps"), ("physio", None)]
+    assert {r.size_bytes for r in cat} == {1}

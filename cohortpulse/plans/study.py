@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -22,7 +23,7 @@ from cohortpulse.functions.text import camel_case
 from cohortpulse.plans import clinic, files, outputs, phone
 from cohortpulse.sinks.report_table import read_report_table, write_report_table
 from cohortpulse.sources import catalog, forms, wearable
-from cohortpulse.sources.sensor import scan_sensor_rejects
+from cohortpulse.sources.sensor import read_observations, scan_sensor_rejects
 from cohortpulse.sources.tables import read_table
 
 LONG_SCHEMA = (("study", StringType()), ("subject", StringType()), ("datatype", StringType()),
@@ -30,28 +31,94 @@ LONG_SCHEMA = (("study", StringType()), ("subject", StringType()), ("datatype",
                ("UTC_offset", StringType()), ("measure", StringType()), ("value", DoubleType()))
 LONG_COLUMNS = tuple(c for c, _ in LONG_SCHEMA)
 
-# Summary job, data type, and category (a literal, or None to use the
-# report's own ``stream``/``category`` column), in report order.
-SUMMARIES: tuple[tuple[Callable[[SparkSession, str], DataFrame], str, str | None], ...] = (
-    (phone.motion_daily_job, "phone", None),
-    (phone.app_log_daily_job, "phone", "app_log"),
-    (files.hourly_files_daily_job, "phone", None),
-    (files.recordings_daily_job, "phone", None),
-    (files.survey_answers_daily_job, "phone", None),
-    (phone.calls_daily_job, "phone", "calls"),
-    (phone.texts_daily_job, "phone", "texts"),
-    (phone.bluetooth_daily_job, "phone", "bluetooth"),
-    (phone.wifi_daily_job, "phone", "wifi"),
-    (phone.power_state_daily_job, "phone", "power_state"),
-    (phone.proximity_daily_job, "phone", "proximity"),
-    (phone.reachability_daily_job, "phone", "reachability"),
-    (phone.ios_log_daily_job, "phone", "ios_log"),
-    (phone.survey_timings_daily_job, "phone", "survey_timings"),
-    (clinic.actigraphy_daily_job, "actigraphy", None),
-    (files.task_runs_daily_job, "mri_behav", None),
-    (files.physio_daily_job, "physio", None),
-    (files.interview_files_daily_job, "onsite_interview", None),
-    (clinic.watch_swap_daily_job, "surveys", None),
+class StudyInputs:
+    """The validated inputs of a whole-study run, each prepared once.
+
+    Phone event and radio observations, the file listing and the consent
+    dates feed several summaries each; they are persisted (memory, spilling
+    to disk) for the duration of the run, so every table is read and
+    validated once.  Lost blocks are recomputed from the source tables.
+    """
+
+    def __init__(self, spark: SparkSession, tables_dir: str):
+        self.spark, self.tables_dir = spark, tables_dir
+        self._persisted: list[DataFrame] = []
+        self.consents = self._keep(phone.consents_of(spark, tables_dir))
+        self.events = self._keep(read_observations(spark, tables_dir, "phone_events",
+                                                   keep=("event", "question_id", "battery", "memory")))
+        self.radio = self._keep(read_observations(spark, tables_dir, "phone_radio",
+                                                  keep=("hashed_mac", "rssi", "frequency")))
+        self.listing = self._keep(catalog.read_listing(spark, tables_dir))
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self._persisted.append(df)
+        return df
+
+    @property
+    def persisted(self) -> list[DataFrame]:
+        return list(self._persisted)
+
+    def stream(self, source: DataFrame, name: str) -> DataFrame:
+        return source.where(F.col("stream") == name)
+
+    def release(self) -> None:
+        for df in self._persisted:
+            df.unpersist()
+
+
+def _motion(i: StudyInputs) -> DataFrame:
+    return phone.motion_daily(read_observations(i.spark, i.tables_dir, "phone_motion",
+                                                streams=phone.MOTION_STREAMS), i.consents)
+
+
+def _calls(i: StudyInputs) -> DataFrame:
+    return phone.calls_daily(read_observations(i.spark, i.tables_dir, "phone_calls",
+                                               keep=("call_type", "duration_in_seconds", "hashed_phone_number")),
+                             i.consents)
+
+
+def _texts(i: StudyInputs) -> DataFrame:
+    return phone.texts_daily(read_observations(i.spark, i.tables_dir, "phone_texts",
+                                               keep=("sent_vs_received", "message_length", "hashed_phone_number")),
+                             i.consents)
+
+
+def _actigraphy(i: StudyInputs) -> DataFrame:
+    return clinic.actigraphy_daily(read_table(i.spark, i.tables_dir, "wearable_lines"), i.consents)
+
+
+def _watch_swap(i: StudyInputs) -> DataFrame:
+    return clinic.watch_swap_daily(read_table(i.spark, i.tables_dir, "watch_forms"), i.consents)
+
+
+# Summary name, data type, category (a literal, or None to use the report's
+# own ``stream``/``category`` column) and how to build it, in report order.
+SUMMARIES: tuple[tuple[str, str, str | None, Callable[[StudyInputs], DataFrame]], ...] = (
+    ("motion_daily", "phone", None, _motion),
+    ("app_log_daily", "phone", "app_log", lambda i: phone.app_log_daily(i.stream(i.events, "app_log"), i.consents)),
+    ("hourly_files_daily", "phone", None, lambda i: files.hourly_files_daily(i.listing, i.consents)),
+    ("recordings_daily", "phone", None, lambda i: files.recordings_daily(i.listing, i.consents)),
+    ("survey_answers_daily", "phone", None, lambda i: files.survey_answers_daily(i.listing, i.consents)),
+    ("calls_daily", "phone", "calls", _calls),
+    ("texts_daily", "phone", "texts", _texts),
+    ("bluetooth_daily", "phone", "bluetooth",
+     lambda i: phone.bluetooth_daily(i.stream(i.radio, "bluetooth"), i.consents)),
+    ("wifi_daily", "phone", "wifi", lambda i: phone.wifi_daily(i.stream(i.radio, "wifi"), i.consents)),
+    ("power_state_daily", "phone", "power_state",
+     lambda i: phone.power_state_daily(i.stream(i.events, "power_state"), i.consents)),
+    ("proximity_daily", "phone", "proximity",
+     lambda i: phone.proximity_daily(i.stream(i.events, "proximity"), i.consents)),
+    ("reachability_daily", "phone", "reachability",
+     lambda i: phone.reachability_daily(i.stream(i.events, "reachability"), i.consents)),
+    ("ios_log_daily", "phone", "ios_log", lambda i: phone.ios_log_daily(i.stream(i.events, "ios_log"), i.consents)),
+    ("survey_timings_daily", "phone", "survey_timings",
+     lambda i: phone.survey_timings_daily(i.stream(i.events, "survey_timings"), i.consents)),
+    ("actigraphy_daily", "actigraphy", None, _actigraphy),
+    ("task_runs_daily", "mri_behav", None, lambda i: files.task_runs_daily(i.listing, i.consents)),
+    ("physio_daily", "physio", None, lambda i: files.physio_daily(i.listing, i.consents)),
+    ("interview_files_daily", "onsite_interview", None, lambda i: files.interview_files_daily(i.listing, i.consents)),
+    ("watch_swap_daily", "surveys", None, _watch_swap),
 )
 
 
@@ -88,9 +155,9 @@ def long_form(report: DataFrame, datatype: str, category: str | None) -> DataFra
              F.col("e.measure").alias("measure"), F.col("e.value").alias("value"))
 
 
-def study_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def study_report(inputs: StudyInputs) -> DataFrame:
     """All selected summaries of all participants, in long form (nothing written)."""
-    parts = [long_form(job(spark, tables_dir), datatype, category) for job, datatype, category in SUMMARIES]
+    parts = [long_form(build(inputs), datatype, category) for _, datatype, category, build in SUMMARIES]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -122,19 +189,27 @@ def run_study(spark: SparkSession, tables_dir: str, out_dir: str, parallel_jobs:
     touch each other's reports.
     """
     reports = f"{out_dir}/reports"
+    inputs = StudyInputs(spark, tables_dir)
 
-    def write(summary: tuple[Callable[[SparkSession, str], DataFrame], str, str | None]) -> None:
-        job, datatype, category = summary
-        write_report_table(long_form(job(spark, tables_dir), datatype, category), reports)
+    def write(summary: tuple[str, str, str | None, Callable[[StudyInputs], DataFrame]]) -> None:
+        _, datatype, category, build = summary
+        write_report_table(long_form(build(inputs), datatype, category), reports)
 
     def write_rejects() -> None:
         (study_rejects(spark, tables_dir).repartition("source").write.mode("overwrite")
          .partitionBy("source").parquet(f"{out_dir}/rejects"))
 
-    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
-        futures = [pool.submit(write, s) for s in SUMMARIES] + [pool.submit(write_rejects)]
-        for future in futures:
-            future.result()
+    try:
+        with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+            # Fill the shared inputs first, so concurrent summaries read them
+            # from the cache instead of each computing them again.
+            for future in [pool.submit(df.count) for df in inputs.persisted]:
+                future.result()
+            futures = [pool.submit(write, s) for s in SUMMARIES] + [pool.submit(write_rejects)]
+            for future in futures:
+                future.result()
+    finally:
+        inputs.release()
     schema = StructType([StructField(c, t) for c, t in LONG_SCHEMA])
     return read_report_table(spark, reports, schema)
 

@@ -13,8 +13,8 @@ from tests.oracle import duck_query, rows_of
 KEYS = {"study", "subject", "stream", "category", "day", "weekday", "UTC_offset", "session_id"}
 
 
-def _sql_for(job) -> str:
-    name = job.__name__[: -len("_job")].upper() + "_SQL"
+def _sql_for(summary: str) -> str:
+    name = summary.upper() + "_SQL"
     for module in (phone_sql, files_sql, clinic_sql):
         if hasattr(module, name):
             return getattr(module, name)
@@ -48,8 +48,8 @@ def _unpivot(frame, datatype: str, category: str | None) -> list[tuple]:
 def test_study_report_is_every_summary_unpivoted(spark, sf001, scratch_dir):
     got = rows_of(run_study(spark, sf001, os.path.join(scratch_dir, "study")).toPandas(), list(LONG_COLUMNS))
     expected = []
-    for job, datatype, category in SUMMARIES:
-        expected.extend(_unpivot(duck_query(sf001, _sql_for(job)), datatype, category))
+    for summary, datatype, category, _ in SUMMARIES:
+        expected.extend(_unpivot(duck_query(sf001, _sql_for(summary)), datatype, category))
     import pandas as pd
     want = rows_of(pd.DataFrame(expected, columns=list(LONG_COLUMNS)), list(LONG_COLUMNS))
     assert got == want

@@ -20,9 +20,34 @@ DEFAULT_CONF = {
 }
 
 
+def scale_conf(input_bytes: int, executor_memory_gb: int = 16, cores_per_executor: int = 4) -> dict[str, str]:
+    """Settings sized to the raw input of a run.
+
+    * File splits of 256 MB: a 100 TB input is about 400,000 scan tasks.
+    * Shuffles start at one partition per 1 GB of input (at least 200, at
+      most 100,000); partial aggregation shrinks raw rows long before the
+      shuffle, and adaptive execution coalesces partitions to about 128 MB
+      and splits skewed ones, so each reducer's share fits in an executor
+      core's memory (``executor_memory_gb / cores_per_executor``).
+    """
+    gib = 1 << 30
+    partitions = min(100_000, max(200, input_bytes // gib))
+    per_core_mb = executor_memory_gb * 1024 // max(cores_per_executor, 1)
+    advisory_mb = min(128, max(16, per_core_mb // 8))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(256 << 20),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": f"{advisory_mb}m",
+    }
+
+
 def build_session(app_name: str = "cohortpulse", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
-    """Create or fetch a session with the library defaults (overridable)."""
+    """Create or fetch a session with the library defaults (overridable).
+
+    For large runs pass ``conf=scale_conf(input_bytes)``.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)

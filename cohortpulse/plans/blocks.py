@@ -199,7 +199,7 @@ def distinct_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bluetooth_per_second_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bluetooth daily report with the per-second distinct counting of the original reports."""
+    """Bluetooth daily report with distinct counts taken per second and summed over the day."""
     obs = read_observations(spark, tables_dir, "phone_radio", keep=("hashed_mac", "rssi"),
                             streams=("bluetooth",))
     return phone.bluetooth_daily(obs, consents_of(spark, tables_dir), distinct_grain="second")

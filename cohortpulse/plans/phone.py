@@ -172,7 +172,7 @@ def bluetooth_daily(obs: DataFrame, consents: DataFrame, distinct_grain: str = "
 
     By default these are true distinct counts for the day and offset; with
     ``distinct_grain="second"`` they are per-second distinct counts summed
-    over the day, as the original reports counted.
+    over the day (a device seen in two seconds counts twice).
     """
     columns = {"hashed_mac": "num_of_unique_hashed_MAC", "rssi": "num_of_unique_RSSI"}
     return _radio_daily(obs, consents, columns, distinct_grain)

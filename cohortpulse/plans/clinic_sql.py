@@ -180,9 +180,10 @@ inplace AS (
                   AND path NOT LIKE '%/.%' AND ends_with(p[8], '.json')
 ),
 readable AS (
-    SELECT *, coalesce(json_valid(body) AND json_type(body) = 'ARRAY'
-                       AND list_bool_and(list_transform(CAST(json_extract(body, '$[*]') AS JSON[]),
-                                                        lambda x: json_type(x) = 'OBJECT')), false) AS ok
+    SELECT *, CASE WHEN coalesce(json_valid(body), false) AND json_type(body) = 'ARRAY'
+                   THEN coalesce(list_bool_and(list_transform(CAST(json_extract(body, '$[*]') AS JSON[]),
+                                                              lambda x: json_type(x) = 'OBJECT')), true)
+                   ELSE false END AS ok
     FROM inplace
 ),
 keyed AS (

@@ -27,7 +27,7 @@ def parse_iso_utc(text: Column | str) -> Column:
     ``timestamp_ntz``; null when the text is not exactly that or not a real time."""
     t = _col(text)
     # Regular expressions run only on the rare texts that need them.
-    s = F.when(F.substring(t, 1, 1).rlike(r"\s"), F.regexp_replace(t, r"^\s+", "")).otherwise(t)
+    s = F.when(F.substring(t, 1, 1) <= F.lit(" "), F.regexp_replace(t, r"^\s+", "")).otherwise(t)
     to_millis = F.when(F.length(s) > 23, F.regexp_replace(s, r"(\.\d{3})\d+$", "$1")).otherwise(s)
     return F.when(s.rlike(ISO_DATETIME), to_millis.try_cast("timestamp_ntz"))
 
@@ -50,8 +50,14 @@ def convert_zone(ts: Column | str, from_zone: str, to_zone: str) -> Column:
 
 
 def offset_minutes(utc_ts: Column | str, local_ts: Column | str) -> Column:
-    """Local minus UTC wall time, in whole minutes."""
-    return F.timestamp_diff("MINUTE", _col(utc_ts), _col(local_ts)).cast("int")
+    """Local minus UTC wall time, in whole minutes.
+
+    Computed from the wall-clock fields (days apart, hours and minutes), so it
+    never passes through the session time zone.
+    """
+    u, loc = _col(utc_ts), _col(local_ts)
+    days = F.datediff(F.to_date(loc), F.to_date(u))
+    return (days * 1440 + (F.hour(loc) - F.hour(u)) * 60 + (F.minute(loc) - F.minute(u))).cast("int")
 
 
 def offset_text(minutes: Column | str) -> Column:

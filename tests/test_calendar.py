@@ -130,3 +130,18 @@ def test_custom_summary_takes_pandas_aggregates(spark):
                             [median(F.col("rssi").cast("double")).alias("median_rssi")], "phone", "wifiScans")
     row = report.collect()[0]
     assert (row.day, row.median_rssi, row.category) == (1, -60.0, "wifiScans")
+
+
+def test_calendar_does_not_depend_on_the_session_zone(spark):
+    obs = _obs(spark, [("S", "P1", T(2024, 3, 10, 6, 30)), ("S", "P1", T(2024, 3, 10, 7, 30)),
+                       ("S", "P1", T(2024, 11, 3, 5, 30)), ("S", "P1", T(2024, 11, 3, 6, 30))])
+    consents = _consent(spark, [("S", "P1", dt.date(2024, 3, 1))])
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    results = []
+    for zone in ("UTC", "America/New_York", "Asia/Kolkata"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        report = summarize(obs, consents, [F.count("*").alias("n")], grain="second", fill_gaps=False)
+        results.append(sorted((r.day, r.timeofday, r.UTC_offset, r.n) for r in report.collect()))
+    spark.conf.set("spark.sql.session.timeZone", previous)
+    assert results[0] == results[1] == results[2]
+    assert results[0][0] == (10, "01:30:00", "-0500", 1)

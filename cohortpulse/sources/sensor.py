@@ -78,8 +78,7 @@ def sensor_observations(raw: DataFrame, source: str, root: str = DEFAULT_ROOT,
         keep = tuple(c for c in raw.columns if c not in ("path", "timestamp", "utc_time"))
     # The filter is one pattern test and one time parse per row; the path is
     # split only for the rows that pass, once.
-    usable = raw.where(~is_hidden("path") & F.col("path").rlike(_usable_path(root, streams))
-                       & parse_iso_utc("utc_time").isNotNull())
+    usable = raw.where(_usable(root, streams))
     parsed = usable.withColumn("_parts", relative_parts("path", root)).withColumn("_ts", parse_iso_utc("utc_time"))
     p = F.col("_parts")
     name = part(p, 7)
@@ -92,11 +91,20 @@ def sensor_observations(raw: DataFrame, source: str, root: str = DEFAULT_ROOT,
                     *keep))
 
 
+def _usable(root: str, streams: tuple[str, ...] | None = None) -> F.Column:
+    return (~is_hidden("path") & F.col("path").rlike(_usable_path(root, streams))
+            & parse_iso_utc("utc_time").isNotNull())
+
+
 def sensor_rejects(raw: DataFrame, source: str, root: str = DEFAULT_ROOT) -> DataFrame:
-    """Unusable rows of one phone table: ``source, path, utc_time, reason``."""
-    return (_parsed(raw, root)
-            .select(F.lit(source).alias("source"), "path", "utc_time", _reason(root).alias("reason"))
-            .where(F.col("reason").isNotNull()))
+    """Unusable rows of one phone table: ``source, path, utc_time, reason``.
+
+    The same one-pattern test as the observations picks the rejected rows;
+    the reason (the first rule broken) is worked out for those rows only.
+    """
+    rejected = raw.where(~F.coalesce(_usable(root), F.lit(False)))
+    return (_parsed(rejected, root)
+            .select(F.lit(source).alias("source"), "path", "utc_time", _reason(root).alias("reason")))
 
 
 def read_observations(spark: SparkSession, tables_dir: str, table: str,

@@ -44,3 +44,17 @@ def test_hourly_coverage_is_the_share_of_empty_dense_hours(spark, sf001):
     missing = coverage.missing_percent(calls, frequencies=("hour",)).select("study", "subject", "missing_pct")
     both = share.join(missing, ["study", "subject"]).collect()
     assert both and all(abs(r.pct - r.missing_pct) < 1e-6 for r in both)
+
+
+def test_imaging_reports_share_one_series_table(spark, sf001):
+    from cohortpulse.operators.imaging import imaging_reports
+    from cohortpulse.plans import clinic
+    headers = clinic.scan_imaging_headers_job(spark, sf001)
+    reports, series = imaging_reports(headers, phone.consents_of(spark, sf001))
+    try:
+        for name, job in (("series", clinic.imaging_series_job), ("devices", clinic.imaging_devices_job),
+                          ("bold", clinic.imaging_bold_job)):
+            alone = job(spark, sf001)
+            assert rows_of(reports[name].toPandas(), alone.columns) == rows_of(alone.toPandas(), alone.columns)
+    finally:
+        series.unpersist()

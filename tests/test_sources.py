@@ -204,3 +204,30 @@ def test_listing_from_files_feeds_the_catalog(spark, scratch_dir):
     cat = catalog.file_catalog(listing, root=root).collect()
     assert sorted((r.data_type, r.stream) for r in cat) == [("phone", "gps"), ("physio", None)]
     assert {r.size_bytes for r in cat} == {1}
+
+
+def test_csv_tree_with_reordered_columns_binds_by_name(spark, scratch_dir):
+    import gzip
+
+    from cohortpulse.sources.sensor import read_sensor_csv_tree
+    root = os.path.join(scratch_dir, "csv")
+    os.makedirs(root)
+    # Made-up call logs in two header layouts.
+    a = "timestamp,UTC time,call type,duration in seconds\n1,2024-01-05T14:00:00.000,Missed Call,0\n"
+    b = "UTC time,timestamp,duration in seconds,call type\n2024-01-05T15:00:00.000,2,30,Incoming Call\n"
+    with open(os.path.join(root, "2024-01-05 14_00_00.csv"), "w") as fh:
+        fh.write(a)
+    with gzip.open(os.path.join(root, "2024-01-05 15_00_00.csv.gz"), "wt") as fh:
+        fh.write(b)
+    with open(os.path.join(root, "2024-01-05 16_00_00.csv"), "w") as fh:
+        fh.write("something else\n1\n")
+    layouts = {
+        "timestamp,UTC time,call type,duration in seconds":
+            "timestamp bigint, utc_time string, call_type string, duration_in_seconds bigint",
+        "UTC time,timestamp,duration in seconds,call type":
+            "utc_time string, timestamp bigint, duration_in_seconds bigint, call_type string",
+    }
+    files = spark.createDataFrame([(os.path.join(root, n),) for n in sorted(os.listdir(root))], "path string")
+    rows = read_sensor_csv_tree(spark, files, layouts).orderBy("timestamp").collect()
+    assert [(r.timestamp, r.utc_time, r.call_type, r.duration_in_seconds) for r in rows] == [
+        (1, "2024-01-05T14:00:00.000", "Missed Call", 0), (2, "2024-01-05T15:00:00.000", "Incoming Call", 30)]

@@ -82,7 +82,8 @@ def sensor_observations(raw: DataFrame, source: str, root: str = DEFAULT_ROOT,
     # The filter is one pattern test and one time parse per row; the path is
     # split only for the rows that pass, once.
     usable = raw.where(_usable(root, streams))
-    parsed = usable.withColumn("_parts", relative_parts("path", root)).withColumn("_ts", parse_iso_utc("utc_time"))
+    parsed = usable.select(relative_parts("path", root).alias("_parts"),
+                           parse_iso_utc("utc_time").alias("_ts"), *keep)
     p = F.col("_parts")
     name = part(p, 7)
     return (parsed

@@ -57,6 +57,12 @@ def scan_wearable_csv_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wearable.scan_wearable_csv(read_table(spark, tables_dir, "wearable_lines"))
 
 
+def wearable_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wrist-recorder lines past the preamble that give no sample, and lines of exports that do not qualify."""
+    rejects = wearable.wearable_rejects(read_table(spark, tables_dir, "wearable_lines"))
+    return rejects.where(F.col("reason") != "preamble")
+
+
 def scan_form_json_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forms.scan_form_json(read_table(spark, tables_dir, "watch_forms"))
 

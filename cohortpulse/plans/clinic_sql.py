@@ -264,3 +264,20 @@ daily AS (
            avg(frequency) AS frequency, avg(hand) AS hand
     FROM cal GROUP BY ALL
 ),""" + _gaps("study, subject, category", "NULL::DOUBLE AS frequency, NULL::DOUBLE AS hand")
+
+
+WEARABLE_REJECTS_SQL = r"""
+WITH wl AS (SELECT path, line_no, line, string_split(path, '/') AS p FROM wearable_lines),
+judged AS (
+    SELECT path, line_no,
+        CASE WHEN NOT (p[1] = '' AND p[2] = 'data' AND len(p) = 8 AND p[6] = 'actigraphy' AND p[7] = 'raw'
+                       AND path NOT LIKE '%/.%'
+                       AND regexp_matches(p[8], '^(\w+_\w+ \w+_\w+_\d{4}-\d{2}-\d{2} \d{2}-\d{2}-\d{2}|\w+__\w+_\d{4}-\d{2}-\d{2} \d{2}-\d{2}-\d{2})\.(csv|csv\.gz)$'))
+             THEN 'file'
+             WHEN line_no <= 100 THEN 'preamble'
+             WHEN NOT regexp_matches(coalesce(string_split(line, ',')[1], ''), '^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}:\d{3}$')
+                  OR TRY_CAST(substr(string_split(line, ',')[1], 1, 19) || '.' || substr(string_split(line, ',')[1], 21, 3)
+                              AS TIMESTAMP) IS NULL THEN 'time' END AS reason
+    FROM wl
+)
+SELECT path, line_no, reason FROM judged WHERE reason IS NOT NULL AND reason <> 'preamble'"""

@@ -322,3 +322,15 @@ SELECT s.study, s.subject, s.day, s.weekday, s.timeofday, s.UTC_offset,
 FROM seconds s LEFT JOIN maps m USING (study, subject, day, timeofday, UTC_offset)
 JOIN stats t USING (study, subject, day)""".replace("{battery_var}", exact_var3("battery")).replace(
     "{memory_var}", exact_var3("memory"))
+
+BLUETOOTH_PER_SECOND_DAILY_SQL = _prefix("phone_radio", "WHERE v.stream = 'bluetooth'") + """
+per_second AS (
+    SELECT study, subject, day, weekday, UTC_offset, timeofday,
+           count(DISTINCT hashed_mac) AS macs, count(DISTINCT rssi) AS rssis
+    FROM calo GROUP BY ALL
+),
+daily AS (
+    SELECT study, subject, day, weekday, UTC_offset, sum(macs) AS num_of_unique_hashed_MAC,
+           sum(rssis) AS num_of_unique_RSSI
+    FROM per_second GROUP BY ALL
+),""" + _gaps("study, subject", "NULL AS num_of_unique_hashed_MAC, NULL AS num_of_unique_RSSI")

@@ -214,6 +214,11 @@ def run_study(spark: SparkSession, tables_dir: str, out_dir: str, parallel_jobs:
     return read_report_table(spark, reports, schema)
 
 
+def study_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every rejected row, line, record and unmatched file of the study, with its reason."""
+    return study_rejects(spark, tables_dir)
+
+
 def study_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the whole study: write reports and rejects, return the report table."""
     return run_study(spark, tables_dir, outputs.output_dir(spark, "study_report", tables_dir))

@@ -38,20 +38,21 @@ CATALOG_COLUMNS = ("path", "area", "study", "subject", "data_type", "device_id",
 
 
 def catalog_fields(listing: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:
-    """Add the path fields and ``_in_tree``: below ``<root>/a/s/p/type/raw/``, none hidden."""
-    parts = relative_parts("path", root)
-    rest = F.slice(parts, 6, 1 << 20)
-    data_type = part(parts, 3)
+    """Add the path fields and ``_in_tree``: below ``<root>/a/s/p/type/raw/``, none hidden.
+
+    The path is split once; every field reads that array.
+    """
+    with_parts = listing.withColumn("_parts", relative_parts("path", root))
+    parts = F.col("_parts")
+    with_rest = with_parts.withColumns({"_rest": F.slice(parts, 6, 1 << 20), "data_type": part(parts, 3)})
+    rest, data_type = F.col("_rest"), F.col("data_type")
     is_phone_file = (data_type == "phone") & (F.size(rest) >= 3)
-    return listing.withColumns({
-        "_parts": parts,
-        "_rest": rest,
+    return with_rest.withColumns({
         "_in_tree": (parts.isNotNull() & (F.size(parts) >= 6) & (part(parts, 4) == "raw")
                      & ~is_hidden("path")),
         "area": part(parts, 0),
         "study": part(parts, 1),
         "subject": part(parts, 2),
-        "data_type": data_type,
         "device_id": F.when(is_phone_file, part(rest, 0)),
         "stream": F.when(is_phone_file, part(rest, 1)),
         "file_name": last_part(parts),
@@ -125,8 +126,9 @@ def session_file_fields(fields: DataFrame) -> DataFrame:
       ``edf``/``edf<token 4>``.
     * physio: name ending ``acq`` with 3 or more tokens; category ``acq``.
     """
+    fields = fields.withColumn("_tok", F.split("file_name", "_"))
     name = F.col("file_name")
-    tok = F.split(name, "_")
+    tok = F.col("_tok")
     n = F.size(tok)
     t2 = part(tok, 2)
     dtype = F.col("data_type")
@@ -136,7 +138,7 @@ def session_file_fields(fields: DataFrame) -> DataFrame:
     eye_mov = in_eye_folder & (n == 3) & name.endswith(".mov")
     eye_edf = in_eye_folder & ~eye_mov & (n == 6) & (name.endswith(".mov") | name.endswith(".edf"))
     physio = (dtype == "physio") & name.endswith("acq") & (n >= 3)
-    drop_last4 = F.expr("substring(get(split(file_name, '_'), 2), 1, length(get(split(file_name, '_'), 2)) - 4)")
+    drop_last4 = F.expr("substring(get(_tok, 2), 1, length(get(_tok, 2)) - 4)")
     session_id = (F.when(behav, t2)
                   .when(eye_mov, drop_last4)
                   .when(eye_edf, t2)
@@ -175,9 +177,12 @@ def interview_fields(fields: DataFrame,
     subject (token 1 ``yymmdd``); the last token starts with ``MS`` (token 0
     ``yymmdd``); the name ends ``_clinical_session`` (token 1 month, day, year).
     """
+    fields = fields.withColumns({"_folder": part(F.col("_rest"), 0),
+                                 "_dots": F.split(F.col("file_name"), r"\.")})
+    fields = fields.withColumn("_ftok", F.split(F.col("_folder"), "_"))
     rest = F.col("_rest")
-    folder = part(rest, 0)
-    tok = F.split(folder, "_")
+    folder = F.col("_folder")
+    tok = F.col("_ftok")
     n = F.size(tok)
     in_interview = (F.col("_in_tree") & (F.col("data_type") == "onsite_interview")
                     & (F.size(rest) >= 2) & (folder != F.col("subject")) & ~folder.isin(*archive_names))
@@ -189,7 +194,7 @@ def interview_fields(fields: DataFrame,
     session_date = (F.when(r_subject, yymmdd_date(part(tok, 1)))
                     .when(r_ms, yymmdd_date(part(tok, 0)))
                     .when(r_clinical, month_day_year_date(part(tok, 1))))
-    dots = F.split(F.col("file_name"), r"\.")
+    dots = F.col("_dots")
     folder_ok = in_interview & session_date.isNotNull()
     file_ok = (folder_ok & (F.size(rest) == 2) & (F.size(dots) >= 3)
                & (F.try_element_at(dots, F.lit(-1)) == "lock"))

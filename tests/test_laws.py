@@ -58,3 +58,16 @@ def test_imaging_reports_share_one_series_table(spark, sf001):
             assert rows_of(reports[name].toPandas(), alone.columns) == rows_of(alone.toPandas(), alone.columns)
     finally:
         series.unpersist()
+
+
+def test_study_rejects_gather_every_source_of_rejects(spark, odd):
+    from cohortpulse.plans import clinic, study
+    combined = study.study_rejects_job(spark, odd)
+    counts = {r["source"]: r["count"] for r in combined.groupBy("source").count().collect()}
+    sensor = clinic.sensor_rejects_job(spark, odd)
+    for row in sensor.groupBy("source").count().collect():
+        assert counts.pop(row["source"]) == row["count"]
+    assert counts.pop("wearable_lines", 0) == clinic.wearable_rejects_job(spark, odd).count()
+    assert counts.pop("watch_forms", 0) == clinic.form_rejects_job(spark, odd).count()
+    assert counts.pop("file_manifest", 0) == clinic.unmatched_files_job(spark, odd).count()
+    assert counts == {}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on.  Times are handled as ``timestamp_ntz`` and
 # converted with explicit zones, but a UTC session zone keeps any implicit
@@ -57,15 +57,23 @@ def build_session(app_name: str = "cohortpulse", master: str | None = None,
 
 
 def shared_work_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder for checkpoints and written tables.
+    """The folder for written tables, which every executor can reach.
 
-    This is ``spark.checkpoint.dir`` as set on the session or context; the
-    library never falls back to a machine-local temporary folder.
+    It stays the same from session to session, so a later run finds, resumes
+    and replaces what an earlier one wrote: ``spark.checkpoint.dir`` where it
+    is set, else the parent of the context's own checkpoint folder, else the
+    warehouse.
     """
-    directory = spark.sparkContext.getCheckpointDir()
-    if not directory:
-        directory = spark.conf.get("spark.checkpoint.dir", None)
-    if not directory:
-        raise ValueError("spark.checkpoint.dir is not set; it names the shared "
-                         "folder for written tables and checkpoints")
-    return directory.rstrip("/")
+    directory = spark.sparkContext.getConf().get("spark.checkpoint.dir")
+    own = spark.sparkContext.getCheckpointDir()
+    if not directory and own:
+        directory = own.rpartition("/")[0]
+    return (directory or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
+
+
+def saved(frame: DataFrame) -> DataFrame:
+    """The rows, computed once and kept in the shared folder, so that a lost executor costs nothing."""
+    context = frame.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(f"{shared_work_dir(frame.sparkSession)}/checkpoints")
+    return frame.checkpoint()

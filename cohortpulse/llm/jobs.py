@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortpulse.llm import (
-    chat_format, decontamination, embedding_groups, line_chunks, packing, secret_scan, shards, simhash, toxicity,
+    chat_format, decontamination, embedding_groups, line_chunks, mixing_model, packing, secret_scan, shards, simhash, toxicity,
 )
 
 
@@ -29,9 +29,11 @@ def secret_scan_job(spark: SparkSession, folder: str) -> DataFrame:
     def joined(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x.kind, x.start, x.end)), ",")
 
+    def number(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda x: x.kind == kind)).cast("long").alias(f"n_{kind}")
+
     return found.select(
-        "doc_id",
-        *(F.size(F.filter("secrets", lambda x, kind=kind: x.kind == kind)).cast("long").alias(f"n_{kind}") for kind in basic),
+        "doc_id", *map(number, basic),
         F.sha2(joined(F.filter("secrets", lambda x: x.kind.isin(*basic))).cast("binary"), 256).alias("base_sha256"),
         joined(F.col("secrets")).alias("spans"))
 
@@ -54,6 +56,12 @@ def embedding_dedup_job(spark: SparkSession, folder: str) -> DataFrame:
     return embedding_groups.near_vectors(_table(spark, folder, "embeddings"))
 
 
+def language_model_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document under a model of those that are not held out."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text", (_share(7) == 2).alias("held_out"))
+    return mixing_model.score_documents(documents, mixing_model.train_model(documents.where("not held_out")))
+
+
 def chat_format_summary(turns: DataFrame) -> DataFrame:
     """What can be read back from the training examples of each conversation: its turns, its replies, its size."""
     examples = chat_format.reply_examples(turns)

@@ -26,7 +26,7 @@ from cohortpulse.llm.arrow import text_bytes, text_slices
 from cohortpulse.session import saved
 
 PREDICTORS = 4  # one to three bytes before, and the word so far
-SLOT_BITS = 21
+SLOT_BITS = 20
 SLOTS = 1 << SLOT_BITS
 LONGEST = 48  # bytes; longer words are predicted in parts
 PARTS = 64
@@ -262,13 +262,13 @@ def score_documents(documents: DataFrame, model: MixingModel) -> DataFrame:
     costs one row per block.  Null texts count as empty.
     """
     blocks = documents.select("doc_id", "text", "held_out").mapInArrow(
-        lambda batches: _index(batches, model), "block string, word long, trained long, places binary")
+        lambda batches: _index(batches, model), "block long, word long, trained int, places binary")
     own = Window.partitionBy("word")
     counted = blocks.withColumns({"count": F.sum("trained").over(own), "first": F.row_number().over(own.orderBy("block")) == 1})
-    texts = saved(counted.repartition("block").sortWithinPartitions("block", F.col("word").asc_nulls_first()).select(
-        "block", "word", "trained", "count", "first", "places").mapInArrow(
-            _collect, "doc_id long, held_out boolean, n_tokens long, n_known long, logs double, score double, bytes long, trained long, words long"))
-    tokens, words = texts.agg(F.coalesce(F.sum("trained"), F.lit(0)), F.coalesce(F.sum("words"), F.lit(0))).first()
+    texts = saved(counted.select("block", F.col("word").isNull().alias("head"), F.col("count").cast("int"), "first", "places")
+                  .repartition("block").sortWithinPartitions("block", F.col("head").desc()).mapInArrow(
+                      _collect, "doc_id long, held_out boolean, n_tokens long, n_known long, logs double, score double, bytes long, words long"))
+    tokens, words = texts.agg(F.coalesce(F.sum(F.when(~F.col("held_out"), F.col("n_tokens"))), F.lit(0)), F.coalesce(F.sum("words"), F.lit(0))).first()
     return texts.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
                         (F.col("logs") - F.col("n_tokens") * float(np.log10(tokens + words + 1))).alias("base_score"), "score",
                         F.when(F.col("bytes") > 0, -F.col("score") * float(np.log2(10)) / F.col("bytes")).alias("bits_per_byte"))
@@ -304,34 +304,34 @@ def _index(batches: Iterator[pa.RecordBatch], model: MixingModel) -> Iterator[pa
         pairs, times = np.unique(which * len(rows) + texts, return_counts=True)
         places = np.zeros(len(pairs), _PLACE)
         places["row"], places["times"] = pairs % len(rows), times
-        trained = np.bincount(pairs // len(rows), times * (head["held_out"][places["row"]] == 0)).astype(np.int64)
+        trained = np.bincount(pairs // len(rows), times * (head["held_out"][places["row"]] == 0)).astype(np.int32)
         bounds = 8 * np.searchsorted(pairs // len(rows), np.arange(len(words) + 1)).astype(np.int32)
         listed = pa.Array.from_buffers(pa.binary(), len(words), [None, pa.py_buffer(bounds), pa.py_buffer(places.tobytes())])
-        block = f"{TaskContext.get().partitionId()}/{number}"
+        block = (TaskContext.get().partitionId() << 32) + number
         names = ["block", "word", "trained", "places"]
-        yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([None], pa.int64()), pa.array([0]), pa.array([head.tobytes()], pa.binary())], names)
+        yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([None], pa.int64()), pa.array([0], pa.int32()), pa.array([head.tobytes()], pa.binary())], names)
         yield pa.RecordBatch.from_arrays([pa.array([block] * len(words)), pa.array(words.view(np.int64)), pa.array(trained), listed], names)
 
 
 def _collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sum up the words of each block by document; rows come block by block, the description of its documents first."""
-    head, known, logs, trained, words = np.zeros(0, _HEAD), None, None, 0, 0
+    head, known, logs, words = np.zeros(0, _HEAD), None, None, 0
 
     def done() -> pa.RecordBatch:
         once = np.arange(len(head)) == 0
         return pa.RecordBatch.from_arrays([pa.array(x) for x in (
             head["doc_id"], head["held_out"] == 1, head["tokens"], known.astype(np.int64), logs, head["score"], head["bytes"],
-            once * trained, once * words)], ["doc_id", "held_out", "n_tokens", "n_known", "logs", "score", "bytes", "trained", "words"])
+            once * words)], ["doc_id", "held_out", "n_tokens", "n_known", "logs", "score", "bytes", "words"])
 
     for batch in batches:
-        heads = np.flatnonzero(batch.column("word").is_null().to_numpy(zero_copy_only=False))
+        heads = np.flatnonzero(batch.column("head").to_numpy(zero_copy_only=False))
         for start, stop in zip(np.append(0, heads), np.append(heads, batch.num_rows)):
             part = batch.slice(start, stop - start)
             if start in heads and part.num_rows:
                 if len(head):
                     yield done()
                 head = np.frombuffer(part.column("places")[0].as_py(), _HEAD)
-                known, logs, trained, words = np.zeros(len(head)), np.zeros(len(head)), 0, 0
+                known, logs, words = np.zeros(len(head)), np.zeros(len(head)), 0
                 part = part.slice(1)
             if part.num_rows:
                 count = part.column("count").to_numpy()
@@ -340,7 +340,6 @@ def _collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 each = np.repeat(count, lengths)
                 known += np.bincount(places["row"], places["times"] * (each > 0), len(head))
                 logs += np.bincount(places["row"], places["times"] * np.log10(each + 1.0), len(head))
-                trained += int(part.column("trained").to_numpy().sum())
                 words += int((part.column("first").to_numpy(zero_copy_only=False) & (count > 0)).sum())
     if len(head):
         yield done()

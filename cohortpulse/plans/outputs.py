@@ -9,16 +9,17 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortpulse.operators.reports import label_report, order_within_reports
+from cohortpulse.operators.reports import label_report
 from cohortpulse.operators.timeline import day_range
 from cohortpulse.plans import coverage, phone
 from cohortpulse.session import shared_work_dir
 from cohortpulse.sinks.named_csv import export_named_csv
-from cohortpulse.sinks.report_table import read_report_table, write_report_table
+from cohortpulse.sinks.report_table import held_reports, read_report_table, write_report_table
 
 DEFAULT_TAG = "report"
 
@@ -107,20 +108,24 @@ def replace_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replace_reports(spark, tables_dir, f"{output_dir(spark, 'replace_reports', tables_dir)}/{run}")
 
 
+def replace_all(report: DataFrame, path: str, partitions: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+    """Write a complete report table and return what it then holds.
+
+    Reports that an earlier run left there and that have no rows now, such as
+    those of participants who withdrew, end empty.
+    """
+    spark = report.sparkSession
+    write_report_table(report, path, held_reports(spark, path, partitions), partitions, order=order)
+    return read_report_table(spark, path, report.schema)
+
+
 def ordered_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Motion daily reports written one file per report, rows by day then offset."""
-    report = phone.motion_daily_job(spark, tables_dir)
-    path = output_dir(spark, "ordered_report", tables_dir)
-    ordered = order_within_reports(report, ("study", "subject", "stream"))
-    (ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("study", "subject", "stream").parquet(path))
-    return spark.read.schema(report.schema).parquet(path).select(*report.columns)
+    return replace_all(phone.motion_daily_job(spark, tables_dir), output_dir(spark, "ordered_report", tables_dir),
+                       ("study", "subject", "stream"), ("day", "UTC_offset"))
 
 
 def export_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coverage records per participant and motion stream, written as a table."""
-    record = coverage.coverage_by_stream(spark, tables_dir)
-    path = output_dir(spark, "export_coverage", tables_dir)
-    (record.repartition("study", "subject").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("study", "subject").parquet(path))
-    return spark.read.schema(record.schema).parquet(path).select(*record.columns)
+    return replace_all(coverage.coverage_by_stream(spark, tables_dir), output_dir(spark, "export_coverage", tables_dir),
+                       ("study", "subject"))

@@ -9,6 +9,7 @@ participant and category), and rejected rows and files to a rejects table.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -21,7 +22,8 @@ from pyspark.sql.types import (
 
 from cohortpulse.functions.text import camel_case
 from cohortpulse.plans import clinic, files, outputs, phone
-from cohortpulse.sinks.report_table import read_report_table, write_report_table
+from cohortpulse.session import saved
+from cohortpulse.sinks.report_table import REPORT_PARTITIONS, read_report_table, write_report_table
 from cohortpulse.sources import catalog, forms, wearable
 from cohortpulse.sources.sensor import read_observations, scan_sensor_rejects
 from cohortpulse.sources.tables import read_table
@@ -155,15 +157,6 @@ def long_form(report: DataFrame, datatype: str, category: str | None) -> DataFra
              F.col("e.measure").alias("measure"), F.col("e.value").alias("value"))
 
 
-def study_report(inputs: StudyInputs) -> DataFrame:
-    """All selected summaries of all participants, in long form (nothing written)."""
-    parts = [long_form(build(inputs), datatype, category) for _, datatype, category, build in SUMMARIES]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def study_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected rows and files of every source: ``source, path, detail, reason``."""
     sensor = scan_sensor_rejects(spark, tables_dir).select(
@@ -188,15 +181,15 @@ def run_study(spark: SparkSession, tables_dir: str, out_dir: str, parallel_jobs:
     Their partition sets are disjoint, so concurrent dynamic overwrites do not
     touch each other's reports.
     """
-    reports = f"{out_dir}/reports"
+    reports, run = f"{out_dir}/reports", uuid.uuid4().hex
     inputs = StudyInputs(spark, tables_dir)
 
     def write(summary: tuple[str, str, str | None, Callable[[StudyInputs], DataFrame]]) -> None:
         _, datatype, category, build = summary
-        write_report_table(long_form(build(inputs), datatype, category), reports)
+        write_report_table(long_form(build(inputs), datatype, category).withColumn("run", F.lit(run)), reports)
 
     def write_rejects() -> None:
-        (study_rejects(spark, tables_dir).repartition("source").write.mode("overwrite")
+        (study_rejects(spark, tables_dir).write.mode("overwrite")
          .partitionBy("source").parquet(f"{out_dir}/rejects"))
 
     try:
@@ -210,8 +203,12 @@ def run_study(spark: SparkSession, tables_dir: str, out_dir: str, parallel_jobs:
                 future.result()
     finally:
         inputs.release()
-    schema = StructType([StructField(c, t) for c, t in LONG_SCHEMA])
-    return read_report_table(spark, reports, schema)
+    schema = StructType([*(StructField(c, t) for c, t in LONG_SCHEMA), StructField("run", StringType())])
+    # What this run hasn't written is of participants or sources that are gone: those reports end empty.
+    stale = saved(read_report_table(spark, reports, schema).where(F.col("run") != run).select(*REPORT_PARTITIONS).distinct())
+    if not stale.isEmpty():
+        write_report_table(spark.createDataFrame([], schema), reports, covered=stale)
+    return read_report_table(spark, reports, schema).drop("run")
 
 
 def study_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:

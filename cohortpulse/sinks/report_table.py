@@ -12,20 +12,35 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
+
+from cohortpulse.session import saved
 
 REPORT_PARTITIONS = ("study", "subject", "datatype", "category")
 EMPTY_MARKER = "empty_report"
 
 
+def held_reports(spark: SparkSession, path: str, partitions: Sequence[str] = REPORT_PARTITIONS) -> DataFrame | None:
+    """The reports that the table at ``path`` holds, by their partition columns; None if there is no table yet."""
+    schema = StructType([StructField(name, StringType()) for name in partitions])
+    try:
+        return saved(spark.read.schema(schema).parquet(path).distinct())
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def write_report_table(reports: DataFrame, path: str, covered: DataFrame | None = None,
-                       partitions: Sequence[str] = REPORT_PARTITIONS, fmt: str = "parquet") -> None:
+                       partitions: Sequence[str] = REPORT_PARTITIONS, fmt: str = "parquet",
+                       order: Sequence[str] = ()) -> None:
     """Replace the written reports (and the ``covered`` ones) in the table at ``path``.
 
     ``reports`` carries the partition columns.  Rows are shuffled by report so
-    each report is one file, written by one task.
+    each report is one file, written by one task, in ``order`` if given.
     """
     rows = reports.withColumn(EMPTY_MARKER, F.lit(False))
     if covered is not None:
@@ -33,8 +48,10 @@ def write_report_table(reports: DataFrame, path: str, covered: DataFrame | None
         emptied = (covered.select(*partitions).distinct().join(present, list(partitions), "left_anti")
                    .withColumn(EMPTY_MARKER, F.lit(True)))
         rows = rows.unionByName(emptied, allowMissingColumns=True)
-    (rows.repartition(*[F.col(p) for p in partitions])
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    rows = rows.repartition(*[F.col(p) for p in partitions])
+    if order:
+        rows = rows.sortWithinPartitions(*partitions, *[F.col(name).asc_nulls_first() for name in order])
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partitions).format(fmt).save(path))
 
 

@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 from cohortpulse.operators.measures import DAY, calendar_keys, finish_report, with_calendar_keys
 from cohortpulse.plans.outputs import output_dir
 from cohortpulse.plans.phone import MOTION_STREAMS, STREAM_KEYS
-from cohortpulse.sinks.report_table import read_report_table, write_report_table
+from cohortpulse.session import saved
+from cohortpulse.sinks.report_table import held_reports, read_report_table, write_report_table
 from cohortpulse.sources.consent import consent_dates
 from cohortpulse.sources.sensor import sensor_observations, sensor_rejects
 from cohortpulse.sources.tables import read_table
@@ -66,8 +67,12 @@ class MotionCountsUpdater:
         (partial.repartition("study", "subject").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("study", "subject", "batch_id").parquet(f"{self.state_dir}/partials"))
-        touched = (self.partials(spark).where(F.col("batch_id") == batch_id)
-                   .select("study", "subject").distinct())
+        self.refresh(partial.select("study", "subject").distinct())
+
+    def refresh(self, touched: DataFrame) -> None:
+        """Replace the reports of some participants by what all their partials and the consents now say."""
+        spark = touched.sparkSession
+        touched = saved(touched)
         if touched.isEmpty():
             return
         all_partials = self.partials(spark).join(touched, ["study", "subject"], "left_semi")
@@ -77,6 +82,16 @@ class MotionCountsUpdater:
         write_report_table(report.withColumns({"datatype": F.lit("phone"), "category": F.col("stream")}),
                            self.report_path, covered=covered)
 
+    def follow_consents(self, spark: SparkSession) -> None:
+        """Refresh the reports of participants whose consent has changed since the last run."""
+        now = consent_dates(self.consent_sheet).select("study", "subject", F.col("consent_date").cast("string"))
+        path = f"{self.state_dir}/consents"
+        before = held_reports(spark, path, now.columns)
+        if before is not None:
+            changed = now.exceptAll(before).union(before.exceptAll(now)).select("study", "subject").distinct()
+            self.refresh(changed)
+        now.write.mode("overwrite").parquet(path)
+
     def partials(self, spark: SparkSession) -> DataFrame:
         schema = ("study string, subject string, stream string, local_date date, offset_min int, "
                   "n bigint, batch_id bigint")
@@ -84,13 +99,13 @@ class MotionCountsUpdater:
 
 
 def run_incremental(spark: SparkSession, source_dir: str, consent_sheet: DataFrame, state_dir: str,
-                    file_glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
-    """Consume every file that has arrived in ``source_dir`` and return the report table.
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """Consume every file that has arrived in ``source_dir`` (a folder, or a single file) and return the report table.
 
     Runs with ``availableNow``: all files present are processed in one or
     more micro-batches, then the query stops; call again as files arrive.
     """
-    reader = spark.readStream.schema(MOTION_SCHEMA).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(MOTION_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     updater = MotionCountsUpdater(state_dir, consent_sheet)
@@ -99,6 +114,7 @@ def run_incremental(spark: SparkSession, source_dir: str, consent_sheet: DataFra
              .option("checkpointLocation", f"{state_dir.rstrip('/')}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
+    updater.follow_consents(spark)
     return motion_reports(spark, state_dir)
 
 
@@ -115,5 +131,4 @@ def _schema(spark: SparkSession):
 def incremental_daily_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the incremental counts over the study's motion table as arriving data."""
     state = f"{output_dir(spark, 'incremental_daily_counts', tables_dir)}/v1"
-    return run_incremental(spark, tables_dir, read_table(spark, tables_dir, "consent_sheet"), state,
-                           file_glob="phone_motion.parquet")
+    return run_incremental(spark, f"{tables_dir}/phone_motion.parquet", read_table(spark, tables_dir, "consent_sheet"), state)

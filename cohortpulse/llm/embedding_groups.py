@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from cohortpulse.llm.components import component_labels, local_roots
 from cohortpulse.session import saved
 
-TABLES = 20
-DIRECTIONS = 10
+TABLES = 28
+DIRECTIONS = 14
 STEP = 8.0  # in multiples of the distance at the threshold
 BLOCK_VECTORS = 1000
 

@@ -9,8 +9,8 @@ periods.
 Coverage is ``100 * (1 - occupied bins / bins from first to last)`` per
 participant.  Every bin gets an integer index, so "bins from first to last"
 is ``max - min + 1`` and no spine of empty bins is ever built; observations
-are first reduced to distinct seconds, and all eight frequencies come from
-that reduced table in one aggregation.
+are first reduced to distinct seconds and then to minutes, and all eight
+frequencies come from that reduced table.
 """
 
 from __future__ import annotations
@@ -122,23 +122,18 @@ def resample_dense(obs: DataFrame, unit: str = "hour", keys: Sequence[str] = PAR
                            offset_text(offset_minutes("bin_utc", local)).alias("UTC_offset"), "n")
 
 
-def _bin_indices(local_date: Column, epoch_second: Column) -> Column:
-    """``(frequency, index)`` pairs of one distinct second, all eight frequencies."""
+def _bin_indices(local_date: Column, minute: Column) -> dict[str, Column]:
+    """Index of the bin that holds a minute, for each frequency from minutes up."""
     d = local_date
-    day_index = F.datediff(d, F.lit("1970-01-01").cast("date")).cast("long")
-    month_index = (F.year(d) * 12 + F.month(d) - 1).cast("long")
-    indices = {
-        "second": epoch_second,
-        "minute": F.floor(epoch_second / 60),
-        "hour": F.floor(epoch_second / 3600),
-        "day": day_index,
+    return {
+        "minute": minute,
+        "hour": F.floor(minute / 60),
+        "day": F.datediff(d, F.lit("1970-01-01").cast("date")),
         "week": F.floor(F.datediff(week_label(d), F.lit("1970-01-03").cast("date")) / 7),
-        "month": month_index,
-        "quarter": (F.year(d) * 4 + F.floor((F.month(d) - 1) / 3)).cast("long"),
-        "year": F.year(d).cast("long"),
+        "month": F.year(d) * 12 + F.month(d) - 1,
+        "quarter": F.year(d) * 4 + F.floor((F.month(d) - 1) / 3),
+        "year": F.year(d),
     }
-    return F.array(*[F.struct(F.lit(f).alias("frequency"), v.cast("long").alias("index"))
-                     for f, v in indices.items()])
 
 
 def missing_percent(obs: DataFrame, keys: Sequence[str] = PARTICIPANT,
@@ -146,15 +141,25 @@ def missing_percent(obs: DataFrame, keys: Sequence[str] = PARTICIPANT,
     """``missing_pct`` per participant and frequency, rounded half-even to 3 places.
 
     Exact: occupied and spanned bin counts are integers and the percentage is
-    computed in decimal before rounding.
+    computed in decimal before rounding.  Seconds are counted per minute
+    first, so only minutes are copied for the longer frequencies.
     """
     loc = localize(obs, UTC, out_zone)
     seconds = (loc.select(*keys, epoch_seconds("ts").alias("_sec"), F.to_date("local_ts").alias("_date"))
                .distinct())
-    pairs = seconds.select(*keys, F.explode(_bin_indices(F.col("_date"), F.col("_sec"))).alias("b"))
-    pairs = pairs.select(*keys, "b.frequency", "b.index").where(F.col("frequency").isin(*frequencies))
-    stats = pairs.groupBy(*keys, "frequency").agg(
-        F.count_distinct("index").alias("_occupied"), F.min("index").alias("_lo"), F.max("index").alias("_hi"))
+    minutes = (seconds.groupBy(*keys, "_date", F.floor(F.col("_sec") / 60).alias("_minute"))
+               .agg(F.count("*").alias("_n"), F.min("_sec").alias("_first"), F.max("_sec").alias("_last")))
+
+    def entry(frequency: str, first: Column, last: Column, n: Column) -> Column:
+        return F.struct(F.lit(frequency).alias("frequency"), first.cast("long").alias("first"),
+                        last.cast("long").alias("last"), n.cast("long").alias("n"))
+    entries = [entry("second", F.col("_first"), F.col("_last"), F.col("_n"))]
+    entries += [entry(f, index, index, F.lit(1)) for f, index in _bin_indices(F.col("_date"), F.col("_minute")).items()]
+    bins = minutes.select(*keys, F.explode(F.array(*entries)).alias("b")).select(*keys, "b.*").where(
+        F.col("frequency").isin(*frequencies))
+    # A bin is one row from here on, however many minutes it holds.
+    stats = bins.groupBy(*keys, "frequency", "first", "last").agg(F.max("n").alias("n")).groupBy(*keys, "frequency").agg(
+        F.sum("n").alias("_occupied"), F.min("first").alias("_lo"), F.max("last").alias("_hi"))
     span = (F.col("_hi") - F.col("_lo") + 1).cast("decimal(20,0)")
     empty = (span - F.col("_occupied").cast("decimal(20,0)")) * 100
     pct = F.bround(empty / span, 3).cast("double")

@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from cohortpulse.functions.calendar import (
     NEW_YORK, UTC, convert_zone, iso_weekday, offset_text, seconds_floor, study_day, time_of_day,
 )
-from cohortpulse.functions.text import round3
 from cohortpulse.operators.timeline import (
     PARTICIPANT, consent_join, drop_ambiguous, fill_missing_days, localize, missing_days,
 )
@@ -63,6 +62,14 @@ def with_calendar_keys(obs: DataFrame, grain: str = DAY, in_zone: str = UTC,
     return loc.withColumns(cols)
 
 
+def recorded_in_new_york(out_zone: str) -> dict[str, object]:
+    """:func:`summarize` arguments for times written down as New York wall time.
+
+    They stay as written in a New York report and are converted for any other zone.
+    """
+    return {"local_input": True} if out_zone == NEW_YORK else {"in_zone": NEW_YORK, "out_zone": out_zone}
+
+
 def finish_report(agg: DataFrame, consents: DataFrame, keys: Sequence[str], measures: Sequence[str],
                   grain: str = DAY, fill_gaps: bool = True,
                   weekday: Callable[[Column], Column] = iso_weekday,
@@ -111,31 +118,6 @@ def summarize(obs: DataFrame, consents: DataFrame, measures: Sequence[Column],
 # Measure builders (aggregate column expressions)
 # ---------------------------------------------------------------------------
 
-def label_count(label_col: str, label: str, name: str) -> Column:
-    """Rows whose label is exactly ``label``; 0 when none."""
-    return F.count_if(F.col(label_col) == F.lit(label)).alias(name)
-
-
-def rounded_sum(col: str, name: str) -> Column:
-    """Sum of non-null values rounded half-even to 3 places; null when all are null."""
-    return round3(F.sum(col)).alias(name)
-
-
-def stats_when(cond: Column, value: str, prefix: str, zero_when_empty: bool = True) -> list[Column]:
-    """Min, max, sum and mean (rounded to 3) of ``value`` over rows meeting ``cond``."""
-    v = F.when(cond, F.col(value))
-    n = F.count(v)
-    mean = round3(F.sum(v) / n)
-    stats = {"min": F.min(v), "max": F.max(v), "sum": F.sum(v), "mean": mean}
-    out = []
-    for stat, expr in stats.items():
-        if zero_when_empty:
-            zero = F.lit(0.0) if stat == "mean" else F.lit(0).cast("long")
-            expr = F.coalesce(expr, zero)
-        out.append(expr.alias(f"{prefix}_{stat}"))
-    return out
-
-
 def exact_var_samp(col: str, scale: int = 6) -> Column:
     """Sample variance (divisor n - 1) as a decimal; null below two values.
 
@@ -150,11 +132,6 @@ def exact_var_samp(col: str, scale: int = 6) -> Column:
     return F.when(n >= 2, (n * q - s * s) / (n * (n - 1)))
 
 
-def distinct_when(cond: Column, value: str, name: str) -> Column:
-    """Exact number of distinct non-null values among rows meeting ``cond``."""
-    return F.count_distinct(F.when(cond, F.col(value))).alias(name)
-
-
 def label_map(label: str, count: str, name: str, exclude: Sequence[str] = ()) -> Column:
     """Aggregate over (keys, label)-level rows: a ``label -> count`` map.
 

@@ -6,10 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortpulse.functions.calendar import NEW_YORK
 from cohortpulse.operators.imaging import (
-    bold_report, classify_series, devices_report, imaging_attributes, imaging_series, series_report,
+    bold_report, classify_series, devices_report, imaging_attributes, imaging_series, series_dates, series_report,
 )
-from cohortpulse.operators.measures import summarize
+from cohortpulse.operators.measures import recorded_in_new_york, summarize
+from cohortpulse.operators.timeline import PARTICIPANT
 from cohortpulse.plans.files import CATEGORY_KEYS
 from cohortpulse.plans.phone import consents_of
 from cohortpulse.sources import catalog, forms, sensor, wearable
@@ -20,19 +22,38 @@ WEARABLE_CATEGORY = "GENEActiv"
 WATCH_SWAP_CATEGORY = "watchSwap"
 
 
-def actigraphy_daily(lines: DataFrame, consents: DataFrame) -> DataFrame:
+def actigraphy_daily(lines: DataFrame, consents: DataFrame, out_zone: str = NEW_YORK) -> DataFrame:
     """``data_points``: wrist-recorder samples per participant and day (New York wall time)."""
     samples = (wearable.scan_wearable_csv(lines).select("study", "subject", F.col("local_ts").alias("ts"))
                .withColumn("category", F.lit(WEARABLE_CATEGORY)))
     return summarize(samples, consents, [F.count("*").alias("data_points")], keys=CATEGORY_KEYS,
-                     local_input=True)
+                     **recorded_in_new_york(out_zone))
 
 
-def watch_swap_daily(form_table: DataFrame, consents: DataFrame) -> DataFrame:
+def watch_swap_daily(form_table: DataFrame, consents: DataFrame, out_zone: str = NEW_YORK) -> DataFrame:
     """Daily mean watch sampling rate and wearing hand (blank values count as 0)."""
     records = forms.watch_swap_records(form_table).withColumn("category", F.lit(WATCH_SWAP_CATEGORY))
     return summarize(records, consents, [F.avg("frequency").alias("frequency"), F.avg("hand").alias("hand")],
-                     keys=CATEGORY_KEYS, local_input=True)
+                     keys=CATEGORY_KEYS, **recorded_in_new_york(out_zone))
+
+
+def visit_inventory(listing: DataFrame, headers: DataFrame) -> DataFrame:
+    """What each on-site visit produced: scans, task runs, eye-tracking, physiology and interview files per date.
+
+    Dates are taken as written; consent plays no part.  ``session_ids`` lists
+    the sessions of the counted task, eye-tracking and physiology files.
+    """
+    visit = [*PARTICIPANT, "session_date"]
+    none = F.lit(None).cast("string").alias("session_id")
+    found = (catalog.scan_session_files(listing).select(*visit, F.col("data_type").alias("_kind"), "session_id")
+             .unionByName(catalog.interview_files(listing).select(*visit, F.lit("interview").alias("_kind"), none))
+             .unionByName(series_dates(headers).select(*visit, F.lit("scan").alias("_kind"), none)))
+    counts = {"scan_series": "scan", "task_runs": "mri_behav", "eye_files": "mri_eye", "physio_files": "physio",
+              "interview_files": "interview"}
+    sessions = F.array_sort(F.collect_set("session_id"))
+    return (found.withColumnRenamed("session_date", "visit_date").groupBy(*PARTICIPANT, "visit_date")
+            .agg(*[F.count_if(F.col("_kind") == kind).alias(name) for name, kind in counts.items()],
+                 F.when(F.size(sessions) > 0, F.array_join(sessions, ",")).alias("session_ids")))
 
 
 def _headers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,6 +116,10 @@ def imaging_bold_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bold_report(_series(spark, tables_dir))
 
 
+def visit_inventory_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visit_inventory(catalog.read_listing(spark, tables_dir), _headers(spark, tables_dir))
+
+
 def file_catalog_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.file_catalog(catalog.read_listing(spark, tables_dir))
 

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortpulse.operators import coverage
-from cohortpulse.sources.sensor import read_observations
+from cohortpulse.operators.timeline import PARTICIPANT
+from cohortpulse.sources.catalog import read_listing, scan_stamped_files
+from cohortpulse.sources.sensor import read_observations, scan_sensor_csv
 
 MOTION_AXES = ("x", "y", "z")
 
@@ -44,3 +46,10 @@ def coverage_by_stream(spark: SparkSession, tables_dir: str,
     keys = ("study", "subject", "assessment")
     missing = coverage.missing_percent(motion, keys=keys, frequencies=frequencies)
     return coverage.coverage_record(missing, keys, frequencies)
+
+
+def coverage_by_subject(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coverage record per participant over all phone streams and devices together."""
+    seen = [rows.select(*PARTICIPANT, "ts") for rows in
+            (scan_sensor_csv(spark, tables_dir), scan_stamped_files(read_listing(spark, tables_dir)))]
+    return coverage.coverage_record(coverage.missing_percent(seen[0].unionByName(seen[1])), PARTICIPANT)

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortpulse.operators.measures import summarize
+from cohortpulse.functions.calendar import NEW_YORK
+from cohortpulse.operators.measures import recorded_in_new_york, summarize
 from cohortpulse.operators.timeline import missing_days
 from cohortpulse.plans.phone import STREAM_KEYS, consents_of
 from cohortpulse.sources.catalog import (
@@ -28,22 +29,22 @@ def _stamped(listing: DataFrame, streams: tuple[str, ...], extensions: tuple[str
     return files
 
 
-def hourly_files_daily(listing: DataFrame, consents: DataFrame) -> DataFrame:
+def hourly_files_daily(listing: DataFrame, consents: DataFrame, **zones: str) -> DataFrame:
     """``hours``: gps and device-motion files per participant, stream and day."""
     return summarize(_stamped(listing, ("gps", "devicemotion")), consents,
-                     [F.count("*").alias("hours")], keys=STREAM_KEYS)
+                     [F.count("*").alias("hours")], keys=STREAM_KEYS, **zones)
 
 
-def recordings_daily(listing: DataFrame, consents: DataFrame) -> DataFrame:
+def recordings_daily(listing: DataFrame, consents: DataFrame, **zones: str) -> DataFrame:
     """``recordings``: audio recording files per participant and day."""
     return summarize(_stamped(listing, ("audio_recordings",)), consents,
-                     [F.count("*").alias("recordings")], keys=STREAM_KEYS)
+                     [F.count("*").alias("recordings")], keys=STREAM_KEYS, **zones)
 
 
-def survey_answers_daily(listing: DataFrame, consents: DataFrame) -> DataFrame:
+def survey_answers_daily(listing: DataFrame, consents: DataFrame, **zones: str) -> DataFrame:
     """``surveys``: survey answer ``.csv`` files per participant and day."""
     return summarize(_stamped(listing, ("survey_answers",)), consents,
-                     [F.count("*").alias("surveys")], keys=STREAM_KEYS)
+                     [F.count("*").alias("surveys")], keys=STREAM_KEYS, **zones)
 
 
 def survey_answer_missing_days(listing: DataFrame, consents: DataFrame) -> DataFrame:
@@ -62,34 +63,34 @@ def _session_ids() -> F.Column:
     return F.array_join(F.array_sort(F.collect_set("session_id")), ",").alias("session_id")
 
 
-def task_runs_daily(listing: DataFrame, consents: DataFrame) -> DataFrame:
+def task_runs_daily(listing: DataFrame, consents: DataFrame, out_zone: str = NEW_YORK) -> DataFrame:
     """``nSeries`` per participant, task and day, with the day's session ids."""
     return summarize(_session_obs(listing, "mri_behav"), consents,
                      [F.count("*").alias("nSeries"), _session_ids()],
-                     keys=CATEGORY_KEYS, local_input=True)
+                     keys=CATEGORY_KEYS, **recorded_in_new_york(out_zone))
 
 
-def eye_tracking_daily(listing: DataFrame, consents: DataFrame) -> DataFrame:
+def eye_tracking_daily(listing: DataFrame, consents: DataFrame, out_zone: str = NEW_YORK) -> DataFrame:
     """Long form: ``n`` files per participant, kind (``mov``/``edf``), measure and day."""
     report = summarize(_session_obs(listing, "mri_eye"), consents,
                        [F.count("*").alias("n"), _session_ids()],
-                       keys=(*CATEGORY_KEYS, "measure"), local_input=True, gap_keys=CATEGORY_KEYS)
+                       keys=(*CATEGORY_KEYS, "measure"), **recorded_in_new_york(out_zone), gap_keys=CATEGORY_KEYS)
     return report.select("study", "subject", "category", "day", "weekday", "UTC_offset",
                          "measure", "n", "session_id")
 
 
-def physio_daily(listing: DataFrame, consents: DataFrame) -> DataFrame:
+def physio_daily(listing: DataFrame, consents: DataFrame, out_zone: str = NEW_YORK) -> DataFrame:
     """``nFiles`` physiology recordings per participant and day, category ``acq``."""
     return summarize(_session_obs(listing, "physio"), consents,
                      [F.count("*").alias("nFiles"), _session_ids()],
-                     keys=CATEGORY_KEYS, local_input=True)
+                     keys=CATEGORY_KEYS, **recorded_in_new_york(out_zone))
 
 
-def interview_files_daily(listing: DataFrame, consents: DataFrame) -> DataFrame:
+def interview_files_daily(listing: DataFrame, consents: DataFrame, out_zone: str = NEW_YORK) -> DataFrame:
     """``nFiles`` interview media files per participant, file type and day."""
     files = interview_files(listing).withColumn("ts", F.col("session_date").cast("timestamp_ntz"))
     return summarize(files, consents, [F.count("*").alias("nFiles")], keys=CATEGORY_KEYS,
-                     local_input=True)
+                     **recorded_in_new_york(out_zone))
 
 
 def hourly_files_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:

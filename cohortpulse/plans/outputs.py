@@ -129,3 +129,9 @@ def export_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coverage records per participant and motion stream, written as a table."""
     return replace_all(coverage.coverage_by_stream(spark, tables_dir), output_dir(spark, "export_coverage", tables_dir),
                        ("study", "subject"))
+
+
+def coverage_by_subject_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coverage records per participant over all phone streams, written as a table."""
+    return replace_all(coverage.coverage_by_subject(spark, tables_dir), output_dir(spark, "coverage_by_subject", tables_dir),
+                       ("study",))

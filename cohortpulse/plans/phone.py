@@ -6,7 +6,9 @@ report: one row per participant, study day and UTC offset (a clock-change
 day has two), measures, and gap rows for silent days in ``1..last day``.
 The matching ``*_job`` functions read the raw tables of a study folder.
 
-Devices are pooled: ``device_id`` is never a report key.
+Devices are pooled: ``device_id`` is never a report key.  ``zones`` are
+``in_zone`` (of the observations, UTC by default) and ``out_zone`` (of the
+report's calendar, New York by default).
 """
 
 from __future__ import annotations
@@ -63,9 +65,9 @@ def consents_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Counting streams
 # ---------------------------------------------------------------------------
 
-def motion_daily(obs: DataFrame, consents: DataFrame) -> DataFrame:
+def motion_daily(obs: DataFrame, consents: DataFrame, **zones: str) -> DataFrame:
     """``data_points`` per participant, motion stream, day and offset."""
-    return summarize(obs, consents, [F.count("*").alias("data_points")], keys=STREAM_KEYS)
+    return summarize(obs, consents, [F.count("*").alias("data_points")], keys=STREAM_KEYS, **zones)
 
 
 def motion_seconds(obs: DataFrame, consents: DataFrame) -> DataFrame:
@@ -74,9 +76,9 @@ def motion_seconds(obs: DataFrame, consents: DataFrame) -> DataFrame:
                      grain=SECOND)
 
 
-def app_log_daily(obs: DataFrame, consents: DataFrame) -> DataFrame:
+def app_log_daily(obs: DataFrame, consents: DataFrame, **zones: str) -> DataFrame:
     """``events``: app log lines per participant and day, whatever their text."""
-    return summarize(obs, consents, [F.count("*").alias("events")])
+    return summarize(obs, consents, [F.count("*").alias("events")], **zones)
 
 
 # ---------------------------------------------------------------------------
@@ -94,7 +96,8 @@ def _merged_stats(cond: F.Column, prefix: str) -> list[F.Column]:
             F.coalesce(round3(total / n), F.lit(0.0)).alias(f"{prefix}_mean")]
 
 
-def _per_number(obs: DataFrame, kind: F.Column, value: str, counts: dict[str, F.Column]) -> DataFrame:
+def _per_number(obs: DataFrame, kind: F.Column, value: str, counts: dict[str, F.Column],
+                **zones: str) -> DataFrame:
     """First level: one row per participant, day, offset, kind and phone number.
 
     Carries the row counts of ``counts`` and partial statistics of ``value``.
@@ -104,7 +107,7 @@ def _per_number(obs: DataFrame, kind: F.Column, value: str, counts: dict[str, F.
     """
     keys = [*PARTICIPANT, *calendar_keys(DAY)]
     v = F.col(value)
-    return (with_calendar_keys(obs.withColumn("_kind", kind))
+    return (with_calendar_keys(obs.withColumn("_kind", kind), **zones)
             .groupBy(*keys, "_kind", "hashed_phone_number")
             .agg(*[F.count_if(c).alias(name) for name, c in counts.items()],
                  F.count(v).alias("_vn"), F.min(v).alias("_vmin"), F.max(v).alias("_vmax"),
@@ -115,7 +118,7 @@ def _unique_numbers(cond: F.Column, name: str) -> F.Column:
     return F.count_if(cond & F.col("hashed_phone_number").isNotNull()).alias(name)
 
 
-def calls_daily(obs: DataFrame, consents: DataFrame) -> DataFrame:
+def calls_daily(obs: DataFrame, consents: DataFrame, **zones: str) -> DataFrame:
     """Counts, duration statistics and distinct numbers per call type.
 
     Rows of other call types count nowhere but still give their day a row of
@@ -124,7 +127,7 @@ def calls_daily(obs: DataFrame, consents: DataFrame) -> DataFrame:
     kind = F.lit(None).cast("string")
     for k, label in CALL_TYPES.items():
         kind = F.when(F.col("call_type") == label, F.lit(k)).otherwise(kind)
-    level1 = _per_number(obs, kind, "duration_in_seconds", {"_n": F.lit(True)})
+    level1 = _per_number(obs, kind, "duration_in_seconds", {"_n": F.lit(True)}, **zones)
     is_kind = {k: F.col("_kind") == k for k in CALL_TYPES}
     measures = [F.coalesce(F.sum(F.when(is_kind[k], F.col("_n"))), F.lit(0)).cast("long").alias(f"{k}_call_counts")
                 for k in ("incoming", "outgoing", "missed")]
@@ -136,7 +139,7 @@ def calls_daily(obs: DataFrame, consents: DataFrame) -> DataFrame:
     return finish_report(agg, consents, list(PARTICIPANT), names)
 
 
-def texts_daily(obs: DataFrame, consents: DataFrame) -> DataFrame:
+def texts_daily(obs: DataFrame, consents: DataFrame, **zones: str) -> DataFrame:
     """Counts by direction and kind, distinct numbers and message length statistics.
 
     A message length counts only when it is all digits; other lengths are left
@@ -146,7 +149,7 @@ def texts_daily(obs: DataFrame, consents: DataFrame) -> DataFrame:
     direction = (F.when(label.isin("sent SMS", "sent MMS"), F.lit("sent"))
                  .when(label.isin("received SMS", "received MMS"), F.lit("received")))
     level1 = _per_number(obs.withColumn("_length", integer_text("message_length")), direction, "_length",
-                         {"_sms": label.endswith(" SMS"), "_mms": label.endswith(" MMS")})
+                         {"_sms": label.endswith(" SMS"), "_mms": label.endswith(" MMS")}, **zones)
     measures = []
     for d in ("sent", "received"):
         is_d = F.col("_kind") == d
@@ -167,7 +170,7 @@ def texts_daily(obs: DataFrame, consents: DataFrame) -> DataFrame:
 # Radio scans
 # ---------------------------------------------------------------------------
 
-def bluetooth_daily(obs: DataFrame, consents: DataFrame, distinct_grain: str = "day") -> DataFrame:
+def bluetooth_daily(obs: DataFrame, consents: DataFrame, distinct_grain: str = "day", **zones: str) -> DataFrame:
     """Daily distinct counts of devices and signal strengths.
 
     By default these are true distinct counts for the day and offset; with
@@ -175,28 +178,32 @@ def bluetooth_daily(obs: DataFrame, consents: DataFrame, distinct_grain: str = "
     over the day (a device seen in two seconds counts twice).
     """
     columns = {"hashed_mac": "num_of_unique_hashed_MAC", "rssi": "num_of_unique_RSSI"}
-    return _radio_daily(obs, consents, columns, distinct_grain)
+    return _radio_daily(obs, consents, columns, distinct_grain, **zones)
 
 
-def _radio_daily(obs: DataFrame, consents: DataFrame, columns: dict[str, str], distinct_grain: str) -> DataFrame:
-    if distinct_grain == "day":
-        return summarize(obs, consents, [F.count_distinct(c).alias(n) for c, n in columns.items()])
-    if distinct_grain != "second":
+def _radio_daily(obs: DataFrame, consents: DataFrame, columns: dict[str, str], distinct_grain: str,
+                 **zones: str) -> DataFrame:
+    """Distinct values of ``columns``, counted over the day or per second and summed.
+
+    Rows are first reduced to the distinct value tuples of each group, so that
+    only those are copied for counting each column, never the scans themselves.
+    """
+    if distinct_grain not in (DAY, SECOND):
         raise ValueError("distinct_grain must be 'day' or 'second'")
-    cal = with_calendar_keys(obs, grain=SECOND)
-    per_second = cal.groupBy(*PARTICIPANT, *calendar_keys(SECOND)).agg(
-        *[F.count_distinct(c).alias(n) for c, n in columns.items()])
-    per_day = per_second.groupBy(*PARTICIPANT, *calendar_keys(DAY)).agg(
-        *[F.sum(n).alias(n) for n in columns.values()])
-    return finish_report(per_day, consents, list(PARTICIPANT), list(columns.values()))
+    group = [*PARTICIPANT, *calendar_keys(distinct_grain)]
+    tuples = with_calendar_keys(obs, distinct_grain, **zones).select(*group, *columns).distinct()
+    counted = tuples.groupBy(*group).agg(*[F.count_distinct(c).alias(n) for c, n in columns.items()])
+    if distinct_grain == SECOND:
+        counted = counted.groupBy(*PARTICIPANT, *calendar_keys(DAY)).agg(*[F.sum(n).alias(n) for n in columns.values()])
+    return finish_report(counted, consents, list(PARTICIPANT), list(columns.values()))
 
 
-def wifi_daily(obs: DataFrame, consents: DataFrame, distinct_grain: str = "day") -> DataFrame:
+def wifi_daily(obs: DataFrame, consents: DataFrame, distinct_grain: str = "day", **zones: str) -> DataFrame:
     """Daily distinct counts of access points, signal strengths and frequencies
     (true daily counts, or with ``distinct_grain="second"`` summed per-second counts)."""
     columns = {"hashed_mac": "num_of_unique_hashed_MAC", "rssi": "num_of_unique_RSSI",
                "frequency": "num_of_unique_frequency"}
-    return _radio_daily(obs, consents, columns, distinct_grain)
+    return _radio_daily(obs, consents, columns, distinct_grain, **zones)
 
 
 # ---------------------------------------------------------------------------
@@ -204,7 +211,7 @@ def wifi_daily(obs: DataFrame, consents: DataFrame, distinct_grain: str = "day")
 # ---------------------------------------------------------------------------
 
 def _label_report(obs: DataFrame, consents: DataFrame, label: F.Column, fixed: dict[str, str],
-                  other_name: str | None) -> DataFrame:
+                  other_name: str | None, **zones: str) -> DataFrame:
     """Fixed label columns (0 when absent) plus an optional map of other labels.
 
     Two aggregations: first per (participant, day, offset, label), reducing
@@ -213,7 +220,7 @@ def _label_report(obs: DataFrame, consents: DataFrame, label: F.Column, fixed: d
     """
     keys = list(PARTICIPANT)
     g = keys + calendar_keys(DAY)
-    cal = with_calendar_keys(obs.withColumn("_label", label))
+    cal = with_calendar_keys(obs.withColumn("_label", label), **zones)
     per_label = cal.groupBy(*g, "_label").agg(F.count("*").alias("_n"))
     measures = [F.coalesce(F.sum(F.when(F.col("_label") == lab, F.col("_n"))), F.lit(0)).cast("long").alias(col)
                 for lab, col in fixed.items()]
@@ -224,20 +231,20 @@ def _label_report(obs: DataFrame, consents: DataFrame, label: F.Column, fixed: d
     return finish_report(agg, consents, keys, names)
 
 
-def power_state_daily(obs: DataFrame, consents: DataFrame) -> DataFrame:
+def power_state_daily(obs: DataFrame, consents: DataFrame, **zones: str) -> DataFrame:
     """Twelve stable label columns; any other label under its own text in ``other_events``."""
-    return _label_report(obs, consents, F.col("event"), POWER_STATE_LABELS, "other_events")
+    return _label_report(obs, consents, F.col("event"), POWER_STATE_LABELS, "other_events", **zones)
 
 
-def proximity_daily(obs: DataFrame, consents: DataFrame) -> DataFrame:
-    return _label_report(obs, consents, F.col("event"), {k: k for k in PROXIMITY_LABELS}, None)
+def proximity_daily(obs: DataFrame, consents: DataFrame, **zones: str) -> DataFrame:
+    return _label_report(obs, consents, F.col("event"), {k: k for k in PROXIMITY_LABELS}, None, **zones)
 
 
-def reachability_daily(obs: DataFrame, consents: DataFrame) -> DataFrame:
-    return _label_report(obs, consents, F.col("event"), {k: k for k in REACHABILITY_LABELS}, None)
+def reachability_daily(obs: DataFrame, consents: DataFrame, **zones: str) -> DataFrame:
+    return _label_report(obs, consents, F.col("event"), {k: k for k in REACHABILITY_LABELS}, None, **zones)
 
 
-def survey_timings_daily(obs: DataFrame, consents: DataFrame) -> DataFrame:
+def survey_timings_daily(obs: DataFrame, consents: DataFrame, **zones: str) -> DataFrame:
     """Notifications and submissions from both layouts, decided row by row.
 
     A row with an event uses it; a row without one counts when its question id
@@ -247,7 +254,7 @@ def survey_timings_daily(obs: DataFrame, consents: DataFrame) -> DataFrame:
     label = F.when(F.col("event").isNotNull(), F.col("event")).otherwise(
         F.when(F.col("question_id").isin(SURVEY_NOTIFIED, SURVEY_SUBMITTED), F.col("question_id")))
     fixed = {SURVEY_NOTIFIED: "notified", SURVEY_SUBMITTED: "submitted"}
-    return _label_report(obs, consents, label, fixed, "event_counts")
+    return _label_report(obs, consents, label, fixed, "event_counts", **zones)
 
 
 IOS_STATS = ("battery", "memory")
@@ -261,7 +268,7 @@ def _ios_stats(prefix_cols: tuple[str, ...] = IOS_STATS) -> list[F.Column]:
     return out
 
 
-def ios_log_daily(obs: DataFrame, consents: DataFrame) -> DataFrame:
+def ios_log_daily(obs: DataFrame, consents: DataFrame, **zones: str) -> DataFrame:
     """A count per event, and battery and memory minimum, maximum and sample variance.
 
     One scan and grouping sets: the (day, event) counts and the day
@@ -269,7 +276,7 @@ def ios_log_daily(obs: DataFrame, consents: DataFrame) -> DataFrame:
     """
     keys = list(PARTICIPANT)
     g = keys + calendar_keys(DAY)
-    cal = with_calendar_keys(obs)
+    cal = with_calendar_keys(obs, **zones)
     lvl1 = (cal.groupingSets([[*g, "event"], g], *g, "event")
             .agg(F.grouping_id().alias("_gid"), F.count("*").alias("_n"), *_ios_stats()))
     stat_names = [f"{c}_{s}" for c in IOS_STATS for s in ("min", "max", "variance")]

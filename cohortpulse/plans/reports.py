@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from cohortpulse.plans import clinic, files, phone
 from cohortpulse.plans.outputs import output_dir, replace_all
 from cohortpulse.sinks.report_table import REPORT_PARTITIONS
+from cohortpulse.sources import raw_files
+from cohortpulse.sources.sensor import sensor_observations
+from cohortpulse.sources.tables import read_table
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -24,14 +27,23 @@ def _written(job: Job, datatype: str, category: str | None = None) -> Job:
         report = job(spark, tables_dir)
         labels = {"datatype": F.lit(datatype), "category": F.lit(category) if category else F.col("stream")}
         labelled = report.withColumns({name: value for name, value in labels.items() if name not in report.columns})
-        path = output_dir(spark, job.__name__.removesuffix("_job"), tables_dir)
+        path = output_dir(spark, job.__name__.removeprefix("_").removesuffix("_job"), tables_dir)
         return replace_all(labelled, path, REPORT_PARTITIONS).select(*report.columns)
 
     run.__name__, run.__doc__ = job.__name__, job.__doc__
     return run
 
 
+def _motion_daily_from_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily motion samples counted in the phone CSV files themselves; unusable files and lines are kept apart."""
+    files = read_table(spark, tables_dir, "study_files").where(raw_files.table_of_file() == "phone_motion")
+    rows = raw_files.write_file_rows(files, output_dir(spark, "motion_file_rows", tables_dir))
+    obs = sensor_observations(raw_files.study_table(rows, "phone_motion"), "phone_motion", keep=(), streams=phone.MOTION_STREAMS)
+    return phone.motion_daily(obs, phone.consents_of(spark, tables_dir))
+
+
 motion_daily = _written(phone.motion_daily_job, "phone")
+motion_daily_from_files = _written(_motion_daily_from_files_job, "phone")
 motion_seconds = _written(phone.motion_seconds_job, "phone")
 app_log_daily = _written(phone.app_log_daily_job, "phone", "app_log")
 calls_daily = _written(phone.calls_daily_job, "phone", "calls")

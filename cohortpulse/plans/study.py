@@ -10,8 +10,10 @@ participant and category), and rejected rows and files to a rejects table.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,107 +22,126 @@ from pyspark.sql.types import (
     DoubleType, IntegerType, MapType, NumericType, StringType, StructField, StructType,
 )
 
-from cohortpulse.functions.text import camel_case
+from cohortpulse.functions.calendar import NEW_YORK, UTC
+from cohortpulse.functions.text import camel_case, camel_case_text
+from cohortpulse.operators.overview import collection_gaps, participant_overview
+from cohortpulse.operators.timeline import day_range
 from cohortpulse.plans import clinic, files, outputs, phone
 from cohortpulse.session import saved
 from cohortpulse.sinks.report_table import REPORT_PARTITIONS, read_report_table, write_report_table
-from cohortpulse.sources import catalog, forms, wearable
-from cohortpulse.sources.sensor import read_observations, scan_sensor_rejects
-from cohortpulse.sources.tables import read_table
+from cohortpulse.sources import catalog, forms, raw_files, wearable
+from cohortpulse.sources.catalog import select_values
+from cohortpulse.sources.consent import consent_dates
+from cohortpulse.sources.sensor import sensor_observations, sensor_rejects
+from cohortpulse.sources.tables import PHONE_TABLES, read_table
 
 LONG_SCHEMA = (("study", StringType()), ("subject", StringType()), ("datatype", StringType()),
                ("category", StringType()), ("day", IntegerType()), ("weekday", IntegerType()),
                ("UTC_offset", StringType()), ("measure", StringType()), ("value", DoubleType()))
 LONG_COLUMNS = tuple(c for c, _ in LONG_SCHEMA)
 
-class StudyInputs:
-    """The validated inputs of a whole-study run, each prepared once.
+Tables = Callable[[str], DataFrame]
 
-    Phone event and radio observations, the file listing and the consent
-    dates feed several summaries each; they are persisted (memory, spilling
-    to disk) for the duration of the run, so every table is read and
-    validated once.  Lost blocks are recomputed from the source tables.
-    """
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
-        self.spark, self.tables_dir = spark, tables_dir
-        self._persisted: list[DataFrame] = []
-        self.consents = self._keep(phone.consents_of(spark, tables_dir))
-        self.events = self._keep(read_observations(spark, tables_dir, "phone_events",
-                                                   keep=("event", "question_id", "battery", "memory")))
-        self.radio = self._keep(read_observations(spark, tables_dir, "phone_radio",
-                                                  keep=("hashed_mac", "rssi", "frequency")))
-        self.listing = self._keep(catalog.read_listing(spark, tables_dir))
+@dataclass(frozen=True)
+class Selection:
+    """What a study run covers.  An absent list means all; values match exactly.
 
-    def _keep(self, df: DataFrame) -> DataFrame:
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
-        self._persisted.append(df)
-        return df
+    ``streams`` and ``in_zone`` concern phone sources only.  The day bounds are
+    study days, inclusive, and apply last: gap days come from the full data.
+    """
+    studies: Sequence[str] | None = None
+    subjects: Sequence[str] | None = None
+    data_types: Sequence[str] | None = None
+    streams: Sequence[str] | None = None
+    day_from: int | None = None
+    day_to: int | None = None
+    in_zone: str = UTC
+    out_zone: str = NEW_YORK
+
+    def takes(self, datatype: str, category: str | None) -> bool:
+        """Whether a summary of ``category`` (None: several) has anything to report."""
+        by_stream = datatype == "phone" and category is not None and self.streams is not None
+        return (self.data_types is None or datatype in self.data_types) and (not by_stream or category in self.streams)
+
+    def apply(self, report: DataFrame, datatype: str) -> DataFrame:
+        """The selected rows of a summary; all but the day bounds are pushed down to its scan."""
+        chosen = select_values(report, study=self.studies, subject=self.subjects,
+                               stream=self.streams if datatype == "phone" and "stream" in report.columns else None)
+        return day_range(chosen, self.day_from, self.day_to)
+
+    def covered(self, reports: DataFrame) -> DataFrame:
+        """The rows of a report table that lie within the selected reports, whatever their days."""
+        def labels(names: Sequence[str] | None) -> list[str] | None:
+            return None if names is None else [camel_case_text(name) for name in names]
+        chosen = select_values(reports, study=self.studies, subject=self.subjects, datatype=labels(self.data_types))
+        if self.streams is None:
+            return chosen
+        return chosen.where((F.col("datatype") != "phone") | F.col("category").isin(*labels(self.streams)))
 
-    @property
-    def persisted(self) -> list[DataFrame]:
-        return list(self._persisted)
 
-    def stream(self, source: DataFrame, name: str) -> DataFrame:
-        return source.where(F.col("stream") == name)
+class StudyInputs:
+    """The inputs of a study run: its tables, consent dates and zones.
 
-    def release(self) -> None:
-        for df in self._persisted:
-            df.unpersist()
+    Each summary scans only the columns and streams that it needs; nothing but
+    the consent dates, one row per participant, is kept between summaries.
+    """
 
+    def __init__(self, table: Tables, selection: Selection):
+        self.table = table
+        self.consents = consent_dates(table("consent_sheet")).persist(StorageLevel.MEMORY_AND_DISK)
+        self.listing = table("file_manifest")
+        self.out_zone = selection.out_zone
+        self.zones = {"in_zone": selection.in_zone, "out_zone": selection.out_zone}
 
-def _motion(i: StudyInputs) -> DataFrame:
-    return phone.motion_daily(read_observations(i.spark, i.tables_dir, "phone_motion",
-                                                streams=phone.MOTION_STREAMS), i.consents)
+    def observations(self, table: str, streams: Sequence[str] | None = None, keep: Sequence[str] = ()) -> DataFrame:
+        return sensor_observations(self.table(table), table, keep=tuple(keep), streams=streams and tuple(streams))
 
 
-def _calls(i: StudyInputs) -> DataFrame:
-    return phone.calls_daily(read_observations(i.spark, i.tables_dir, "phone_calls",
-                                               keep=("call_type", "duration_in_seconds", "hashed_phone_number")),
-                             i.consents)
+Build = Callable[[StudyInputs], DataFrame]
 
 
-def _texts(i: StudyInputs) -> DataFrame:
-    return phone.texts_daily(read_observations(i.spark, i.tables_dir, "phone_texts",
-                                               keep=("sent_vs_received", "message_length", "hashed_phone_number")),
-                             i.consents)
+def _phone(summary: Callable[..., DataFrame], table: str, streams: Sequence[str] | None = None, keep: Sequence[str] = ()) -> Build:
+    return lambda i: summary(i.observations(table, streams, keep), i.consents, **i.zones)
 
 
-def _actigraphy(i: StudyInputs) -> DataFrame:
-    return clinic.actigraphy_daily(read_table(i.spark, i.tables_dir, "wearable_lines"), i.consents)
+def _stamped(summary: Callable[..., DataFrame]) -> Build:
+    return lambda i: summary(i.listing, i.consents, **i.zones)
 
 
-def _watch_swap(i: StudyInputs) -> DataFrame:
-    return clinic.watch_swap_daily(read_table(i.spark, i.tables_dir, "watch_forms"), i.consents)
+def _dated(summary: Callable[..., DataFrame], table: str = "file_manifest") -> Build:
+    return lambda i: summary(i.table(table), i.consents, out_zone=i.out_zone)
 
 
 # Summary name, data type, category (a literal, or None to use the report's
 # own ``stream``/``category`` column) and how to build it, in report order.
-SUMMARIES: tuple[tuple[str, str, str | None, Callable[[StudyInputs], DataFrame]], ...] = (
-    ("motion_daily", "phone", None, _motion),
-    ("app_log_daily", "phone", "app_log", lambda i: phone.app_log_daily(i.stream(i.events, "app_log"), i.consents)),
-    ("hourly_files_daily", "phone", None, lambda i: files.hourly_files_daily(i.listing, i.consents)),
-    ("recordings_daily", "phone", None, lambda i: files.recordings_daily(i.listing, i.consents)),
-    ("survey_answers_daily", "phone", None, lambda i: files.survey_answers_daily(i.listing, i.consents)),
-    ("calls_daily", "phone", "calls", _calls),
-    ("texts_daily", "phone", "texts", _texts),
+SUMMARIES: tuple[tuple[str, str, str | None, Build], ...] = (
+    ("motion_daily", "phone", None, _phone(phone.motion_daily, "phone_motion", phone.MOTION_STREAMS)),
+    ("app_log_daily", "phone", "app_log", _phone(phone.app_log_daily, "phone_events", ["app_log"])),
+    ("hourly_files_daily", "phone", None, _stamped(files.hourly_files_daily)),
+    ("recordings_daily", "phone", None, _stamped(files.recordings_daily)),
+    ("survey_answers_daily", "phone", None, _stamped(files.survey_answers_daily)),
+    ("calls_daily", "phone", "calls",
+     _phone(phone.calls_daily, "phone_calls", keep=["call_type", "duration_in_seconds", "hashed_phone_number"])),
+    ("texts_daily", "phone", "texts",
+     _phone(phone.texts_daily, "phone_texts", keep=["sent_vs_received", "message_length", "hashed_phone_number"])),
     ("bluetooth_daily", "phone", "bluetooth",
-     lambda i: phone.bluetooth_daily(i.stream(i.radio, "bluetooth"), i.consents)),
-    ("wifi_daily", "phone", "wifi", lambda i: phone.wifi_daily(i.stream(i.radio, "wifi"), i.consents)),
+     _phone(phone.bluetooth_daily, "phone_radio", ["bluetooth"], ["hashed_mac", "rssi"])),
+    ("wifi_daily", "phone", "wifi", _phone(phone.wifi_daily, "phone_radio", ["wifi"], ["hashed_mac", "rssi", "frequency"])),
     ("power_state_daily", "phone", "power_state",
-     lambda i: phone.power_state_daily(i.stream(i.events, "power_state"), i.consents)),
-    ("proximity_daily", "phone", "proximity",
-     lambda i: phone.proximity_daily(i.stream(i.events, "proximity"), i.consents)),
+     _phone(phone.power_state_daily, "phone_events", ["power_state"], ["event"])),
+    ("proximity_daily", "phone", "proximity", _phone(phone.proximity_daily, "phone_events", ["proximity"], ["event"])),
     ("reachability_daily", "phone", "reachability",
-     lambda i: phone.reachability_daily(i.stream(i.events, "reachability"), i.consents)),
-    ("ios_log_daily", "phone", "ios_log", lambda i: phone.ios_log_daily(i.stream(i.events, "ios_log"), i.consents)),
+     _phone(phone.reachability_daily, "phone_events", ["reachability"], ["event"])),
+    ("ios_log_daily", "phone", "ios_log",
+     _phone(phone.ios_log_daily, "phone_events", ["ios_log"], ["event", "battery", "memory"])),
     ("survey_timings_daily", "phone", "survey_timings",
-     lambda i: phone.survey_timings_daily(i.stream(i.events, "survey_timings"), i.consents)),
-    ("actigraphy_daily", "actigraphy", None, _actigraphy),
-    ("task_runs_daily", "mri_behav", None, lambda i: files.task_runs_daily(i.listing, i.consents)),
-    ("physio_daily", "physio", None, lambda i: files.physio_daily(i.listing, i.consents)),
-    ("interview_files_daily", "onsite_interview", None, lambda i: files.interview_files_daily(i.listing, i.consents)),
-    ("watch_swap_daily", "surveys", None, _watch_swap),
+     _phone(phone.survey_timings_daily, "phone_events", ["survey_timings"], ["event", "question_id"])),
+    ("actigraphy_daily", "actigraphy", None, _dated(clinic.actigraphy_daily, "wearable_lines")),
+    ("task_runs_daily", "mri_behav", None, _dated(files.task_runs_daily)),
+    ("physio_daily", "physio", None, _dated(files.physio_daily)),
+    ("interview_files_daily", "onsite_interview", None, _dated(files.interview_files_daily)),
+    ("watch_swap_daily", "surveys", None, _dated(clinic.watch_swap_daily, "watch_forms")),
 )
 
 
@@ -157,65 +178,102 @@ def long_form(report: DataFrame, datatype: str, category: str | None) -> DataFra
              F.col("e.measure").alias("measure"), F.col("e.value").alias("value"))
 
 
-def study_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+def study_rejects(table: Tables) -> DataFrame:
     """Rejected rows and files of every source: ``source, path, detail, reason``."""
-    sensor = scan_sensor_rejects(spark, tables_dir).select(
+    sensor = reduce(DataFrame.unionByName, [sensor_rejects(table(name), name) for name in PHONE_TABLES]).select(
         "source", "path", F.col("utc_time").alias("detail"), "reason")
-    lines = wearable.wearable_rejects(read_table(spark, tables_dir, "wearable_lines")).where(
+    lines = wearable.wearable_rejects(table("wearable_lines")).where(
         F.col("reason") != "preamble").select(
         F.lit("wearable_lines").alias("source"), "path", F.col("line_no").cast("string").alias("detail"), "reason")
-    form = forms.form_rejects(read_table(spark, tables_dir, "watch_forms")).select(
+    form = forms.form_rejects(table("watch_forms")).select(
         F.lit("watch_forms").alias("source"), "path", F.col("record_no").cast("string").alias("detail"), "reason")
-    unmatched = catalog.unmatched_files(catalog.read_listing(spark, tables_dir)).select(
+    unmatched = catalog.unmatched_files(table("file_manifest")).select(
         F.lit("file_manifest").alias("source"), "path", F.col("data_type").alias("detail"),
         F.when(F.col("hidden"), F.lit("hidden")).otherwise(F.lit("unmatched")).alias("reason"))
     return sensor.unionByName(lines).unionByName(form).unionByName(unmatched)
 
 
-def run_study(spark: SparkSession, tables_dir: str, out_dir: str, parallel_jobs: int = 8) -> DataFrame:
-    """Write every summary's reports and the rejects below ``out_dir``; return the reports.
+def run_study(spark: SparkSession, table: Tables, out_dir: str, selection: Selection = Selection(),
+              parallel_jobs: int = 8) -> DataFrame:
+    """Write every selected summary's reports below ``out_dir`` and return them.
 
-    Each summary is its own Spark job writing its own (data type, category)
-    partitions of the report table; the jobs are submitted from a few driver
-    threads so that small summaries share the cluster instead of queueing.
-    Their partition sets are disjoint, so concurrent dynamic overwrites do not
-    touch each other's reports.
+    ``table`` gives a study table by its name.  Each summary is its own Spark
+    job writing its own (data type, category) partitions of the report table;
+    the jobs are submitted from a few driver threads so that small summaries
+    share the cluster instead of queueing.  Their partition sets are disjoint,
+    so concurrent dynamic overwrites do not touch each other's reports.
+
+    Earlier reports within the selection are replaced, and no others.  A run of
+    everything also writes the rejected rows and files.
     """
     reports, run = f"{out_dir}/reports", uuid.uuid4().hex
-    inputs = StudyInputs(spark, tables_dir)
+    inputs = StudyInputs(table, selection)
 
-    def write(summary: tuple[str, str, str | None, Callable[[StudyInputs], DataFrame]]) -> None:
-        _, datatype, category, build = summary
-        write_report_table(long_form(build(inputs), datatype, category).withColumn("run", F.lit(run)), reports)
+    def write(datatype: str, category: str | None, build: Build) -> None:
+        report = long_form(selection.apply(build(inputs), datatype), datatype, category)
+        write_report_table(report.withColumn("run", F.lit(run)), reports)
 
     def write_rejects() -> None:
-        (study_rejects(spark, tables_dir).write.mode("overwrite")
+        # Every partition is replaced, also that of a source without rejects by now.
+        (study_rejects(table).write.mode("overwrite").option("partitionOverwriteMode", "static")
          .partitionBy("source").parquet(f"{out_dir}/rejects"))
 
     try:
+        inputs.consents.count()
         with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
-            # Fill the shared inputs first, so concurrent summaries read them
-            # from the cache instead of each computing them again.
-            for future in [pool.submit(df.count) for df in inputs.persisted]:
-                future.result()
-            futures = [pool.submit(write, s) for s in SUMMARIES] + [pool.submit(write_rejects)]
+            futures = [pool.submit(write, datatype, category, build)
+                       for _, datatype, category, build in SUMMARIES if selection.takes(datatype, category)]
+            if selection == Selection():
+                futures.append(pool.submit(write_rejects))
             for future in futures:
                 future.result()
     finally:
-        inputs.release()
+        inputs.consents.unpersist()
     schema = StructType([*(StructField(c, t) for c, t in LONG_SCHEMA), StructField("run", StringType())])
     # What this run hasn't written is of participants or sources that are gone: those reports end empty.
-    stale = saved(read_report_table(spark, reports, schema).where(F.col("run") != run).select(*REPORT_PARTITIONS).distinct())
+    held = selection.covered(read_report_table(spark, reports, schema))
+    stale = saved(held.where(F.col("run") != run).select(*REPORT_PARTITIONS).distinct())
     if not stale.isEmpty():
         write_report_table(spark.createDataFrame([], schema), reports, covered=stale)
-    return read_report_table(spark, reports, schema).drop("run")
+    return selection.covered(read_report_table(spark, reports, schema)).drop("run")
 
 
 def study_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every rejected row, line, record and unmatched file of the study, with its reason."""
-    return study_rejects(spark, tables_dir)
+    return study_rejects(partial(read_table, spark, tables_dir))
+
+
+def _run_on_tables(spark: SparkSession, tables_dir: str, output: str, selection: Selection = Selection()) -> DataFrame:
+    return run_study(spark, partial(read_table, spark, tables_dir), outputs.output_dir(spark, output, tables_dir), selection)
 
 
 def study_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the whole study: write reports and rejects, return the report table."""
-    return run_study(spark, tables_dir, outputs.output_dir(spark, "study_report", tables_dir))
+    return _run_on_tables(spark, tables_dir, "study_report")
+
+
+def selected_study_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first sixty study days of two studies' motion, calls, power, location, wrist-recorder and physiology data, in Los Angeles time."""
+    return _run_on_tables(spark, tables_dir, "selected_study_report", Selection(
+        studies=["ORCA", "PINE"], data_types=["phone", "actigraphy", "physio"],
+        streams=["accelerometer", "calls", "power_state", "gps"], day_from=1, day_to=60, out_zone="America/Los_Angeles"))
+
+
+def study_report_from_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the whole study on its raw files: their rows are written to a table first, unusable ones apart."""
+    out_dir = outputs.output_dir(spark, "study_report_from_files", tables_dir)
+    rows = raw_files.write_file_rows(read_table(spark, tables_dir, "study_files"), f"{out_dir}/file_rows")
+
+    def table(name: str) -> DataFrame:
+        return read_table(spark, tables_dir, name) if name == "file_manifest" else raw_files.study_table(rows, name)
+    return run_study(spark, table, out_dir)
+
+
+def collection_gaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spells of silent days per participant and source, from a run of the whole study."""
+    return collection_gaps(_run_on_tables(spark, tables_dir, "collection_gaps"), phone.consents_of(spark, tables_dir))
+
+
+def participant_overview_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One line per consented participant over all sources, from a run of the whole study."""
+    return participant_overview(_run_on_tables(spark, tables_dir, "participant_overview"), phone.consents_of(spark, tables_dir))

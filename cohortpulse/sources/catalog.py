@@ -65,6 +65,14 @@ def file_catalog(listing: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:
     return catalog_fields(listing, root).where("_in_tree").select(*CATALOG_COLUMNS)
 
 
+def select_values(rows: DataFrame, **chosen: Sequence[str] | None) -> DataFrame:
+    """Rows whose named columns hold one of the chosen values; None leaves a column free."""
+    for column, values in chosen.items():
+        if values is not None:
+            rows = rows.where(F.col(column).isin(*values))
+    return rows
+
+
 def select_cohort(catalog: DataFrame, studies: Sequence[str] | None = None,
                   subjects: Sequence[str] | None = None, data_types: Sequence[str] | None = None,
                   streams: Sequence[str] | None = None) -> DataFrame:
@@ -73,12 +81,7 @@ def select_cohort(catalog: DataFrame, studies: Sequence[str] | None = None,
     An absent list keeps every value, nulls included; matching is exact.  On a
     table partitioned by these columns the filters prune partitions.
     """
-    cond = F.lit(True)
-    for column, values in (("study", studies), ("subject", subjects),
-                           ("data_type", data_types), ("stream", streams)):
-        if values is not None:
-            cond = cond & F.col(column).isin(*values)
-    return catalog.where(cond)
+    return select_values(catalog, study=studies, subject=subjects, data_type=data_types, stream=streams)
 
 
 # ---------------------------------------------------------------------------

@@ -21,6 +21,7 @@ TABLE_SCHEMAS = {
     "phone_events": f"{_PHONE}, event string, question_id string, battery double, memory double",
     "wearable_lines": "path string, line_no int, line string",
     "watch_forms": "path string, body string",
+    "study_files": "path string, content binary",
 }
 
 

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import math
 import os
+from functools import partial
 
 from cohortpulse.functions.text import camel_case_text
 from cohortpulse.plans import clinic_sql, files_sql, phone_sql
 from cohortpulse.plans.study import LONG_COLUMNS, SUMMARIES, run_study
+from cohortpulse.sources.tables import read_table
 from tests.oracle import duck_query, rows_of
 
 KEYS = {"study", "subject", "stream", "category", "day", "weekday", "UTC_offset", "session_id"}
@@ -46,7 +48,7 @@ def _unpivot(frame, datatype: str, category: str | None) -> list[tuple]:
 
 
 def test_study_report_is_every_summary_unpivoted(spark, sf001, scratch_dir):
-    got = rows_of(run_study(spark, sf001, os.path.join(scratch_dir, "study")).toPandas(), list(LONG_COLUMNS))
+    got = rows_of(run_study(spark, partial(read_table, spark, sf001), os.path.join(scratch_dir, "study")).toPandas(), list(LONG_COLUMNS))
     expected = []
     for summary, datatype, category, _ in SUMMARIES:
         expected.extend(_unpivot(duck_query(sf001, _sql_for(summary)), datatype, category))

@@ -1,5 +1,6 @@
 """Reference SQL (DuckDB dialect) for the wearable and imaging jobs of :mod:`cohortpulse.plans.clinic`."""
 
+from cohortpulse.plans.files_sql import CATALOG_CTE, INTERVIEW_CTE, SESSION_CTE
 from cohortpulse.plans.phone_sql import CONSENTS_CTE, SENSOR_CTE, _gaps
 
 WEARABLE_CTE = r"""
@@ -76,6 +77,19 @@ SELECT study, subject, session_dir, SeriesNumber, seriesDesc, seriesType,
                  ELSE string_split(seriesDesc, '_')[-1] END END AS boldType
 FROM typed WHERE seriesType IS NOT NULL"""
 
+VISIT_INVENTORY_SQL = "WITH " + ",".join([HEADERS_CTE, CATALOG_CTE, SESSION_CTE, INTERVIEW_CTE]) + r""",
+found AS (
+    SELECT study, subject, session_date AS visit_date, data_type AS kind, session_id FROM sessions
+    UNION ALL SELECT study, subject, session_date, 'interview', NULL FROM iv_files
+    UNION ALL SELECT study, subject, CAST(try_strptime(f.StudyDate, '%Y%m%d') AS DATE), 'scan', NULL
+    FROM typed WHERE seriesType IS NOT NULL AND regexp_matches(f.StudyDate, '^\d{8}$')
+)
+SELECT study, subject, visit_date, count(*) FILTER (kind = 'scan') AS scan_series,
+       count(*) FILTER (kind = 'mri_behav') AS task_runs, count(*) FILTER (kind = 'mri_eye') AS eye_files,
+       count(*) FILTER (kind = 'physio') AS physio_files, count(*) FILTER (kind = 'interview') AS interview_files,
+       string_agg(DISTINCT session_id, ',' ORDER BY session_id) AS session_ids
+FROM found WHERE visit_date IS NOT NULL GROUP BY ALL"""
+
 IMAGING_ATTRIBUTES_SQL = r"""
 SELECT path, coalesce(AccessionNumber, PatientID, PatientName) AS XNAT_sessionID,
        coalesce(SeriesDescription, ProtocolName) AS seriesDesc,

@@ -1,6 +1,8 @@
 """Reference SQL (DuckDB dialect) for the coverage jobs of :mod:`cohortpulse.plans.coverage`."""
 
+from cohortpulse.plans.files_sql import CATALOG_CTE, STAMPED_CTE
 from cohortpulse.plans.phone_sql import SENSOR_CTE
+from cohortpulse.sources.tables import PHONE_TABLES
 
 OFFSET_TEXT = ("printf('%s%02d%02d', CASE WHEN {m} < 0 THEN '-' ELSE '+' END, abs({m}) // 60, abs({m}) % 60)")
 
@@ -46,12 +48,13 @@ SELECT study, subject, bin_utc, bin_local,
 FROM dense"""
 
 
-def missing_percent_sql(keys: str, where: str) -> str:
+def missing_percent_sql(keys: str, where: str, ctes: str = SENSOR_CTE.format(table="phone_motion"),
+                        source: str = "valid_phone_motion") -> str:
     """Missing percentage per ``keys`` and frequency, exact half-even rounding."""
-    return "WITH " + SENSOR_CTE.format(table="phone_motion") + f""",
+    return f"""WITH {ctes},
 secs AS (
     SELECT DISTINCT {keys}, CAST(epoch(date_trunc('second', ts)) AS BIGINT) AS s, CAST(local_ts AS DATE) AS d
-    FROM valid_phone_motion WHERE {where}
+    FROM {source} WHERE {where}
 ),
 idx AS (
     SELECT {keys}, f.frequency,
@@ -79,9 +82,22 @@ FROM q"""
 
 MISSING_PERCENT_SQL = missing_percent_sql("study, subject", "stream = 'accelerometer'")
 
+FREQUENCY_COLUMNS = ",\n".join(f"       max(missing_pct) FILTER (frequency = '{f}') AS missing_{f}"
+                               for f in ("second", "minute", "hour", "day", "week", "month", "quarter", "year"))
+
 EXPORT_COVERAGE_SQL = "WITH m AS (" + missing_percent_sql(
-    "study, subject, stream", "stream IN ('accelerometer', 'gyro', 'magnetometer')") + """)
+    "study, subject, stream", "stream IN ('accelerometer', 'gyro', 'magnetometer')") + f""")
 SELECT study, subject, stream AS assessment,
-""" + ",\n".join(f"       max(missing_pct) FILTER (frequency = '{f}') AS missing_{f}"
-                 for f in ("second", "minute", "hour", "day", "week", "month", "quarter", "year")) + """
+{FREQUENCY_COLUMNS}
 FROM m GROUP BY study, subject, stream"""
+
+POOLED_CTES = ",".join([*(SENSOR_CTE.format(table=t) for t in PHONE_TABLES), CATALOG_CTE, STAMPED_CTE]) + """,
+pooled AS (
+""" + " UNION ALL ".join(f"SELECT study, subject, ts, local_ts FROM valid_{t}" for t in PHONE_TABLES) + """
+    UNION ALL SELECT study, subject, ts, timezone('America/New_York', timezone('UTC', ts)) FROM stamped
+)"""
+
+COVERAGE_BY_SUBJECT_SQL = "WITH m AS (" + missing_percent_sql("study, subject", "true", POOLED_CTES, "pooled") + f""")
+SELECT study, subject,
+{FREQUENCY_COLUMNS}
+FROM m GROUP BY study, subject"""

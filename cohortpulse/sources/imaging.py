@@ -9,7 +9,7 @@ workers.  The extractor maps the bytes of one file to a dict of fields and
 should stop before the pixel data (``pydicom.dcmread(...,
 stop_before_pixels=True)``, :func:`pydicom_extractor`, the default when pydicom is
 installed); a
-file it cannot read gives no row.
+file it cannot read is listed with the problem.
 """
 
 from __future__ import annotations
@@ -50,19 +50,15 @@ def pydicom_extractor() -> Extractor:
             ds = pydicom.dcmread(io.BytesIO(content), stop_before_pixels=True)
         except Exception:
             return None
+        converters = {**dict.fromkeys(strings, str), **dict.fromkeys(ints, int), **dict.fromkeys(doubles, float),
+                      "PixelSpacing": lambda values: [float(v) for v in values]}
         out: dict = {}
-        for name in (*strings, *ints, *doubles, "PixelSpacing"):
+        for name, convert in converters.items():
             value = getattr(ds, name, None)
-            if value is None or value == "":
+            try:
+                out[name] = None if value is None or value == "" else convert(value)
+            except (TypeError, ValueError):  # one malformed field leaves the others
                 out[name] = None
-            elif name == "PixelSpacing":
-                out[name] = [float(v) for v in value]
-            elif name in ints:
-                out[name] = int(value)
-            elif name in doubles:
-                out[name] = float(value)
-            else:
-                out[name] = str(value)
         return out
 
     return extract
@@ -70,7 +66,7 @@ def pydicom_extractor() -> Extractor:
 
 def _extract_batches(extractor: Extractor) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     columns = ["study", "subject", "session_dir", "path", *HEADER_STRINGS, *HEADER_INTS,
-               *HEADER_DOUBLES, "PixelSpacing"]
+               *HEADER_DOUBLES, "PixelSpacing", "problem"]
     ints = HEADER_INTS
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -79,9 +75,10 @@ def _extract_batches(extractor: Extractor) -> Callable[[Iterator[pd.DataFrame]],
         for batch in batches:
             rows = []
             for rec in batch.itertuples(index=False):
-                fields = extractor(rec.content)
-                if fields is None:
-                    continue
+                try:
+                    fields = extractor(rec.content) or {"problem": "unreadable"}
+                except Exception as error:
+                    fields = {"problem": f"{type(error).__name__}: {error}"}
                 rows.append({"study": rec.study, "subject": rec.subject,
                              "session_dir": rec.session_dir, "path": rec.path,
                              **{c: fields.get(c) for c in columns[4:]}})
@@ -94,7 +91,16 @@ def _extract_batches(extractor: Extractor) -> Callable[[Iterator[pd.DataFrame]],
 
 def read_image_headers(spark: SparkSession, files_glob: str, root: str = DEFAULT_ROOT,
                        extractor: Extractor | None = None) -> DataFrame:
-    """Header table from image files ``<root>/<area>/<study>/<subject>/mri/raw/<session>/.../*.dcm``.
+    """Header table of the readable files that :func:`scan_image_files` finds."""
+    return scan_image_files(spark, files_glob, root, extractor).where(F.col("problem").isNull()).drop("problem")
+
+
+def scan_image_files(spark: SparkSession, files_glob: str, root: str = DEFAULT_ROOT,
+                     extractor: Extractor | None = None) -> DataFrame:
+    """Header fields of image files ``<root>/<area>/<study>/<subject>/mri/raw/<session>/.../*.dcm``.
+
+    Every file has a row; ``problem`` says why a file can't be read and is
+    null for the others.
 
     Files are distributed over tasks by ``binaryFile`` splits; each Python
     worker parses its files one at a time, so memory holds one batch of file
@@ -109,7 +115,7 @@ def read_image_headers(spark: SparkSession, files_glob: str, root: str = DEFAULT
         part(parts, 1).alias("study"), part(parts, 2).alias("subject"),
         F.concat_ws("/", F.lit(root.rstrip("/")), F.slice(parts, 1, 6)).alias("session_dir"),
         path.alias("path"), "content")
-    return located.mapInPandas(_extract_batches(extractor), HEADER_SCHEMA)
+    return located.mapInPandas(_extract_batches(extractor), f"{HEADER_SCHEMA}, problem string")
 
 
 def scan_imaging_headers(headers: DataFrame) -> DataFrame:

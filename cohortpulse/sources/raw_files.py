@@ -22,7 +22,7 @@ import zlib
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortpulse.functions.paths import DEFAULT_ROOT, last_part, part, relative_parts
@@ -114,6 +114,12 @@ def _file_reader(columns: tuple[str, ...], batch_rows: int) -> Callable[[Iterato
     return read
 
 
+def read_files(spark: SparkSession, folder: str) -> DataFrame:
+    """All files below a folder as ``path, content``; files without any byte are not listed."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    return files.select(F.regexp_replace("path", r"^file:", "").alias("path"), "content")
+
+
 def write_file_rows(files: DataFrame, path: str, root: str = DEFAULT_ROOT) -> DataFrame:
     """Read ``files`` (path, content), write their rows to the table at ``path`` in place of its earlier rows, and return it."""
     schema = "source string, path string, line_no int, problem string, line string, " + ", ".join(f"{name} string" for name in CSV_COLUMNS)

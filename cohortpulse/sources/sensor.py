@@ -16,11 +16,8 @@ stage; nothing is shuffled.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
 from functools import reduce
 
-import pandas as pd
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -129,76 +126,3 @@ def scan_sensor_rejects(spark: SparkSession, tables_dir: str, root: str = DEFAUL
     """Rejected rows of all five phone tables."""
     parts = [sensor_rejects(read_table(spark, tables_dir, t), t, root) for t in PHONE_TABLES]
     return reduce(DataFrame.unionByName, parts)
-
-
-def read_sensor_csv_files(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
-    """Read phone CSV files themselves into the row layout of the phone tables.
-
-    Files are headed; ``schema`` names the columns of one header layout (CSV
-    columns bind by position, so files are grouped by header before this call
-    and the groups unioned by name).  Leading spaces are trimmed, malformed
-    lines are kept with nulls (``PERMISSIVE``), and ``.csv.gz`` is decompressed
-    by the reader.  ``path`` comes from the file metadata.
-    """
-    rows = (spark.read.schema(schema)
-            .option("header", True).option("ignoreLeadingWhiteSpace", True)
-            .option("mode", "PERMISSIVE")
-            .csv(paths))
-    # The metadata path is URL-encoded; '+' is literal in file names.
-    encoded = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
-    return rows.withColumn("path", F.regexp_replace(F.url_decode(encoded), r"^file:", ""))
-
-
-def first_line_reader() -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """``mapInPandas`` function giving the first line of each file (gzip aware).
-
-    Built as a closure so executors need only the standard library and
-    pyarrow; only the first line of each file is read.
-    """
-    def first_line(path: str) -> str | None:
-        import gzip
-        import io
-
-        local = path[len("file:"):] if path.startswith("file:") else path
-        try:
-            if "://" in local:
-                from pyarrow import fs as pafs
-                filesystem, inner = pafs.FileSystem.from_uri(local.replace("s3a://", "s3://"))
-                raw = filesystem.open_input_stream(inner)
-            else:
-                raw = open(local, "rb")
-            with raw:
-                stream = gzip.GzipFile(fileobj=raw) if path.endswith(".gz") else raw
-                line = io.TextIOWrapper(stream, encoding="utf-8", errors="replace").readline()
-        except (OSError, EOFError):
-            return None
-        return line.rstrip("\r\n")
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield batch.assign(header=[first_line(p) for p in batch["path"]])[["path", "header"]]
-    return run
-
-
-def file_headers(files: DataFrame) -> DataFrame:
-    """``path, header``: the header line of every listed file, read on the executors."""
-    return files.select("path").mapInPandas(first_line_reader(), "path string, header string")
-
-
-def read_sensor_csv_tree(spark: SparkSession, files: DataFrame, layouts: dict[str, str]) -> DataFrame:
-    """Read phone CSV files whose header layouts differ, binding columns by name.
-
-    ``files`` lists the files (``path``); ``layouts`` maps a header line to
-    the schema of that layout.  Headers are read on the executors; each
-    layout is then scanned with its own schema and the scans are unioned by
-    name, so reordered or extra columns land in the right place.  Files with
-    an unknown header are left out (:func:`file_headers` lists them).  The
-    path lists of the layouts pass through the driver, as any file listing
-    does.
-    """
-    by_layout = (file_headers(files).where(F.col("header").isin(*layouts))
-                 .groupBy("header").agg(F.collect_list("path").alias("paths")).collect())
-    parts = [read_sensor_csv_files(spark, list(row.paths), layouts[row.header]) for row in by_layout]
-    if not parts:
-        return spark.createDataFrame([], "path string")
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)

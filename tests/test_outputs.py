@@ -38,8 +38,7 @@ def test_export_daily_names_content_and_replacement(spark, scratch_dir):
     # A rerun with bounds replaces the participant's earlier file, whatever its name.
     outputs.export_daily(_daily(spark), out, "phone", "calls", day_from=2, day_to=5)
     names = {os.path.basename(p) for p in glob.glob(os.path.join(out, "**", "*.csv"), recursive=True)}
-    assert names == {"S1-P1-phone_calls_report_daily-day2to5.csv"} | {
-        "S1-P 2-phone_calls_report_daily-day-1to-1.csv"}
+    assert names == {"S1-P1-phone_calls_report_daily-day2to5.csv"}  # the other participant has no rows left
 
 
 def test_replaced_report_keeps_only_rerun_rows(spark, scratch_dir):

@@ -6,10 +6,11 @@ import datetime as dt
 import json
 import os
 
+import pandas as pd
 from pyspark.sql import functions as F
 
-from cohortpulse.sources import catalog, forms, wearable
-from cohortpulse.sources.imaging import read_image_headers
+from cohortpulse.sources import catalog, forms, raw_files, wearable
+from cohortpulse.sources.imaging import read_image_headers, scan_image_files
 from cohortpulse.sources.sensor import scan_sensor_csv, scan_sensor_rejects
 from cohortpulse.sources.tables import PHONE_TABLES
 
@@ -160,36 +161,32 @@ def test_image_headers_from_files_with_a_stub_extractor(spark, scratch_dir):
     assert sorted(r.InstanceNumber for r in headers) == [1, 2, 3]
     assert {r.session_dir for r in headers} == {os.path.join(root, "A", "S", "P1", "mri", "raw", "P1_MR_240105")}
     assert {(r.study, r.subject) for r in headers} == {("S", "P1")}
+    problems = scan_image_files(spark, root, root=root, extractor=extractor).where("problem is not null").collect()
+    assert [(os.path.basename(r.path), r.problem) for r in problems] == [("bad.dcm", "unreadable")]
 
 
 def test_sensor_csv_files_round_trip(spark, sf001, scratch_dir):
-    """Phone call rows written out as headed CSV files (plain and gzip) read back, leading spaces trimmed."""
-    import gzip
-
+    """Phone call rows written out as CSV files (two column orders, plain and gzip) read back, leading spaces trimmed."""
     calls = spark.read.parquet(os.path.join(sf001, "phone_calls.parquet"))
     sample = calls.where(F.col("utc_time").isNotNull()).orderBy("path", "timestamp").limit(40).toPandas()
     root = os.path.join(scratch_dir, "files")
+    folder = os.path.join(root, "A", "S", "P1", "phone", "raw", "dev", "calls")
+    os.makedirs(folder)
     columns = ["timestamp", "utc_time", "hashed_phone_number", "call_type", "duration_in_seconds"]
     written = []
-    for i, (path, group) in enumerate(sample.groupby("path")):
-        target = os.path.join(root, f"f{i} 2024.csv" + (".gz" if i % 2 else ""))
-        os.makedirs(root, exist_ok=True)
-        text = group[columns].to_csv(index=False)
-        if i % 2:
-            with gzip.open(target, "wt") as fh:
-                fh.write(text)
-        else:
-            with open(target, "w") as fh:
-                fh.write(text)
+    for i, (_, group) in enumerate(sample.groupby("path")):
+        target = os.path.join(folder, f"f{i} 2024.csv" + (".gz" if i % 2 else ""))
+        group[columns[::-1] if i % 3 else columns].rename(columns={"utc_time": "UTC time"}).to_csv(target, index=False)
         written.append((target, group))
-    schema = ("timestamp bigint, utc_time string, hashed_phone_number string, call_type string, "
-              "duration_in_seconds bigint")
-    from cohortpulse.sources.sensor import read_sensor_csv_files
-    back = read_sensor_csv_files(spark, [p for p, _ in written], schema).toPandas()
+    rows = raw_files.write_file_rows(raw_files.read_files(spark, root), os.path.join(scratch_dir, "rows"), root=root)
+    back = raw_files.study_table(rows, "phone_calls", root=root).toPandas()
+    assert len(back) == len(sample)
+
+    def texts(frame):
+        values = frame.sort_values(["timestamp", "hashed_phone_number"])[columns].astype(object)
+        return [["" if pd.isna(v) else str(int(v)) if isinstance(v, float) else str(v).lstrip() for v in row] for row in values.values.tolist()]
     for target, group in written:
-        got = back[back["path"] == target].sort_values("timestamp")[columns].astype(str).values.tolist()
-        want = group.sort_values("timestamp")[columns].astype(str).values.tolist()
-        assert got == [[v.lstrip() for v in row] for row in want]  # leading spaces are trimmed on read
+        assert texts(back[back["path"] == target]) == texts(group)
 
 
 def test_listing_from_files_feeds_the_catalog(spark, scratch_dir):
@@ -204,30 +201,3 @@ def test_listing_from_files_feeds_the_catalog(spark, scratch_dir):
     cat = catalog.file_catalog(listing, root=root).collect()
     assert sorted((r.data_type, r.stream) for r in cat) == [("phone", "gps"), ("physio", None)]
     assert {r.size_bytes for r in cat} == {1}
-
-
-def test_csv_tree_with_reordered_columns_binds_by_name(spark, scratch_dir):
-    import gzip
-
-    from cohortpulse.sources.sensor import read_sensor_csv_tree
-    root = os.path.join(scratch_dir, "csv")
-    os.makedirs(root)
-    # Made-up call logs in two header layouts.
-    a = "timestamp,UTC time,call type,duration in seconds\n1,2024-01-05T14:00:00.000,Missed Call,0\n"
-    b = "UTC time,timestamp,duration in seconds,call type\n2024-01-05T15:00:00.000,2,30,Incoming Call\n"
-    with open(os.path.join(root, "2024-01-05 14_00_00.csv"), "w") as fh:
-        fh.write(a)
-    with gzip.open(os.path.join(root, "2024-01-05 15_00_00.csv.gz"), "wt") as fh:
-        fh.write(b)
-    with open(os.path.join(root, "2024-01-05 16_00_00.csv"), "w") as fh:
-        fh.write("something else\n1\n")
-    layouts = {
-        "timestamp,UTC time,call type,duration in seconds":
-            "timestamp bigint, utc_time string, call_type string, duration_in_seconds bigint",
-        "UTC time,timestamp,duration in seconds,call type":
-            "utc_time string, timestamp bigint, duration_in_seconds bigint, call_type string",
-    }
-    files = spark.createDataFrame([(os.path.join(root, n),) for n in sorted(os.listdir(root))], "path string")
-    rows = read_sensor_csv_tree(spark, files, layouts).orderBy("timestamp").collect()
-    assert [(r.timestamp, r.utc_time, r.call_type, r.duration_in_seconds) for r in rows] == [
-        (1, "2024-01-05T14:00:00.000", "Missed Call", 0), (2, "2024-01-05T15:00:00.000", "Incoming Call", 30)]

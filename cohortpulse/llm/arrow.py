@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 SLICE_BYTES = 8 << 20
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: str,
+def text_slices(batches: Iterator[pa.RecordBatch], column: str | int,
                 slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each piece holds about ``slice_bytes`` of text, and at least one row."""
     for batch in batches:

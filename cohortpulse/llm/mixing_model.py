@@ -259,9 +259,11 @@ def score_documents(documents: DataFrame, model: MixingModel) -> DataFrame:
     empty text).  Tokens are words in lower case, and one end per document.
     The word model counts all documents that are not held out.  Words are
     counted by 64-bit hashes, first within blocks of text, so a frequent word
-    costs one row per block.  Null texts count as empty.
+    costs one row per block.  Null texts count as empty, and documents whose
+    held_out is null as held out.
     """
-    blocks = documents.select("doc_id", "text", "held_out").mapInArrow(
+    held_out = F.coalesce("held_out", F.lit(True)).alias("held_out")
+    blocks = documents.select("doc_id", "text", held_out).mapInArrow(
         lambda batches: _index(batches, model), "block long, word long, trained int, places binary")
     own = Window.partitionBy("word")
     counted = blocks.withColumns({"count": F.sum("trained").over(own), "first": F.row_number().over(own.orderBy("block")) == 1})
@@ -274,7 +276,7 @@ def score_documents(documents: DataFrame, model: MixingModel) -> DataFrame:
                         F.when(F.col("bytes") > 0, -F.col("score") * float(np.log2(10)) / F.col("bytes")).alias("bits_per_byte"))
 
 
-_HEAD = np.dtype([("doc_id", "<i8"), ("held_out", "<i8"), ("tokens", "<i8"), ("score", "<f8"), ("bytes", "<i8")])
+_HEAD = np.dtype([("doc_id", "<i8"), ("numbered", "<i8"), ("held_out", "<i8"), ("tokens", "<i8"), ("score", "<f8"), ("bytes", "<i8")])
 _PLACE = np.dtype([("row", "<u4"), ("times", "<u4")])
 
 
@@ -298,7 +300,9 @@ def _index(batches: Iterator[pa.RecordBatch], model: MixingModel) -> Iterator[pa
             texts = np.searchsorted(offsets, starts, side="right") - 1
         hashes, texts = np.append(hashes, np.zeros(len(rows), np.uint64)), np.append(texts, rows)  # the ends
         head = np.zeros(len(rows), _HEAD)
-        head["doc_id"], head["held_out"] = batch.column("doc_id").to_numpy(), batch.column("held_out").to_numpy(zero_copy_only=False)
+        numbers = batch.column("doc_id")
+        head["doc_id"], head["numbered"] = numbers.fill_null(0).to_numpy(), numbers.is_valid().to_numpy(zero_copy_only=False)
+        head["held_out"] = batch.column("held_out").to_numpy(zero_copy_only=False)
         head["tokens"], head["score"], head["bytes"] = np.bincount(texts, minlength=len(rows)), model.scores(data, offsets, known), np.diff(offsets)
         words, which = np.unique(hashes, return_inverse=True)
         pairs, times = np.unique(which * len(rows) + texts, return_counts=True)
@@ -319,9 +323,10 @@ def _collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def done() -> pa.RecordBatch:
         once = np.arange(len(head)) == 0
-        return pa.RecordBatch.from_arrays([pa.array(x) for x in (
-            head["doc_id"], head["held_out"] == 1, head["tokens"], known.astype(np.int64), logs, head["score"], head["bytes"],
-            once * words)], ["doc_id", "held_out", "n_tokens", "n_known", "logs", "score", "bytes", "words"])
+        numbers = pa.array(head["doc_id"], mask=head["numbered"] == 0)
+        return pa.RecordBatch.from_arrays([numbers, *(pa.array(x) for x in (
+            head["held_out"] == 1, head["tokens"], known.astype(np.int64), logs, head["score"], head["bytes"],
+            once * words))], ["doc_id", "held_out", "n_tokens", "n_known", "logs", "score", "bytes", "words"])
 
     for batch in batches:
         heads = np.flatnonzero(batch.column("head").to_numpy(zero_copy_only=False))

@@ -59,8 +59,8 @@ def find_secrets(documents: DataFrame, text: str = "text", carry: Sequence[str]
     schema = T.StructType([*(documents.schema[name] for name in carry), T.StructField("secrets", SPANS)])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "_text"):
-            spans = _spans(batch.column("_text"), finder, rules, regexes)
+        for batch in text_slices(batches, -1):
+            spans = _spans(batch.column(-1), finder, rules, regexes)
             kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(spans, kind)], [*carry, "secrets"])
 

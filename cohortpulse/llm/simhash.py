@@ -48,8 +48,8 @@ def fingerprints(documents: DataFrame, words: int = 4, text: str = "text", carry
     schema = T.StructType([*(documents.schema[name] for name in carry), T.StructField("fingerprint", T.LongType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "_text"):
-            bits = np.array([fingerprint(x, words) for x in batch.column("_text").to_pylist()], np.uint64)
+        for batch in text_slices(batches, -1):
+            bits = np.array([fingerprint(x, words) for x in batch.column(-1).to_pylist()], np.uint64)
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(bits.view(np.int64))], [*carry, "fingerprint"])
 
     return documents.select(*carry, documents[text].alias("_text")).mapInArrow(run, schema)
@@ -61,6 +61,7 @@ def near_duplicates(documents: DataFrame, words: int = 4, most_bits: int = MOST_
     Documents are linked if their fingerprints differ in at most ``most_bits``
     (up to five) bits; ``component_id`` is the smallest doc_id reachable by links,
     a document's own included.  Texts without words share the fingerprint 0.
+    Rows without a doc_id have no place in a group and are left out.
     """
     if most_bits >= 2 * len(SEGMENTS):
         raise ValueError("three segments find differences of at most five bits")

@@ -125,8 +125,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text
     schema = T.StructType([*(documents.schema[name] for name in carry), T.StructField("score", T.DoubleType())])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "_text", 1 << 20):
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(model.scores(batch.column("_text")))], [*carry, "score"])
+        for batch in text_slices(batches, -1, 1 << 20):
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(model.scores(batch.column(-1)))], [*carry, "score"])
 
     return documents.select(*carry, documents[text].alias("_text")).mapInArrow(score, schema)
 

@@ -20,14 +20,17 @@ from cohortpulse.session import shared_work_dir
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that are likely toxic."""
     model = toxicity.train_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return toxicity.score_toxicity(docs, model, carry=docs.columns).where(F.col("score") < 0.3).drop("score")
+    rows = docs.select("text", F.struct(*docs.columns).alias("row"))
+    return toxicity.score_toxicity(rows, model, carry=["row"]).where(F.col("score") < 0.3).select("row.*")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take passages out of documents that an earlier document holds too."""
-    cleaned = line_chunks.remove_repeated_chunks(docs).select(F.col("doc_id").alias("_id"), F.col("text").alias("_text"))
-    return (docs.drop("text").join(cleaned, F.col("doc_id").eqNullSafe(F.col("_id")))
-            .withColumns({"text": F.col("_text"), "n_chars": F.char_length("_text").cast("long")}).select(*docs.columns))
+    others = [name for name in docs.columns if name != "text"]
+    rows = docs.select("doc_id", "text", F.struct(*others).alias("row"))
+    cleaned = line_chunks.remove_repeated_chunks(rows, carry=["row"])
+    changed = {"text": F.col("text"), "n_chars": F.char_length("text").cast("long").alias("n_chars")}
+    return cleaned.select(*[changed[name] if name in changed else F.col("row")[name].alias(name) for name in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

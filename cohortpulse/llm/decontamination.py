@@ -22,6 +22,9 @@ from cohortpulse.llm.arrow import text_bytes, text_slices
 
 #: Words of a window that a seed takes in, for each kind of seed.
 MASKS = ((0, 1, 2, 3, 4, 5), (0, 1, 3, 4, 6, 7), (0, 2, 3, 5, 6, 9), (0, 1, 4, 6, 8, 9))
+#: As well for items of six words or more that are shorter than ``WINDOW``; there the masks above miss some overlaps.
+SHORT_MASKS = ((0, 1, 2, 3), (0, 1, 4, 5))
+LEAST_WORDS = 6
 WINDOW = 13
 LEAST_EQUAL = 0.8
 BLOCK_WORDS = 1_000_000
@@ -52,9 +55,9 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes ^ (hashes >> np.uint64(29)), np.searchsorted(offsets, kept[starts], side="right") - 1
 
 
-def _seeds(hashes: np.ndarray, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _seeds(hashes: np.ndarray, rows: np.ndarray, masks: tuple[tuple[int, ...], ...]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each mask, the positions of windows inside one text and their seeds."""
-    for number, mask in enumerate(MASKS):
+    for number, mask in enumerate(masks):
         places = np.arange(max(0, len(hashes) - mask[-1]))
         places = places[rows[places] == rows[places + mask[-1]]]
         seeds = np.full(len(places), number, np.uint64)
@@ -71,7 +74,13 @@ class _Benchmark:
         self.ids = items.column("item_id").to_pylist()
         self.words, self.rows = word_hashes(texts)
         self.bounds = np.searchsorted(self.rows, np.arange(len(texts) + 1))
-        found = list(_seeds(self.words, self.rows))
+        sizes = np.diff(self.bounds)
+        short = (sizes >= LEAST_WORDS) & (sizes < WINDOW)
+        self.masks = MASKS + SHORT_MASKS if short.any() else MASKS
+        found = []
+        for number, (places, seeds) in enumerate(_seeds(self.words, self.rows, self.masks)):
+            chosen = short[self.rows[places]] | (number < len(MASKS))
+            found.append((places[chosen], seeds[chosen]))
         seeds, places = (np.concatenate([x[i] for x in found]) for i in (1, 0))
         order = np.argsort(seeds, kind="stable")
         self.seeds, self.places = seeds[order], places[order]
@@ -81,7 +90,7 @@ class _Benchmark:
     def matches(self, hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """Distinct (text row, item row, shift) where the two share a seed; shift is document minus item position."""
         found = []
-        for places, seeds in _seeds(hashes, rows):
+        for places, seeds in _seeds(hashes, rows, self.masks):
             likely = np.flatnonzero(self.maybe[seeds >> np.uint64(42)])
             low, high = (np.searchsorted(self.seeds, seeds[likely], side=side) for side in ("left", "right"))
             counts = high - low

@@ -1,21 +1,23 @@
 """Language-model scores by logistic context mixing, beside a plain word model.
 
 The mixing model predicts a text bit by bit.  Several predictors each look at
-a different context (one to three bytes before, or the word so far) and count,
-in a hashed table, how often a 1 followed.  Their predictions are
-joined in the logistic domain with weights that a gate selects; the weights
-are learned online, bit by bit in small steps, and a last table refines the
-joint prediction by what it turned out to be worth.
-
-A word is predicted together with the white space after it and without the
-words before it, so each different word is worked out once for a block of
-text, however often it occurs there.
+a different context (one to three bytes before in the same word, or the word
+so far) and count how often each byte followed there in the
+training documents.  Their predictions are joined in the logistic domain with
+weights that a gate selects; the weights are learned online, in small steps
+over the training texts in their order, and a last table refines the joint
+prediction by what it turned out to be worth.
+
+Counts are kept by a 55-bit hash of the context and the byte that follows.
+Each block of text sends its different contexts to the tasks that add them up,
+dealt by hash, and gets back what was counted for them; so no task holds all
+counts, however many there are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -26,15 +28,19 @@ from cohortpulse.llm.arrow import text_bytes, text_slices
 from cohortpulse.session import saved
 
 PREDICTORS = 4  # one to three bytes before, and the word so far
-SLOT_BITS = 20
-SLOTS = 1 << SLOT_BITS
-LONGEST = 48  # bytes; longer words are predicted in parts
-PARTS = 64
+BLOCK_BYTES = 2 << 20
 LEVELS = 24
-KEPT_WORDS = 1_500_000
+STEP = 0.2
+_LEAST = np.float32(0.02)  # added to each count
+_KEY_BITS = 63  # a context's hash and the byte that follows
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _SPACE = np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c"))
 _LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+_ONES = np.arange(256)[:, None] >> np.arange(7, -1, -1) & 1
+_NODES = (1 << np.arange(8)) | (np.arange(256)[:, None] >> np.arange(8, 0, -1))
+_HEAD = np.dtype([("doc_id", "<i8"), ("numbered", "<i8"), ("held_out", "<i8"), ("bytes", "<i8")])
+_PLACE = np.dtype([("row", "<u4"), ("times", "<u4")])
+_TEXT, _WORDS = -2, -1  # parts of a block that come before its counts
 
 
 def _hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -45,210 +51,192 @@ def _hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return (found ^ (found >> np.uint64(32))) * _ODD
 
 
-def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where words with the space after them start, and the text each is from."""
+def _keys(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each predictor and byte the hash of its context, with the byte itself in the last 8 of 63 bits."""
     fresh = np.zeros(len(data), bool)
-    fresh[offsets[:-1][offsets[:-1] < len(data)]] = True
+    firsts = offsets[:-1][np.diff(offsets) > 0]
+    fresh[firsts] = True
     space = _SPACE[data]
     fresh[1:] |= space[:-1] & ~space[1:]
     starts = np.flatnonzero(fresh)
     lengths = np.diff(np.append(starts, len(data)))
-    parts = -(-lengths // LONGEST)
-    starts = np.repeat(starts, parts) + LONGEST * (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts))
-    return starts, np.searchsorted(offsets, starts, side="right") - 1
-
-
-@dataclass(frozen=True)
-class _Bits:
-    """All bits of different words: the slot of each predictor, the bit, its place in the byte tree, and the word."""
-
-    slots: np.ndarray
-    ones: np.ndarray
-    nodes: np.ndarray
-    owners: np.ndarray
-
-
-def _bits(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> _Bits:
-    lengths = ends - starts
-    place = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    content = data[np.repeat(starts, lengths) + place].astype(np.uint64)
-    nodes = np.stack([(np.uint64(1) << np.uint64(bit)) | (content >> np.uint64(8 - bit)) for bit in range(8)], 1)
-    powers = np.cumprod(np.full(LONGEST + 1, _ODD))
-    sums = np.cumsum((content + np.uint64(2)) * powers[place]) - (content + np.uint64(2)) * powers[place]
-    contexts = [sums - np.repeat(sums[np.cumsum(lengths) - lengths], lengths) + powers[place]]
-    context = np.full(len(content), 7, np.uint64)
-    for back in range(1, PREDICTORS):
-        context = (context + np.where(place >= back, np.roll(content, back) + np.uint64(2), np.uint64(1))) * _ODD
-        contexts.append(context)
-    steps = nodes * np.uint64(0xC2B2AE3D27D4EB4F)
-    slots = [(((context ^ (context >> np.uint64(29)))[:, None] + steps) * _ODD >> np.uint64(64 - SLOT_BITS)).astype(np.int32).ravel() for context in contexts]
-    ones = (content[:, None] >> np.arange(7, -1, -1, dtype=np.uint64)) & np.uint64(1)
-    return _Bits(np.array(slots), ones.astype(np.int8).ravel(), nodes.astype(np.int16).ravel(), np.repeat(np.arange(len(starts)), 8 * lengths))
+    content = data.astype(np.uint64) + np.uint64(2)
+    terms = content * np.cumprod(np.full(int(lengths.max()), _ODD))[np.arange(len(data)) - np.repeat(starts, lengths)]
+    sums = np.cumsum(terms) - terms
+    word = sums - np.repeat(sums[starts], lengths)
+    place = np.arange(len(data)) - np.repeat(starts, lengths)
+    keys = np.empty((PREDICTORS, len(data)), np.uint64)
+    context = np.zeros(len(data), np.uint64)
+    for back in range(1, 4):
+        context = (context + np.where(place >= back, np.roll(content, back), np.uint64(1))) * _ODD
+        keys[back - 1] = context
+    keys[3] = word
+    keys += np.cumprod(np.full(PREDICTORS, np.uint64(0xD6E8FEB86659FD93)))[:, None]
+    for key in keys:
+        key ^= key >> np.uint64(32)
+        key *= _ODD
+        key ^= key >> np.uint64(29)
+        key *= np.uint64(0xC2B2AE3D27D4EB4F)
+        key >>= np.uint64(9)
+        key <<= np.uint64(8)
+        key |= data
+    return keys
+
+
+def _order(keys: np.ndarray) -> np.ndarray:
+    """The order of 63-bit keys: by their first bits with the place, which sorts fastest, then the few ties by all bits."""
+    bits = np.uint64(len(keys).bit_length())
+    order = (keys >> bits << bits) | np.arange(len(keys), dtype=np.uint64)
+    order.sort()
+    order = (order & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+    return order[np.argsort(keys[order], kind="stable")]
+
+
+def _fresh(ordered: np.ndarray) -> np.ndarray:
+    """Where a new value begins in an ordered array."""
+    return np.append(np.ones(min(len(ordered), 1), bool), ordered[1:] != ordered[:-1])
+
+
+def _binary(content: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer((bounds * content.itemsize).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(content))])
 
 
 @dataclass
-class _Vocabulary:
-    """Different words by hash: their bytes, where they start, and how often they occur."""
+class _Block:
+    """Some documents, what their words add up to, and the counts of their contexts."""
 
-    hashes: np.ndarray
+    head: np.ndarray
     data: np.ndarray
-    starts: np.ndarray
-    counts: np.ndarray
-
-    @property
-    def ends(self) -> np.ndarray:
-        return np.append(self.starts[1:], len(self.data))
-
-    @classmethod
-    def of(cls, data: np.ndarray, starts: np.ndarray, hashes: np.ndarray, counts: np.ndarray | None = None) -> _Vocabulary:
-        """The different words among those that start at ``starts``."""
-        found, first, which = np.unique(hashes, return_index=True, return_inverse=True)
-        lengths = (np.append(starts, len(data))[first + 1] - starts[first])
-        own = np.cumsum(lengths) - lengths
-        content = data[np.repeat(starts[first] - own, lengths) + np.arange(lengths.sum())]
-        return cls(found, content, own, np.bincount(which, counts, len(found)))
+    tokens: np.ndarray = field(init=False)
+    known: np.ndarray = field(init=False)
+    logs: np.ndarray = field(init=False)
+    words: int = 0
+    counts: list[bytes] = field(default_factory=list)
 
-    def joined(self, other: _Vocabulary) -> _Vocabulary:
-        return self.of(np.concatenate([self.data, other.data]), np.concatenate([self.starts, other.starts + len(self.data)]),
-                       np.concatenate([self.hashes, other.hashes]), np.concatenate([self.counts, other.counts]))
+    def __post_init__(self) -> None:
+        self.tokens, self.known, self.logs = np.zeros((3, len(self.head)))
 
-    def parts(self, words: int) -> Iterator[tuple[slice, _Bits]]:
-        for start in range(0, len(self.starts), words):
-            part = slice(start, start + words)
-            yield part, _bits(self.data, self.starts[part], self.ends[part])
+    @property
+    def offsets(self) -> np.ndarray:
+        return np.append(0, np.cumsum(self.head["bytes"]))
+
+    def add_words(self, count: np.ndarray, first: np.ndarray, listed: list[bytes]) -> None:
+        places = np.frombuffer(b"".join(listed), _PLACE)
+        each = np.repeat(count, np.array([len(x) for x in listed], np.int64) // _PLACE.itemsize)
+        self.tokens += np.bincount(places["row"], places["times"], len(self.head))
+        self.known += np.bincount(places["row"], places["times"] * (each > 0), len(self.head))
+        self.logs += np.bincount(places["row"], places["times"] * np.log10(each + 1.0), len(self.head))
+        self.words += int((first & (count > 0)).sum())
+
+    def votes(self, left_out: int = 0, step: int = 1 << 10) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """For stretches of text each predictor's vote for the bits as they are, and their gates.
+
+        ``left_out`` occurrences of each bit don't count.  A gate is the number of predictors that know the context.
+        """
+        keys = _keys(self.data, self.offsets).ravel()
+        order = _order(keys)
+        which = np.empty(len(keys), np.int32)
+        which[order] = np.cumsum(_fresh(keys[order]), dtype=np.int32) - 1
+        del keys, order
+        which = which.reshape(PREDICTORS, -1)
+        followed, several, others = (np.concatenate(x) for x in zip(*map(_unpacked, self.counts)))
+        own = np.maximum(followed - left_out, 0)
+        votes = np.repeat(np.log((own + _LEAST) / _LEAST), 8).reshape(-1, 8)
+        known = np.repeat((own > 1).view(np.int8), 8).reshape(-1, 8)
+        same = followed[several][:, None] + np.cumsum(others[:, ::-1], 1)[:, ::-1] - others
+        own = np.maximum(same - left_out, 0)
+        votes[several], known[several] = np.log((own + _LEAST) / (others + _LEAST)), own + others > 1
+        for start in range(0, len(self.data), step):
+            part = slice(start, start + step)
+            yield part, votes.take(which[:, part], 0), known.view(np.int64).ravel().take(which[:, part]).sum(0).view(np.int8).reshape(-1, 8)
+
+
+def _packed(followed: np.ndarray, others: np.ndarray) -> bytes:
+    """Counts of contexts as bytes; where nothing else ever followed, only one number is kept."""
+    several = others.any(1)
+    return b"".join([np.uint32(len(followed)).tobytes(), followed.tobytes(), np.packbits(several).tobytes(), others[several].tobytes()])
+
+
+def _unpacked(content: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """How often each byte followed, where others did too, and only for those how often, by the first bit that differs."""
+    size = int(np.frombuffer(content, np.uint32, 1)[0])
+    bits = -(-size // 8)
+    several = np.unpackbits(np.frombuffer(content, np.uint8, bits, 4 + 4 * size), count=size).astype(bool)
+    return np.frombuffer(content, np.float32, size, 4), several, np.frombuffer(content[4 + 4 * size + bits:], np.float32).reshape(-1, 8)
 
 
 @dataclass(frozen=True)
 class MixingModel:
-    """``seen[order, bit, slot]`` counts bits; ``weights`` and ``refined`` hold the gated weights and the last table."""
+    """``weights`` of the predictors by gate, and the last table, ``refined``."""
 
-    seen: np.ndarray
     weights: np.ndarray
     refined: np.ndarray
 
-    def _votes(self, bits: _Bits, left_out: int = 0) -> tuple[np.ndarray, np.ndarray]:
-        """Predictions in the logistic domain and the gate of each bit; ``left_out`` occurrences of each bit don't count."""
-        votes, known = np.empty((len(self.seen), len(bits.ones)), np.float32), np.zeros(len(bits.ones), np.int16)
-        for vote, slots, (zeros, ones) in zip(votes, bits.slots, self.seen):
-            one, zero = ones[slots], zeros[slots]
-            if left_out:
-                one, zero = np.maximum(one - left_out * bits.ones, 0), np.maximum(zero - left_out * (1 - bits.ones), 0)
-            np.log((one + np.float32(0.02)) / (zero + np.float32(0.02)), out=vote)
-            known += one + zero > 1
-        return votes, known
-
-    def chances(self, bits: _Bits) -> np.ndarray:
-        """Probability given to each bit as it is."""
-        votes, gates = self._votes(bits)
-        joint = np.einsum("kb,bk->b", votes, self.weights[gates])
-        level = np.clip((joint + 12).astype(np.int16), 0, LEVELS - 1)
-        one = (1 / (1 + np.exp(-np.clip(joint, -12, 12))) + self.refined[bits.nodes, level]) / 2
-        return np.where(bits.ones == 1, one, 1 - one)
-
-    def learn(self, bits: _Bits, step: float = 0.002, batch: int = 256) -> None:
-        """Adapt the weights and the last table to some training bits in their order."""
-        votes, gates = self._votes(bits, left_out=1)
-        joint = np.empty(len(gates))
-        for start in range(0, len(gates), batch):
-            part = slice(start, start + batch)
-            joint[part] = np.clip(np.einsum("kb,bk->b", votes[:, part], self.weights[gates[part]]), -12, 12)
-            error = bits.ones[part] - 1 / (1 + np.exp(-joint[part]))
-            np.add.at(self.weights, gates[part], (step * error * votes[:, part]).T)
-        level = np.clip((joint + 12).astype(np.int16), 0, LEVELS - 1)
-        ones, total = np.zeros(self.refined.shape), np.zeros(self.refined.shape)
-        np.add.at(ones, (bits.nodes, level), bits.ones)
-        np.add.at(total, (bits.nodes, level), 1)
-        self.refined[:] = (ones + 20 * self.refined) / (total + 20)
-
-    def scores(self, data: np.ndarray, offsets: np.ndarray, known: dict[str, np.ndarray]) -> np.ndarray:
-        """Base-10 logarithm of the probability of each text; ``known`` keeps words' values from call to call."""
-        if not len(data):
-            return np.zeros(len(offsets) - 1)
-        starts, texts = _words(data, offsets)
-        hashes = _hashes(data, starts)
-        if len(known.get("words", ())) > KEPT_WORDS:
-            known.clear()
-        words, values = known.get("words", np.zeros(0, np.uint64)), known.get("values", np.zeros(0))
-        new = ~_among(hashes, words)
-        if new.any():
-            fresh = _Vocabulary.of(*_selected(data, starts, new), hashes[new])
-            value = np.concatenate([np.bincount(bits.owners, np.log10(self.chances(bits))) for _, bits in fresh.parts(10_000)])
-            words, values = np.concatenate([words, fresh.hashes]), np.concatenate([values, value])
-            order = np.argsort(words)
-            known["words"], known["values"] = words, values = words[order], values[order]
-        return np.bincount(texts, values[np.searchsorted(words, hashes)], len(offsets) - 1)
-
-
-def _among(hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """Whether each hash is among the sorted ``words``."""
-    if not len(words):
-        return np.zeros(len(hashes), bool)
-    return words[np.minimum(np.searchsorted(words, hashes), len(words) - 1)] == hashes
-
-
-def _selected(data: np.ndarray, starts: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Bytes and starts of the chosen words alone."""
-    lengths = np.diff(np.append(starts, len(data)))
-    own = lengths[chosen]
-    return data[np.repeat(chosen, lengths)], np.cumsum(own) - own
-
-
-def train_model(documents: DataFrame, mixing_documents: int = 300) -> MixingModel:
-    """Count contexts in all ``documents`` (doc_id, text); learn the weights on ``mixing_documents`` of them.
-
-    The tables have a fixed size, so they are summed in parts and sent to every
-    task as they are.
+    @classmethod
+    def fresh(cls) -> MixingModel:
+        start = 1 / (1 + np.exp(-(np.arange(LEVELS) - 11.5)))
+        return cls(np.full((PREDICTORS + 1, PREDICTORS), 0.3, np.float32), np.tile(start, (256, 1)))
+
+    def _joint(self, votes: np.ndarray, gates: np.ndarray) -> np.ndarray:
+        joint = np.zeros(gates.shape, np.float32)
+        for vote, weight in zip(votes, self.weights.T):
+            joint += vote * weight.take(gates)
+        return np.clip(joint, -12, 12)
+
+    def scores(self, block: _Block) -> np.ndarray:
+        """Base-10 logarithm of the probability of each text."""
+        if not len(block.data):
+            return np.zeros(len(block.head))
+        values = np.empty(len(block.data))
+        for part, votes, gates in block.votes():
+            joint, data = self._joint(votes, gates), block.data[part]
+            ones = _ONES[data]
+            refined = self.refined.take(_NODES[data] * LEVELS + _levels(joint, ones))
+            values[part] = np.log10(((1 / (1 + np.exp(-joint)) + np.where(ones, refined, 1 - refined)) / 2).prod(1))
+        return np.bincount(np.repeat(np.arange(len(block.head)), block.head["bytes"]), values, len(block.head))
+
+    def learn(self, block: _Block, seen: np.ndarray) -> None:
+        """Adapt the weights to training texts in their order; count in ``seen`` what joint predictions were worth."""
+        for part, votes, gates in block.votes(left_out=1):
+            joint, data = self._joint(votes, gates), block.data[part]
+            error = STEP / joint.size / (1 + np.exp(joint))
+            for predictor, vote in enumerate(votes):
+                self.weights[:, predictor] += np.bincount(gates.ravel(), (error * vote).ravel(), PREDICTORS + 1)
+            ones = _ONES[data]
+            cells = (_NODES[data] * LEVELS + _levels(joint, ones)) * 2 + ones
+            seen += np.bincount(cells.ravel(), minlength=len(seen))
+
+
+def _levels(joint: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    return np.minimum((np.where(ones, joint, -joint) + 12).astype(np.int16), LEVELS - 1)
+
+
+def train_model(documents: DataFrame, mixing_blocks: int = 60) -> MixingModel:
+    """Learn the weights on ``mixing_blocks`` blocks of ``documents`` (doc_id, text).
+
+    Each task learns from its own texts; the weights are their mean by length
+    of text, and the last table holds the counts of all.
     """
-    shape = (PREDICTORS, 2, SLOTS)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, words = np.zeros(shape, np.float32), None
-
-        def note(words: _Vocabulary) -> None:
-            for part, bits in words.parts(20_000):
-                weight = words.counts[part][bits.owners]
-                for predictor, slots in enumerate(bits.slots):
-                    seen[predictor] += np.bincount(slots + SLOTS * bits.ones.astype(np.int32), weight, 2 * SLOTS).reshape(2, SLOTS)
-
-        for batch in text_slices(batches, "text", 4 << 20):
-            data, offsets = text_bytes(batch.column("text"))
-            if len(data):
-                starts, _ = _words(data, offsets)
-                own = _Vocabulary.of(data, starts, _hashes(data, starts))
-                words = words.joined(own) if words else own
-            if words and len(words.data) > 12 << 20:
-                note(words)
-                words = None
-        if words:
-            note(words)
-        yield _parts(seen.reshape(PARTS, -1))
-
-    def add(key: tuple, tables: Iterator[pa.RecordBatch]) -> pa.Table:
-        total = 0
-        for table in tables:
-            for value in table.column("counts"):
-                total = total + np.frombuffer(value.as_py(), np.float32)
-        return pa.table({"part": pa.array([key[0].as_py()], pa.int32()), "counts": pa.array([total.tobytes()], pa.binary())})
-
-    sums = documents.select("text").mapInArrow(count, "part int, counts binary").groupBy("part").applyInArrow(
-        lambda key, table: add(key, table.to_batches()), "part int, counts binary").toArrow().to_pydict()
-    seen = np.zeros((PARTS, np.prod(shape) // PARTS), np.float32)
-    for part, counts in zip(sums["part"], sums["counts"]):
-        seen[part] = np.frombuffer(counts, np.float32)
-    start = 1 / (1 + np.exp(-(np.arange(LEVELS) - 11.5)))
-    model = MixingModel(seen.reshape(shape), np.full((PREDICTORS + 1, PREDICTORS), 0.3), np.tile(start, (256, 1)))
-    chosen = documents.orderBy(F.xxhash64("doc_id"), "doc_id").select("doc_id").limit(mixing_documents)
-    texts = documents.join(F.broadcast(chosen), "doc_id", "left_semi").select(F.substring("text", 1, 20_000).alias("text")).toArrow()
-    data, offsets = text_bytes(texts.column("text").combine_chunks())
-    if len(data):
-        starts, _ = _words(data, offsets)
-        for _, bits in _Vocabulary.of(data, starts, _hashes(data, starts)).parts(5_000):
-            model.learn(bits)
-    return model
-
-
-def _parts(tables: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(np.arange(len(tables), dtype=np.int32)), pa.array([x.tobytes() for x in tables], pa.binary())], ["part", "counts"])
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, seen, size = MixingModel.fresh(), np.zeros(256 * LEVELS * 2), 0
+        for block in _gathered(batches):
+            if len(block.data):
+                model.learn(block, seen)
+                size += len(block.data)
+        values = np.concatenate([[size], size * model.weights.ravel().astype(float), seen])
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values), dtype=np.int32)), pa.array(values)], ["place", "value"])
+
+    blocks = _blocks(documents.withColumn("held_out", F.lit(False)))
+    chosen = blocks.select("block").orderBy(F.xxhash64("block")).limit(mixing_blocks)
+    sums = _by_block(_texts(blocks).unionByName(_counts(blocks)).join(chosen, "block", "left_semi")).mapInArrow(learn, "place int, value double").groupBy("place").agg(F.sum("value").alias("value")).toArrow()
+    model = MixingModel.fresh()
+    values = np.zeros(1 + model.weights.size + 2 * model.refined.size)
+    values[sums.column("place").to_numpy()] = sums.column("value").to_numpy()
+    if not values[0]:
+        return model
+    weights, seen = np.split(values[1:], [model.weights.size])
+    zeros, ones = seen.reshape(256, LEVELS, 2).transpose(2, 0, 1)
+    return MixingModel((weights / values[0]).reshape(model.weights.shape).astype(np.float32), (ones + 20 * model.refined) / (zeros + ones + 20))
 
 
 def score_documents(documents: DataFrame, model: MixingModel) -> DataFrame:
@@ -257,37 +245,125 @@ def score_documents(documents: DataFrame, model: MixingModel) -> DataFrame:
     Returns doc_id, held_out, n_tokens, n_known (tokens that training documents
     hold), train_tokens, base_score, score and bits_per_byte (null for an
     empty text).  Tokens are words in lower case, and one end per document.
-    The word model counts all documents that are not held out.  Words are
+    Both models count all documents that are not held out.  Words are
     counted by 64-bit hashes, first within blocks of text, so a frequent word
     costs one row per block.  Null texts count as empty, and documents whose
     held_out is null as held out.
     """
-    held_out = F.coalesce("held_out", F.lit(True)).alias("held_out")
-    blocks = documents.select("doc_id", "text", held_out).mapInArrow(
-        lambda batches: _index(batches, model), "block long, word long, trained int, places binary")
-    own = Window.partitionBy("word")
-    counted = blocks.withColumns({"count": F.sum("trained").over(own), "first": F.row_number().over(own.orderBy("block")) == 1})
-    texts = saved(counted.select("block", F.col("word").isNull().alias("head"), F.col("count").cast("int"), "first", "places")
-                  .repartition("block").sortWithinPartitions("block", F.col("head").desc()).mapInArrow(
-                      _collect, "doc_id long, held_out boolean, n_tokens long, n_known long, logs double, score double, bytes long, words long"))
+    blocks = _blocks(documents.withColumn("held_out", F.coalesce("held_out", F.lit(True))))
+    texts = saved(_by_block(_counts(blocks).unionByName(_words(blocks))).mapInArrow(
+        lambda batches: _collect(batches, model),
+        "doc_id long, held_out boolean, n_tokens long, n_known long, logs double, score double, bytes long, words long"))
     tokens, words = texts.agg(F.coalesce(F.sum(F.when(~F.col("held_out"), F.col("n_tokens"))), F.lit(0)), F.coalesce(F.sum("words"), F.lit(0))).first()
     return texts.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
                         (F.col("logs") - F.col("n_tokens") * float(np.log10(tokens + words + 1))).alias("base_score"), "score",
                         F.when(F.col("bytes") > 0, -F.col("score") * float(np.log2(10)) / F.col("bytes")).alias("bits_per_byte"))
 
 
-_HEAD = np.dtype([("doc_id", "<i8"), ("numbered", "<i8"), ("held_out", "<i8"), ("tokens", "<i8"), ("score", "<f8"), ("bytes", "<i8")])
-_PLACE = np.dtype([("row", "<u4"), ("times", "<u4")])
+def _blocks(documents: DataFrame) -> DataFrame:
+    """Documents (doc_id, text, held_out) in blocks of text, kept so that a block stays the same wherever it is read."""
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyspark import TaskContext
+
+        for number, batch in enumerate(text_slices(batches, "text", BLOCK_BYTES)):
+            data, offsets = text_bytes(batch.column("text"))
+            head = np.zeros(batch.num_rows, _HEAD)
+            numbers = batch.column("doc_id")
+            head["doc_id"], head["numbered"] = numbers.fill_null(0).to_numpy(), numbers.is_valid().to_numpy(zero_copy_only=False)
+            head["held_out"], head["bytes"] = batch.column("held_out").to_numpy(zero_copy_only=False), np.diff(offsets)
+            block = (TaskContext.get().partitionId() << 32) + number
+            yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([head.tobytes()], pa.binary()), pa.array([data.tobytes()], pa.binary())], ["block", "content", "data"])
+
+    return saved(documents.select("doc_id", "text", "held_out").mapInArrow(gather, "block long, content binary, data binary"))
+
+
+def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, _Block]]:
+    for batch in batches:
+        for number, head, data in zip(*(batch.column(x) for x in ("block", "content", "data"))):
+            yield number.as_py(), _Block(np.frombuffer(head.as_py(), _HEAD), np.frombuffer(data.as_py(), np.uint8))
 
 
-def _index(batches: Iterator[pa.RecordBatch], model: MixingModel) -> Iterator[pa.RecordBatch]:
-    """For each block of text a row that describes its documents, and one for each different word with its places."""
-    from pyspark import TaskContext
+def _texts(blocks: DataFrame) -> DataFrame:
+    nothing = F.lit(None)
+    return blocks.select("block", F.lit(_TEXT).alias("part"), "content", "data", nothing.cast("int").alias("count"), nothing.cast("boolean").alias("first"))
 
-    known: dict[str, np.ndarray] = {}
-    for number, batch in enumerate(text_slices(batches, "text", 4 << 20)):
-        data, offsets = text_bytes(batch.column("text"))
-        rows = np.arange(batch.num_rows)
+
+def _words(blocks: DataFrame) -> DataFrame:
+    """The text and the different words of each block, and how often training documents hold them."""
+    own = Window.partitionBy("word")
+    return blocks.mapInArrow(_index, "block long, word long, trained int, content binary").unionByName(
+        blocks, allowMissingColumns=True).select(
+        "block", F.when(F.col("word").isNull(), _TEXT).otherwise(_WORDS).alias("part"), "content", "data", F.sum("trained").over(own).cast("int").alias("count"),
+        (F.row_number().over(own.orderBy("block")) == 1).alias("first"))
+
+
+def _by_block(rows: DataFrame) -> DataFrame:
+    return rows.repartition("block").sortWithinPartitions("block", "part")
+
+
+def _counts(blocks: DataFrame) -> DataFrame:
+    """For the contexts of each block, in the order of their hashes, what followed them in documents that are not held out."""
+    size = blocks.agg(F.sum(F.octet_length("data"))).first()[0] or 0
+    bits = min(max((size // BLOCK_BYTES).bit_length(), 8), 30)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, block in _read(batches):
+            if not len(block.data):
+                continue
+            trained = np.repeat(block.head["held_out"] == 0, block.head["bytes"])
+            keys = ((_keys(block.data, block.offsets) << np.uint64(1)) | trained).ravel()
+            keys.sort()
+            starts = np.flatnonzero(_fresh(keys >> np.uint64(1)))
+            times = np.add.reduceat(keys & np.uint64(1), starts).astype(np.uint32)
+            keys = keys[starts] >> np.uint64(1)
+            parts = (keys >> np.uint64(_KEY_BITS - bits)).astype(np.int32)
+            bounds = np.append(np.flatnonzero(_fresh(parts)), len(parts))
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(bounds) - 1, number)), pa.array(parts[bounds[:-1]]), _binary(keys, bounds), _binary(times, bounds)],
+                                             ["block", "part", "keys", "times"])
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, rows = None, []
+        for batch in batches:
+            for number, block, keys, times in zip(*(batch.column(x) for x in ("part", "block", "keys", "times"))):
+                if part != number.as_py():
+                    yield from _added(part, rows)
+                    part, rows = number.as_py(), []
+                rows.append((block.as_py(), np.frombuffer(keys.as_py(), np.uint64), np.frombuffer(times.as_py(), np.uint32)))
+        yield from _added(part, rows)
+
+    return (blocks.mapInArrow(ask, "block long, part int, keys binary, times binary").repartition("part").sortWithinPartitions("part")
+            .mapInArrow(answer, "block long, part int, content binary")
+            .withColumns({"data": F.lit(None).cast("binary"), "count": F.lit(None).cast("int"), "first": F.lit(None).cast("boolean")}))
+
+
+def _added(part: int | None, rows: list[tuple[int, np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """Add up the counts that all blocks have for some contexts, and give each block those it asked for."""
+    if not rows:
+        return
+    keys = np.concatenate([x[1] for x in rows])
+    order = _order(keys)
+    keys = keys[order]
+    fresh = _fresh(keys)
+    which = np.empty(len(keys), np.int64)
+    which[order] = np.cumsum(fresh) - 1
+    followed = np.add.reduceat(np.concatenate([x[2] for x in rows])[order].astype(np.int64), np.flatnonzero(fresh))
+    keys, total = keys[fresh], np.append(0, np.cumsum(followed))
+    others, same = np.empty((len(keys), 8), np.float32), followed
+    for bit in range(7, -1, -1):
+        begins = _fresh(keys >> np.uint64(8 - bit))
+        wider = np.diff(total[np.append(np.flatnonzero(begins), len(keys))])[np.cumsum(begins) - 1]
+        others[:, bit], same = wider - same, wider
+    followed, start = followed.astype(np.float32), 0
+    for block, asked, _ in rows:
+        own = which[start:start + len(asked)]
+        start += len(asked)
+        yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([part], pa.int32()), pa.array([_packed(followed[own], others[own])], pa.binary())], ["block", "part", "content"])
+
+
+def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each block of text a row for each different word with its places."""
+    for number, block in _read(batches):
+        data, offsets, rows = block.data, block.offsets, np.arange(len(block.head))
         space = _SPACE[data]
         fresh = ~space
         fresh[1:] &= space[:-1] | np.isin(np.arange(1, len(data)), offsets, assume_unique=False)
@@ -299,52 +375,42 @@ def _index(batches: Iterator[pa.RecordBatch], model: MixingModel) -> Iterator[pa
             hashes = _hashes(letters, np.concatenate([[0], np.flatnonzero(np.diff(word)) + 1]))
             texts = np.searchsorted(offsets, starts, side="right") - 1
         hashes, texts = np.append(hashes, np.zeros(len(rows), np.uint64)), np.append(texts, rows)  # the ends
-        head = np.zeros(len(rows), _HEAD)
-        numbers = batch.column("doc_id")
-        head["doc_id"], head["numbered"] = numbers.fill_null(0).to_numpy(), numbers.is_valid().to_numpy(zero_copy_only=False)
-        head["held_out"] = batch.column("held_out").to_numpy(zero_copy_only=False)
-        head["tokens"], head["score"], head["bytes"] = np.bincount(texts, minlength=len(rows)), model.scores(data, offsets, known), np.diff(offsets)
         words, which = np.unique(hashes, return_inverse=True)
         pairs, times = np.unique(which * len(rows) + texts, return_counts=True)
         places = np.zeros(len(pairs), _PLACE)
         places["row"], places["times"] = pairs % len(rows), times
-        trained = np.bincount(pairs // len(rows), times * (head["held_out"][places["row"]] == 0)).astype(np.int32)
-        bounds = 8 * np.searchsorted(pairs // len(rows), np.arange(len(words) + 1)).astype(np.int32)
-        listed = pa.Array.from_buffers(pa.binary(), len(words), [None, pa.py_buffer(bounds), pa.py_buffer(places.tobytes())])
-        block = (TaskContext.get().partitionId() << 32) + number
-        names = ["block", "word", "trained", "places"]
-        yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([None], pa.int64()), pa.array([0], pa.int32()), pa.array([head.tobytes()], pa.binary())], names)
-        yield pa.RecordBatch.from_arrays([pa.array([block] * len(words)), pa.array(words.view(np.int64)), pa.array(trained), listed], names)
+        trained = np.bincount(pairs // len(rows), times * (block.head["held_out"][places["row"]] == 0)).astype(np.int32)
+        listed = _binary(places, np.searchsorted(pairs // len(rows), np.arange(len(words) + 1)))
+        yield pa.RecordBatch.from_arrays([pa.array([number] * len(words)), pa.array(words.view(np.int64)), pa.array(trained), listed],
+                                         ["block", "word", "trained", "content"])
 
 
-def _collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sum up the words of each block by document; rows come block by block, the description of its documents first."""
-    head, known, logs, words = np.zeros(0, _HEAD), None, None, 0
-
-    def done() -> pa.RecordBatch:
-        once = np.arange(len(head)) == 0
-        numbers = pa.array(head["doc_id"], mask=head["numbered"] == 0)
-        return pa.RecordBatch.from_arrays([numbers, *(pa.array(x) for x in (
-            head["held_out"] == 1, head["tokens"], known.astype(np.int64), logs, head["score"], head["bytes"],
-            once * words))], ["doc_id", "held_out", "n_tokens", "n_known", "logs", "score", "bytes", "words"])
-
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
+    """Whole blocks from rows that come block by block, the text of each first."""
+    block = None
     for batch in batches:
-        heads = np.flatnonzero(batch.column("head").to_numpy(zero_copy_only=False))
-        for start, stop in zip(np.append(0, heads), np.append(heads, batch.num_rows)):
-            part = batch.slice(start, stop - start)
-            if start in heads and part.num_rows:
-                if len(head):
-                    yield done()
-                head = np.frombuffer(part.column("places")[0].as_py(), _HEAD)
-                known, logs, words = np.zeros(len(head)), np.zeros(len(head)), 0
-                part = part.slice(1)
-            if part.num_rows:
-                count = part.column("count").to_numpy()
-                lengths = np.array([len(x) for x in part.column("places").to_pylist()]) // 8
-                places = np.frombuffer(b"".join(part.column("places").to_pylist()), _PLACE)
-                each = np.repeat(count, lengths)
-                known += np.bincount(places["row"], places["times"] * (each > 0), len(head))
-                logs += np.bincount(places["row"], places["times"] * np.log10(each + 1.0), len(head))
-                words += int((part.column("first").to_numpy(zero_copy_only=False) & (count > 0)).sum())
-    if len(head):
-        yield done()
+        parts = batch.column("part").to_numpy()
+        bounds = np.flatnonzero(np.append(True, (parts[1:] != _WORDS) | (parts[:-1] != _WORDS))) if len(parts) else parts
+        for start, stop in zip(bounds, np.append(bounds[1:], len(parts))):
+            rows = batch.slice(start, stop - start)
+            content = rows.column("content")
+            if parts[start] == _TEXT:
+                if block:
+                    yield block
+                block = _Block(np.frombuffer(content[0].as_py(), _HEAD), np.frombuffer(rows.column("data")[0].as_py(), np.uint8))
+            elif parts[start] == _WORDS:
+                block.add_words(rows.column("count").to_numpy(), rows.column("first").to_numpy(zero_copy_only=False), content.to_pylist())
+            else:
+                block.counts.append(content[0].as_py())
+    if block:
+        yield block
+
+
+def _collect(batches: Iterator[pa.RecordBatch], model: MixingModel) -> Iterator[pa.RecordBatch]:
+    """Both models' sums for each document."""
+    for block in _gathered(batches):
+        head = block.head
+        numbers = pa.array(head["doc_id"], mask=head["numbered"] == 0)
+        yield pa.RecordBatch.from_arrays([numbers, *(pa.array(x) for x in (
+            head["held_out"] == 1, block.tokens.astype(np.int64), block.known.astype(np.int64), block.logs, model.scores(block), head["bytes"],
+            (np.arange(len(head)) == 0) * block.words))], ["doc_id", "held_out", "n_tokens", "n_known", "logs", "score", "bytes", "words"])

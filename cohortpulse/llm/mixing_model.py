@@ -1,8 +1,8 @@
 """Language-model scores by logistic context mixing, beside a plain word model.
 
 The mixing model predicts a text bit by bit.  Several predictors each look at
-a different context (one to three bytes before in the same word, or the word
-so far) and count how often each byte followed there in the
+a different context (one to three bytes before, the word so far, or that with
+the word before it) and count how often each byte followed there in the
 training documents.  Their predictions are joined in the logistic domain with
 weights that a gate selects; the weights are learned online, in small steps
 over the training texts in their order, and a last table refines the joint
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from cohortpulse.llm.arrow import text_bytes, text_slices
 from cohortpulse.session import saved
 
-PREDICTORS = 4  # one to three bytes before, and the word so far
+PREDICTORS = 5  # one to three bytes before, the word so far, and that with the word before it
 BLOCK_BYTES = 2 << 20
 LEVELS = 24
 STEP = 0.2
@@ -64,13 +64,15 @@ def _keys(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     terms = content * np.cumprod(np.full(int(lengths.max()), _ODD))[np.arange(len(data)) - np.repeat(starts, lengths)]
     sums = np.cumsum(terms) - terms
     word = sums - np.repeat(sums[starts], lengths)
-    place = np.arange(len(data)) - np.repeat(starts, lengths)
+    before = np.append(np.uint64(0), _hashes(data, starts)[:-1])
+    before[np.searchsorted(starts, firsts)] = 1
+    place = np.arange(len(data)) - np.repeat(firsts, np.diff(np.append(firsts, len(data))))
     keys = np.empty((PREDICTORS, len(data)), np.uint64)
     context = np.zeros(len(data), np.uint64)
     for back in range(1, 4):
         context = (context + np.where(place >= back, np.roll(content, back), np.uint64(1))) * _ODD
         keys[back - 1] = context
-    keys[3] = word
+    keys[3], keys[4] = word, (word ^ (word >> np.uint64(31))) * _ODD + np.repeat(before, lengths)
     keys += np.cumprod(np.full(PREDICTORS, np.uint64(0xD6E8FEB86659FD93)))[:, None]
     for key in keys:
         key ^= key >> np.uint64(32)

@@ -213,8 +213,8 @@ def _levels(joint: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return np.minimum((np.where(ones, joint, -joint) + 12).astype(np.int16), LEVELS - 1)
 
 
-def train_model(documents: DataFrame, mixing_blocks: int = 60) -> MixingModel:
-    """Learn the weights on ``mixing_blocks`` blocks of ``documents`` (doc_id, text).
+def train_model(documents: DataFrame) -> MixingModel:
+    """Learn the weights on all ``documents`` (doc_id, text).
 
     Each task learns from its own texts; the weights are their mean by length
     of text, and the last table holds the counts of all.
@@ -229,8 +229,7 @@ def train_model(documents: DataFrame, mixing_blocks: int = 60) -> MixingModel:
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values), dtype=np.int32)), pa.array(values)], ["place", "value"])
 
     blocks = _blocks(documents.withColumn("held_out", F.lit(False)))
-    chosen = blocks.select("block").orderBy(F.xxhash64("block")).limit(mixing_blocks)
-    sums = _by_block(_texts(blocks).unionByName(_counts(blocks)).join(chosen, "block", "left_semi")).mapInArrow(learn, "place int, value double").groupBy("place").agg(F.sum("value").alias("value")).toArrow()
+    sums = _by_block(_texts(blocks).unionByName(_counts(blocks))).mapInArrow(learn, "place int, value double").groupBy("place").agg(F.sum("value").alias("value")).toArrow()
     model = MixingModel.fresh()
     values = np.zeros(1 + model.weights.size + 2 * model.refined.size)
     values[sums.column("place").to_numpy()] = sums.column("value").to_numpy()

@@ -252,7 +252,7 @@ def score_documents(documents: DataFrame, model: MixingModel) -> DataFrame:
     held_out is null as held out.
     """
     blocks = _blocks(documents.withColumn("held_out", F.coalesce("held_out", F.lit(True))))
-    texts = saved(_by_block(_counts(blocks).unionByName(_words(blocks))).mapInArrow(
+    texts = saved(_by_block(_texts(blocks).unionByName(_counts(blocks)).unionByName(_words(blocks), allowMissingColumns=True)).mapInArrow(
         lambda batches: _collect(batches, model),
         "doc_id long, held_out boolean, n_tokens long, n_known long, logs double, score double, bytes long, words long"))
     tokens, words = texts.agg(F.coalesce(F.sum(F.when(~F.col("held_out"), F.col("n_tokens"))), F.lit(0)), F.coalesce(F.sum("words"), F.lit(0))).first()
@@ -290,11 +290,10 @@ def _texts(blocks: DataFrame) -> DataFrame:
 
 
 def _words(blocks: DataFrame) -> DataFrame:
-    """The text and the different words of each block, and how often training documents hold them."""
+    """The different words of each block, and how often training documents hold them."""
     own = Window.partitionBy("word")
-    return blocks.mapInArrow(_index, "block long, word long, trained int, content binary").unionByName(
-        blocks, allowMissingColumns=True).select(
-        "block", F.when(F.col("word").isNull(), _TEXT).otherwise(_WORDS).alias("part"), "content", "data", F.sum("trained").over(own).cast("int").alias("count"),
+    return blocks.mapInArrow(_index, "block long, word long, trained int, content binary").select(
+        "block", F.lit(_WORDS).alias("part"), "content", F.sum("trained").over(own).cast("int").alias("count"),
         (F.row_number().over(own.orderBy("block")) == 1).alias("first"))
 
 

@@ -8,7 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortpulse.llm import (
-    chat_format, decontamination, embedding_groups, line_chunks, mixing_model, packing, secret_scan, shards, simhash, toxicity,
+    centroids, chat_format, decontamination, embedding_groups, line_chunks, mixing_model, packing, periodic_runs, secret_scan, shards, simhash,
+    toxicity, url_templates,
+)
+
+URL_RULES = (
+    url_templates.Rule("block", "net", "/"), url_templates.Rule("allow", "example.net", "/en/"),
+    url_templates.Rule("block", "example.com", "/de/"), url_templates.Rule("allow", "org", "/fr/"),
 )
 
 
@@ -104,3 +110,28 @@ def simhash_dedup_job(spark: SparkSession, folder: str) -> DataFrame:
 def decontamination_job(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark passages found in documents."""
     return decontamination.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def url_verdicts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page allowed or blocked, by the fitting rule or by the template of its path."""
+    return url_templates.judge_urls(_table(spark, folder, "pages"), URL_RULES)
+
+
+def runs_summary(documents: DataFrame) -> DataFrame:
+    """For each document its longest run of repeated words, and digests of all runs and of the text without repetitions."""
+    found = periodic_runs.find_runs(documents)
+    longest = F.array_max(F.transform("runs", lambda x: F.struct(x.length, -x.start, -x.period)))
+    lines = F.array_join(F.transform("runs", lambda x: F.concat_ws(",", x.start, x.length, x.period)), "\n")
+    lines = F.when(F.size("runs") > 0, F.concat(lines, F.lit("\n"))).otherwise("")
+    rows = found.withColumn("_longest", longest)
+    length, start, period = (F.col("_longest")[name] for name in ("length", "col2", "col3"))
+    return rows.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-start).alias("start"), length.alias("length"), (-period).alias("period"),
+        F.floor(1000 * length / -period).alias("exponent_milli"), F.sha2(lines.cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
+
+
+def centroid_clusters_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Sixteen clusters of all embeddings, with the distance to the centroid and its digest."""
+    found = centroids.cluster_vectors(_table(spark, folder, "embeddings"))
+    return found.withColumn("centroid_sha256", F.sha2(F.array_join("centroid", ",").cast("binary"), 256)).drop("centroid")

@@ -1,8 +1,8 @@
 """The study file tree as a table, and the sources that count files by name.
 
 A listing of the tree (``path, size_bytes, modified_at``; a manifest written by
-the collection system, or built from ``binaryFile`` with the content column
-pruned) is parsed with per-path column expressions only: area, study,
+the collection system, or the tree itself as :mod:`cohortpulse.sources.tree` lists
+it) is parsed with per-path column expressions only: area, study,
 subject, data type, device and stream come from path segments.  Every
 name-based source below adds its own acceptance flag as a column, so the
 files that no report counts (:func:`unmatched_files`) are one filter over the
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from cohortpulse.functions.calendar import month_day_year_date, name_stamp, yymmdd_date
 from cohortpulse.functions.paths import DEFAULT_ROOT, is_hidden, last_part, part, relative_parts
 from cohortpulse.sources.tables import read_table
+from cohortpulse.sources.tree import LEVELS
 
 # Name-stamped phone streams and the extensions each one counts.
 STAMPED_EXTENSIONS = {
@@ -40,19 +41,18 @@ CATALOG_COLUMNS = ("path", "area", "study", "subject", "data_type", "device_id",
 def catalog_fields(listing: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:
     """Add the path fields and ``_in_tree``: below ``<root>/a/s/p/type/raw/``, none hidden.
 
-    The path is split once; every field reads that array.
+    The path is split once; every field reads that array.  Levels that the
+    listing has as columns are kept, so that filters on them reach its source.
     """
     with_parts = listing.withColumn("_parts", relative_parts("path", root))
     parts = F.col("_parts")
-    with_rest = with_parts.withColumns({"_rest": F.slice(parts, 6, 1 << 20), "data_type": part(parts, 3)})
+    levels = {name: part(parts, number) for number, name in enumerate(LEVELS) if name not in listing.columns}
+    with_rest = with_parts.withColumns({"_rest": F.slice(parts, 6, 1 << 20), **levels})
     rest, data_type = F.col("_rest"), F.col("data_type")
     is_phone_file = (data_type == "phone") & (F.size(rest) >= 3)
     return with_rest.withColumns({
         "_in_tree": (parts.isNotNull() & (F.size(parts) >= 6) & (part(parts, 4) == "raw")
                      & ~is_hidden("path")),
-        "area": part(parts, 0),
-        "study": part(parts, 1),
-        "subject": part(parts, 2),
         "device_id": F.when(is_phone_file, part(rest, 0)),
         "stream": F.when(is_phone_file, part(rest, 1)),
         "file_name": last_part(parts),
@@ -247,15 +247,3 @@ def unmatched_files(listing: DataFrame, root: str = DEFAULT_ROOT,
 def read_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The study's file manifest table."""
     return read_table(spark, tables_dir, "file_manifest")
-
-
-def listing_from_files(spark: SparkSession, root_glob: str) -> DataFrame:
-    """Build a listing from the tree itself: ``binaryFile`` with the content
-    column pruned, so only file metadata is read.  Zero-byte files and names
-    starting with ``_`` are not listed by that source; prefer the manifest when
-    those must be counted."""
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
-             .load(root_glob))
-    return files.select(F.regexp_replace("path", r"^file:", "").alias("path"),
-                        F.col("length").alias("size_bytes"),
-                        F.col("modificationTime").alias("modified_at"))

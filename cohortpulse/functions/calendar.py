@@ -15,7 +15,7 @@ UTC = "UTC"
 NEW_YORK = "America/New_York"
 
 # ISO date-time as written by the phone app: date, 'T', time, optional fraction.
-ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?$"
+ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -36,7 +36,7 @@ def name_stamp(text: Column | str) -> Column:
     """``YYYY-MM-DD HH_MM_SS`` (file-name stamp) to ``timestamp_ntz``; null if
     not a real time."""
     t = _col(text)
-    return F.when(t.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}_\d{2}_\d{2}$"),
+    return F.when(t.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}_\d{2}_\d{2}\z"),
                   F.translate(t, "_", ":").try_cast("timestamp_ntz"))
 
 
@@ -120,14 +120,14 @@ def yymmdd_date(token: Column | str) -> Column:
     null when not six digits or not a real date."""
     t = _col(token)
     century = F.when(F.substring(t, 1, 2).cast("int") <= 68, F.lit("20")).otherwise(F.lit("19"))
-    return F.when(t.rlike(r"^\d{6}$"), F.try_to_date(F.concat(century, t), "yyyyMMdd"))
+    return F.when(t.rlike(r"^\d{6}\z"), F.try_to_date(F.concat(century, t), "yyyyMMdd"))
 
 
 def month_day_year_date(token: Column | str) -> Column:
     """Month abbreviation in any case, day of one or two digits and a four-digit
     year (``mar82024``, ``Mar082024``) to a date; null otherwise."""
     t = _col(token)
-    pattern = r"^([A-Za-z]{3})(\d{1,2})(\d{4})$"
+    pattern = r"^([A-Za-z]{3})(\d{1,2})(\d{4})\z"
     text = F.concat(F.initcap(F.lower(F.regexp_extract(t, pattern, 1))),
                     F.lpad(F.regexp_extract(t, pattern, 2), 2, "0"),
                     F.regexp_extract(t, pattern, 3))

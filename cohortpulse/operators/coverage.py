@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortpulse.functions.calendar import (
@@ -98,23 +98,22 @@ def resample_dense(obs: DataFrame, unit: str = "hour", keys: Sequence[str] = PAR
                    out_zone: str = NEW_YORK) -> DataFrame:
     """Every UTC clock bin from the first to the last observed, zero-filled.
 
-    Observations are counted per bin; the spine of bins is generated per
-    participant day (one array per day, never one per participant) and merged
-    with the counts by a union and a sum, so no join is needed.
+    Observations are counted per bin.  Each bin then gives itself and the empty
+    bins up to the next one; a long gap is first cut into days, so no array holds
+    more than the bins of a day.
     Columns: ``keys, bin_utc, bin_local, UTC_offset, n``.
     """
     step = {"second": 1, "minute": 60, "hour": 3600}[unit]
     idx = F.floor(epoch_seconds("ts") / step).cast("long")
-    counts = obs.groupBy(*keys, idx.alias("_bin")).agg(F.count("*").alias("n"))
-    span = counts.groupBy(*keys).agg(F.min("_bin").alias("_lo"), F.max("_bin").alias("_hi"))
+    counts = obs.groupBy(*keys, idx.alias("_first")).agg(F.count("*").alias("_n"))
+    following = F.lead("_first", 1).over(Window.partitionBy(*keys).orderBy("_first"))
+    spans = counts.withColumn("_last", F.coalesce(following - 1, "_first"))
     per_day = 86400 // step
-    days = span.select(*keys, "_lo", "_hi",
-                       F.explode(F.sequence(F.floor(F.col("_lo") / per_day), F.floor(F.col("_hi") / per_day)))
-                       .alias("_day"))
-    lo = F.greatest(F.col("_lo"), F.col("_day") * per_day)
-    hi = F.least(F.col("_hi"), F.col("_day") * per_day + per_day - 1)
-    spine = days.select(*keys, F.explode(F.sequence(lo, hi)).alias("_bin"), F.lit(0).cast("long").alias("n"))
-    dense = counts.unionByName(spine).groupBy(*keys, "_bin").agg(F.sum("n").alias("n"))
+    days = spans.select("*", F.explode(F.sequence(F.floor(F.col("_first") / per_day), F.floor(F.col("_last") / per_day))).alias("_day"))
+    lo = F.greatest(F.col("_first"), F.col("_day") * per_day)
+    hi = F.least(F.col("_last"), F.col("_day") * per_day + per_day - 1)
+    bins = days.select(*keys, "_first", "_n", F.explode(F.sequence(lo, hi)).alias("_bin"))
+    dense = bins.withColumn("n", F.when(F.col("_bin") == F.col("_first"), F.col("_n")).otherwise(0))
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     with_utc = dense.withColumn("bin_utc", F.timestamp_add("SECOND", F.col("_bin") * step, epoch))
     local = convert_zone("bin_utc", UTC, out_zone)

@@ -27,7 +27,7 @@ from cohortpulse.functions.calendar import (
     NEW_YORK, UTC, convert_zone, iso_weekday, offset_text, seconds_floor, study_day, time_of_day,
 )
 from cohortpulse.operators.timeline import (
-    PARTICIPANT, consent_join, drop_ambiguous, fill_missing_days, localize, missing_days,
+    PARTICIPANT, consent_join, drop_ambiguous, fill_missing_days, localize,
 )
 
 DAY = "day"
@@ -93,10 +93,7 @@ def finish_report(agg: DataFrame, consents: DataFrame, keys: Sequence[str], meas
     report = joined.select(*cols)
     if not fill_gaps:
         return report
-    if grain == DAY:
-        return fill_missing_days(report, gap_keys)
-    gaps = missing_days(report, gap_keys)
-    return report.unionByName(gaps, allowMissingColumns=True)
+    return fill_missing_days(report, gap_keys, times=() if grain == DAY else ("timeofday", "UTC_offset"))
 
 
 def summarize(obs: DataFrame, consents: DataFrame, measures: Sequence[Column],

@@ -16,6 +16,8 @@ join, never raw samples.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -100,7 +102,7 @@ def day_range(report: DataFrame, day_from: int | None = None, day_to: int | None
     return report.where(cond)
 
 
-def _gap_days(keys: tuple[str, ...]) -> Column:
+def _gap_days(keys: Sequence[Column | str]) -> Column:
     """Days between the previous observed day (0 before the first) and this one.
 
     With the observed days of a report sorted, the missing days in ``1..m``
@@ -126,7 +128,7 @@ def missing_days(observed: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     return days.select(*keys, F.explode("_gaps").alias("day"))
 
 
-def fill_missing_days(report: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+def fill_missing_days(report: DataFrame, keys: tuple[str, ...], times: Sequence[str] = ()) -> DataFrame:
     """Add one row per missing day in ``1..max(day)`` of each report.
 
     Gap rows carry the keys and the day; every other column is null.  Days of
@@ -134,10 +136,18 @@ def fill_missing_days(report: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     observed day.  Single pass: each observed row emits itself and the gap
     days before it, so the report is shuffled once (by its keys) and never
     joined with itself.
+
+    A report of many rows a day names its columns of time in ``times``.  Then only
+    the first row of each day is gathered by report, and the others stay with their day.
     """
     others = [c for c in report.columns if c not in keys and c != "day"]
     row_marker = F.array(F.lit(None).cast("int"))
-    with_gaps = report.withColumn("_gaps", _gap_days(keys))
+    if times:
+        first = F.row_number().over(Window.partitionBy(*keys, "day").orderBy(*times)) == 1
+        alone = F.when(~F.col("_first"), F.col("day"))
+        with_gaps = report.withColumn("_first", first).withColumn("_gaps", F.when(F.col("_first"), _gap_days([*keys, alone]))).drop("_first")
+    else:
+        with_gaps = report.withColumn("_gaps", _gap_days(keys))
     exploded = with_gaps.select(
         "*", F.explode(F.concat(row_marker, F.coalesce("_gaps", F.array().cast("array<int>"))))
         .alias("_gap_day"))

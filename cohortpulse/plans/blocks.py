@@ -69,9 +69,8 @@ def category_counts(obs: DataFrame, consents: DataFrame, label: str = "event",
                     keys: Sequence[str] = phone.STREAM_KEYS) -> DataFrame:
     """Long form ``label, n`` per observed day, zero rows for required labels.
 
-    Raw rows are reduced to one per (report, day, offset, label); the zero rows
-    are the observed days crossed with the stream's (few) required labels, and
-    a final sum merges the two.
+    Raw rows are reduced to one per (report, day, offset, label).  The labels of a
+    day then come together, and those required but absent are added.
     """
     required = REQUIRED_LABELS if required is None else required
     g = [*keys, *calendar_keys(DAY)]
@@ -80,10 +79,11 @@ def category_counts(obs: DataFrame, consents: DataFrame, label: str = "event",
     wanted = F.lit(None).cast("array<string>")
     for stream, labels in required.items():
         wanted = F.when(F.col("stream") == stream, F.array(*[F.lit(x) for x in labels])).otherwise(wanted)
-    zeros = (per_label.select(*g).distinct()
-             .select(*g, F.explode(wanted).alias("label"), F.lit(0).cast("long").alias("n")))
-    merged = (per_label.where(F.col("label").isNotNull()).unionByName(zeros)
-              .groupBy(*g, "label").agg(F.sum("n").alias("n")))
+    entry = F.struct("label", "n")
+    days = per_label.groupBy(*g).agg(F.collect_list(F.when(F.col("label").isNotNull(), entry)).alias("found"))
+    absent = F.array_except(F.coalesce(wanted, F.array().cast("array<string>")), F.transform("found", lambda x: x.label))
+    zeros = F.transform(absent, lambda label: F.struct(label.alias("label"), F.lit(0).cast("long").alias("n")))
+    merged = days.select(*g, F.inline(F.concat("found", zeros)))
     report = finish_report(merged, consents, [*keys, "label"], ["n"], fill_gaps=False)
     return report.select(*keys, "day", "weekday", "UTC_offset", "label", "n")
 
@@ -92,8 +92,9 @@ def distinct_counts_per_second(obs: DataFrame, consents: DataFrame, columns: dic
                                keys: Sequence[str] = PARTICIPANT) -> DataFrame:
     """Distinct values per local second, then summed per day (a device seen in
     two seconds counts twice).  ``columns`` maps a value column to its output name."""
-    cal = with_calendar_keys(obs, grain=SECOND)
-    per_second = cal.groupBy(*keys, *calendar_keys(SECOND)).agg(
+    group = [*keys, *calendar_keys(SECOND)]
+    seen = with_calendar_keys(obs, grain=SECOND).select(*group, *columns).distinct()
+    per_second = seen.groupBy(*group).agg(
         *[F.count_distinct(c).alias(name) for c, name in columns.items()])
     per_day = per_second.groupBy(*keys, *calendar_keys(DAY)).agg(
         *[F.sum(name).alias(name) for name in columns.values()])

@@ -15,7 +15,6 @@ from cohortpulse.operators.timeline import PARTICIPANT
 from cohortpulse.plans.files import CATEGORY_KEYS
 from cohortpulse.plans.phone import consents_of
 from cohortpulse.sources import catalog, forms, sensor, wearable
-from cohortpulse.sources.imaging import scan_imaging_headers
 from cohortpulse.sources.tables import read_table
 
 WEARABLE_CATEGORY = "GENEActiv"
@@ -57,7 +56,7 @@ def visit_inventory(listing: DataFrame, headers: DataFrame) -> DataFrame:
 
 
 def _headers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return scan_imaging_headers(read_table(spark, tables_dir, "imaging_headers"))
+    return read_table(spark, tables_dir, "imaging_headers")
 
 
 def _series(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,6 +92,7 @@ def form_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_imaging_headers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Header fields of every image file, as the imaging reports read them."""
     return _headers(spark, tables_dir)
 
 

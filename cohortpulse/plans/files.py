@@ -16,8 +16,11 @@ from cohortpulse.operators.measures import recorded_in_new_york, summarize
 from cohortpulse.operators.timeline import missing_days
 from cohortpulse.plans.phone import STREAM_KEYS, consents_of
 from cohortpulse.sources.catalog import (
-    interview_files, read_listing, scan_session_files, scan_stamped_files,
+    file_catalog, interview_files, read_listing, scan_session_files, scan_stamped_files,
 )
+from cohortpulse.sources.raw_files import file_intake
+from cohortpulse.sources.tables import read_table
+from cohortpulse.sources.tree import read_tree, tree_inventory
 
 CATEGORY_KEYS = ("study", "subject", "category")
 
@@ -93,6 +96,16 @@ def interview_files_daily(listing: DataFrame, consents: DataFrame, out_zone: str
                      **recorded_in_new_york(out_zone))
 
 
+def tree_inventory_of(spark: SparkSession, root: str) -> DataFrame:
+    """Files, empty files and bytes per participant and data type, counted in the folders below ``root``."""
+    return tree_inventory(file_catalog(read_tree(spark, root), root))
+
+
+def raw_file_intake_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What became of every raw phone file: its status, lines, observations and time span."""
+    return file_intake(read_table(spark, tables_dir, "study_files"))
+
+
 def hourly_files_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hourly_files_daily(read_listing(spark, tables_dir), consents_of(spark, tables_dir))
 

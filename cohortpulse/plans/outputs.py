@@ -9,17 +9,15 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortpulse.operators.reports import label_report
 from cohortpulse.operators.timeline import day_range
 from cohortpulse.plans import coverage, phone
-from cohortpulse.session import shared_work_dir
+from cohortpulse.session import saved, shared_work_dir
 from cohortpulse.sinks.named_csv import export_named_csv
-from cohortpulse.sinks.report_table import held_reports, read_report_table, write_report_table
+from cohortpulse.sinks.report_table import read_report_table, replace_all, write_report_table
 
 DEFAULT_TAG = "report"
 
@@ -93,7 +91,7 @@ def replace_reports(spark: SparkSession, tables_dir: str, path: str) -> DataFram
     reports ends holding exactly the rerun's rows (a report with none in the
     window ends empty).  Returns the table's final content.
     """
-    full = phone.motion_daily_job(spark, tables_dir)
+    full = saved(phone.motion_daily_job(spark, tables_dir))
     write_daily_reports(full, path, "phone", F.col("stream"))
     covered = (full.select("study", "subject", "stream").distinct()
                .withColumns({"datatype": F.lit("phone"), "category": F.col("stream")}))
@@ -108,17 +106,6 @@ def replace_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replace_reports(spark, tables_dir, f"{output_dir(spark, 'replace_reports', tables_dir)}/{run}")
 
 
-def replace_all(report: DataFrame, path: str, partitions: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
-    """Write a complete report table and return what it then holds.
-
-    Reports that an earlier run left there and that have no rows now, such as
-    those of participants who withdrew, end empty.
-    """
-    spark = report.sparkSession
-    write_report_table(report, path, held_reports(spark, path, partitions), partitions, order=order)
-    return read_report_table(spark, path, report.schema)
-
-
 def ordered_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Motion daily reports written one file per report, rows by day then offset."""
     return replace_all(phone.motion_daily_job(spark, tables_dir), output_dir(spark, "ordered_report", tables_dir),

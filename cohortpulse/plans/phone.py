@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 
 from cohortpulse.functions.calendar import NEW_YORK, UTC
 from cohortpulse.functions.text import integer_text, round3
+from cohortpulse.operators.devices import device_history
 from cohortpulse.operators.measures import (
     DAY, SECOND, calendar_keys, exact_var_samp, finish_report, label_map, summarize, with_calendar_keys,
 )
 from cohortpulse.operators.timeline import PARTICIPANT, study_calendar
 from cohortpulse.sources.consent import consent_dates
-from cohortpulse.sources.sensor import read_observations
+from cohortpulse.sources.sensor import read_observations, scan_sensor_csv
 from cohortpulse.sources.tables import read_table
 
 STREAM_KEYS = ("study", "subject", "stream")
@@ -400,6 +401,15 @@ def survey_timings_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                                 consents_of(spark, tables_dir))
 
 
+def _identifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_observations(spark, tables_dir, "phone_identifiers", keep=None).drop("source")
+
+
 def device_identifiers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    obs = read_observations(spark, tables_dir, "phone_events", keep=None, streams=("identifiers",))
-    return device_identifiers(obs.drop("source"), consents_of(spark, tables_dir))
+    """What each phone said of itself when it registered or was updated, on the study calendar."""
+    return device_identifiers(_identifiers(spark, tables_dir), consents_of(spark, tables_dir))
+
+
+def device_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which system and app version each phone had when, and how much data came in under each."""
+    return device_history(scan_sensor_csv(spark, tables_dir), _identifiers(spark, tables_dir))

@@ -24,11 +24,9 @@ from pyspark.sql.types import (
 
 from cohortpulse.functions.calendar import NEW_YORK, UTC
 from cohortpulse.functions.text import camel_case, camel_case_text
-from cohortpulse.operators.overview import collection_gaps, participant_overview
 from cohortpulse.operators.timeline import day_range
 from cohortpulse.plans import clinic, files, outputs, phone
-from cohortpulse.session import saved
-from cohortpulse.sinks.report_table import REPORT_PARTITIONS, read_report_table, write_report_table
+from cohortpulse.sinks.report_table import RUN, clear_other_runs, read_report_table, write_report_table
 from cohortpulse.sources import catalog, forms, raw_files, wearable
 from cohortpulse.sources.catalog import select_values
 from cohortpulse.sources.consent import consent_dates
@@ -211,7 +209,7 @@ def run_study(spark: SparkSession, table: Tables, out_dir: str, selection: Selec
 
     def write(datatype: str, category: str | None, build: Build) -> None:
         report = long_form(selection.apply(build(inputs), datatype), datatype, category)
-        write_report_table(report.withColumn("run", F.lit(run)), reports)
+        write_report_table(report.withColumn(RUN, F.lit(run)), reports)
 
     def write_rejects() -> None:
         # Every partition is replaced, also that of a source without rejects by now.
@@ -229,13 +227,9 @@ def run_study(spark: SparkSession, table: Tables, out_dir: str, selection: Selec
                 future.result()
     finally:
         inputs.consents.unpersist()
-    schema = StructType([*(StructField(c, t) for c, t in LONG_SCHEMA), StructField("run", StringType())])
-    # What this run hasn't written is of participants or sources that are gone: those reports end empty.
-    held = selection.covered(read_report_table(spark, reports, schema))
-    stale = saved(held.where(F.col("run") != run).select(*REPORT_PARTITIONS).distinct())
-    if not stale.isEmpty():
-        write_report_table(spark.createDataFrame([], schema), reports, covered=stale)
-    return selection.covered(read_report_table(spark, reports, schema)).drop("run")
+    schema = StructType([*(StructField(c, t) for c, t in LONG_SCHEMA), StructField(RUN, StringType())])
+    clear_other_runs(spark, reports, schema, run, within=selection.covered)
+    return selection.covered(read_report_table(spark, reports, schema)).drop(RUN)
 
 
 def study_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -267,13 +261,3 @@ def study_report_from_files_job(spark: SparkSession, tables_dir: str) -> DataFra
     def table(name: str) -> DataFrame:
         return read_table(spark, tables_dir, name) if name == "file_manifest" else raw_files.study_table(rows, name)
     return run_study(spark, table, out_dir)
-
-
-def collection_gaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Spells of silent days per participant and source, from a run of the whole study."""
-    return collection_gaps(_run_on_tables(spark, tables_dir, "collection_gaps"), phone.consents_of(spark, tables_dir))
-
-
-def participant_overview_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One line per consented participant over all sources, from a run of the whole study."""
-    return participant_overview(_run_on_tables(spark, tables_dir, "participant_overview"), phone.consents_of(spark, tables_dir))

@@ -6,11 +6,15 @@ writes, whatever day range either run used, and leaves every other report
 untouched.  A report that a rerun covers but that has no rows left (for
 example after a narrower day range) is written as a single marker row,
 which empties it; :func:`read_report_table` hides the markers.
+
+A run of whole reports marks its rows with its own id.  What carries another id
+afterwards is of participants who are gone, so a report is worked out once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +25,7 @@ from cohortpulse.session import saved
 
 REPORT_PARTITIONS = ("study", "subject", "datatype", "category")
 EMPTY_MARKER = "empty_report"
+RUN = "run"
 
 
 def held_reports(spark: SparkSession, path: str, partitions: Sequence[str] = REPORT_PARTITIONS) -> DataFrame | None:
@@ -55,6 +60,28 @@ def write_report_table(reports: DataFrame, path: str, covered: DataFrame | None
      .partitionBy(*partitions).format(fmt).save(path))
 
 
+def clear_other_runs(spark: SparkSession, path: str, schema: StructType, run: str, partitions: Sequence[str] = REPORT_PARTITIONS,
+                     within: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+    """Empty the reports that ``run`` has not written, of those that ``within`` selects."""
+    held = within(read_report_table(spark, path, schema))
+    stale = saved(held.where(~F.col(RUN).eqNullSafe(run)).select(*partitions).distinct())
+    if not stale.isEmpty():
+        write_report_table(spark.createDataFrame([], schema), path, stale, partitions)
+
+
+def replace_all(report: DataFrame, path: str, partitions: Sequence[str] = REPORT_PARTITIONS, order: Sequence[str] = ()) -> DataFrame:
+    """Write a complete report table and return what it then holds.
+
+    Reports that an earlier run left there and that have no rows now, such as
+    those of participants who withdrew, end empty.
+    """
+    spark, run = report.sparkSession, uuid.uuid4().hex
+    marked = report.withColumn(RUN, F.lit(run))
+    write_report_table(marked, path, partitions=partitions, order=order)
+    clear_other_runs(spark, path, marked.schema, run, partitions)
+    return read_report_table(spark, path, report.schema)
+
+
 def read_report_table(spark: SparkSession, path: str, schema: StructType,
                       fmt: str = "parquet") -> DataFrame:
     """The table's report rows in ``schema``'s column order, markers removed.

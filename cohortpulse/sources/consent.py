@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CONSENT_DATE = r"^\d{4}-\d{2}-\d{2}$"
+CONSENT_DATE = r"^\d{4}-\d{2}-\d{2}\z"
 
 
 def first_listings(sheet: DataFrame) -> DataFrame:

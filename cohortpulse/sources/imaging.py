@@ -2,25 +2,24 @@
 
 The summaries work on a header table (one row per file, with ``study,
 subject, session_dir, path`` and the DICOM fields of :data:`HEADER_SCHEMA`).
-:func:`read_image_headers` builds that table from the image files
-themselves: ``binaryFile`` lists and reads the files of each session folder,
-and ``mapInPandas`` runs an extractor on Arrow batches in the Python
-workers.  The extractor maps the bytes of one file to a dict of fields and
-should stop before the pixel data (``pydicom.dcmread(...,
-stop_before_pixels=True)``, :func:`pydicom_extractor`, the default when pydicom is
-installed); a
-file it cannot read is listed with the problem.
+That table is read from the image files themselves, either from a listing of the
+tree, in which case tasks open the files and read no further than the pixel
+data, or from a table that holds their content.
 """
 
 from __future__ import annotations
 
+import io
 from collections.abc import Callable, Iterator
+from typing import BinaryIO
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortpulse.functions.paths import DEFAULT_ROOT, part, relative_parts
+from cohortpulse.functions.paths import DEFAULT_ROOT, is_hidden, part, relative_parts
+from cohortpulse.sources.dicom import UnreadableHeader, header_fields
+from cohortpulse.sources.tree import open_storage
 
 HEADER_STRINGS = ("StudyDate", "StudyTime", "SeriesDescription", "ProtocolName", "AccessionNumber",
                   "PatientID", "PatientName", "PatientAge", "SoftwareVersions", "Manufacturer",
@@ -28,96 +27,54 @@ HEADER_STRINGS = ("StudyDate", "StudyTime", "SeriesDescription", "ProtocolName",
 HEADER_INTS = ("SeriesNumber", "InstanceNumber", "Rows")
 HEADER_DOUBLES = ("RepetitionTime", "EchoTime", "SliceThickness", "FlipAngle", "PatientWeight",
                   "MagneticFieldStrength")
+LOCATION = ("study", "subject", "session_dir", "path")
 
 HEADER_SCHEMA = ", ".join(
-    ["study string", "subject string", "session_dir string", "path string"]
-    + [f"{c} string" for c in HEADER_STRINGS] + [f"{c} int" for c in HEADER_INTS]
+    [f"{c} string" for c in (*LOCATION, *HEADER_STRINGS)] + [f"{c} int" for c in HEADER_INTS]
     + [f"{c} double" for c in HEADER_DOUBLES] + ["PixelSpacing array<double>"])
+_ARROW_SCHEMA = pa.schema(
+    [(c, pa.string()) for c in (*LOCATION, *HEADER_STRINGS)] + [(c, pa.int32()) for c in HEADER_INTS]
+    + [(c, pa.float64()) for c in HEADER_DOUBLES] + [("PixelSpacing", pa.list_(pa.float64())), ("problem", pa.string())])
 
-Extractor = Callable[[bytes], dict | None]
+READ_AHEAD = 1 << 15
 
 
-def pydicom_extractor() -> Extractor:
-    """Extractor reading one DICOM file with pydicom, pixel data skipped."""
-    strings, ints, doubles = HEADER_STRINGS, HEADER_INTS, HEADER_DOUBLES
+def _open_file(path: str) -> BinaryIO:
+    storage, inner = open_storage(path)
+    return io.BufferedReader(storage.open_input_file(inner), READ_AHEAD)
 
-    def extract(content: bytes) -> dict | None:
-        import io
-
-        import pydicom
-
-        try:
-            ds = pydicom.dcmread(io.BytesIO(content), stop_before_pixels=True)
-        except Exception:
-            return None
-        converters = {**dict.fromkeys(strings, str), **dict.fromkeys(ints, int), **dict.fromkeys(doubles, float),
-                      "PixelSpacing": lambda values: [float(v) for v in values]}
-        out: dict = {}
-        for name, convert in converters.items():
-            value = getattr(ds, name, None)
-            try:
-                out[name] = None if value is None or value == "" else convert(value)
-            except (TypeError, ValueError):  # one malformed field leaves the others
-                out[name] = None
-        return out
-
-    return extract
-
-
-def _extract_batches(extractor: Extractor) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    columns = ["study", "subject", "session_dir", "path", *HEADER_STRINGS, *HEADER_INTS,
-               *HEADER_DOUBLES, "PixelSpacing", "problem"]
-    ints = HEADER_INTS
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import pandas as pd
 
+def _header_reader(open_image: Callable[[object], BinaryIO]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``mapInArrow`` function; the last column is what ``open_image`` opens, the others are the file's location."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for rec in batch.itertuples(index=False):
+            for *location, image in zip(*batch.columns):
+                row = dict(zip(LOCATION, (x.as_py() for x in location)))
                 try:
-                    fields = extractor(rec.content) or {"problem": "unreadable"}
-                except Exception as error:
-                    fields = {"problem": f"{type(error).__name__}: {error}"}
-                rows.append({"study": rec.study, "subject": rec.subject,
-                             "session_dir": rec.session_dir, "path": rec.path,
-                             **{c: fields.get(c) for c in columns[4:]}})
-            frame = pd.DataFrame(rows, columns=columns)
-            for c in ints:
-                frame[c] = frame[c].astype("Int32")
-            yield frame
-    return run
-
-
-def read_image_headers(spark: SparkSession, files_glob: str, root: str = DEFAULT_ROOT,
-                       extractor: Extractor | None = None) -> DataFrame:
-    """Header table of the readable files that :func:`scan_image_files` finds."""
-    return scan_image_files(spark, files_glob, root, extractor).where(F.col("problem").isNull()).drop("problem")
-
-
-def scan_image_files(spark: SparkSession, files_glob: str, root: str = DEFAULT_ROOT,
-                     extractor: Extractor | None = None) -> DataFrame:
-    """Header fields of image files ``<root>/<area>/<study>/<subject>/mri/raw/<session>/.../*.dcm``.
-
-    Every file has a row; ``problem`` says why a file can't be read and is
-    null for the others.
-
-    Files are distributed over tasks by ``binaryFile`` splits; each Python
-    worker parses its files one at a time, so memory holds one batch of file
-    contents, never a session.
+                    with open_image(image.as_py()) as stream:
+                        row |= header_fields(stream)
+                except UnreadableHeader as reason:
+                    row["problem"] = str(reason)
+                rows.append(row)
+            yield pa.RecordBatch.from_pylist(rows, _ARROW_SCHEMA)
+    return read
+
+
+def image_headers(files: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:
+    """Header fields of image files ``<root>/<area>/<study>/<subject>/mri/raw/<session>/.../<name>.dcm``.
+
+    ``files`` has ``path`` and, if the files' bytes are at hand, ``content``; otherwise the tasks
+    open each path.  Hidden files and other names are left out.  Every other file has a row;
+    ``problem`` says why one can't be read: ``format`` (no DICOM file), ``syntax`` (an encoding that is not
+    supported) or ``damaged`` (it ends inside an element before the pixel data), and is null for the others.
     """
-    extractor = extractor or pydicom_extractor()
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
-             .option("pathGlobFilter", "*.dcm").load(files_glob))
-    path = F.regexp_replace("path", r"^file:", "")
-    parts = relative_parts(path, root)
-    located = files.select(
-        part(parts, 1).alias("study"), part(parts, 2).alias("subject"),
-        F.concat_ws("/", F.lit(root.rstrip("/")), F.slice(parts, 1, 6)).alias("session_dir"),
-        path.alias("path"), "content")
-    return located.mapInPandas(_extract_batches(extractor), f"{HEADER_SCHEMA}, problem string")
-
-
-def scan_imaging_headers(headers: DataFrame) -> DataFrame:
-    """The header table with one row per image file (copies of a path collapse)."""
-    return headers.dropDuplicates(["path"])
+    parts = relative_parts("path", root)
+    session = F.concat_ws("/", F.lit(root.rstrip("/")), F.slice(parts, 1, 6))
+    images = files.where((F.size(parts) >= 7) & (part(parts, 3) == "mri") & (part(parts, 4) == "raw")
+                         & F.col("path").endswith(".dcm") & ~is_hidden("path"))
+    content = "content" if "content" in files.columns else "path"
+    located = images.select(part(parts, 1).alias("study"), part(parts, 2).alias("subject"), session.alias("session_dir"), "path",
+                            F.col(content).alias("_image"))
+    reader = _header_reader(io.BytesIO if content == "content" else _open_file)
+    return located.mapInArrow(reader, f"{HEADER_SCHEMA}, problem string")

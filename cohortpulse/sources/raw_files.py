@@ -1,13 +1,14 @@
 """The raw files of a study as rows of its tables.
 
-A table of files (``path, content``) holds phone CSV files, wrist-recorder
-exports, form exports and consent sheets.  One pass reads each file once and
+A table of files (``path, content``), or a listing of them (``path``), holds phone CSV files, wrist-recorder
+exports, form exports and consent sheets.  One pass reads all files and
 writes all rows to a Parquet table, partitioned by the study table that they
 belong to and by ``problem``, so that what can't be used lies apart with its
 reason:
 
-* ``damaged``: a gzip file that can't be unpacked;
-* ``header``: a CSV file that is empty or lacks its main column;
+* ``empty``: a file without any byte, as stored or once unpacked;
+* ``damaged``: a gzip file that can't be unpacked to its end;
+* ``header``: a CSV file that lacks its main column;
 * ``blank``, ``fields``: a CSV line without text, or with more fields than the header.
 
 CSV columns go by name: a header name stands for the table column that it
@@ -18,15 +19,23 @@ from __future__ import annotations
 
 import csv
 import gzip
+import io
+import itertools
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator, Sequence
+from typing import BinaryIO
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortpulse.functions.paths import DEFAULT_ROOT, last_part, part, relative_parts
+from cohortpulse.functions.calendar import parse_iso_utc
+from cohortpulse.functions.paths import DEFAULT_ROOT, is_hidden, last_part, part, relative_parts
+from cohortpulse.sources.sensor import usable_path
 from cohortpulse.sources.tables import PHONE_TABLES, TABLE_SCHEMAS
+from cohortpulse.sources.tree import open_storage
 from cohortpulse.sources.wearable import NUMBER
 
 # Tables of the phone streams; every other stream is one of phone events.
@@ -35,6 +44,7 @@ STREAM_TABLES = {
     "calls": "phone_calls", "texts": "phone_texts", "bluetooth": "phone_radio", "wifi": "phone_radio",
 }
 BATCH_ROWS = 20_000
+BLOCK_BYTES = 1 << 20
 
 
 def _columns(table: str) -> dict[str, str]:
@@ -57,77 +67,176 @@ def table_of_file(path: str = "path", root: str = DEFAULT_ROOT) -> Column:
             .when(kind == "phone", phone).when(kind == "actigraphy", F.lit("wearable_lines")).when(kind == "surveys", F.lit("watch_forms")))
 
 
-def _file_reader(columns: tuple[str, ...], batch_rows: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+class FileRows:
     """``mapInArrow`` function that reads files (source, path, content) into rows.
 
-    Its helpers are inside, so that executors need no copy of this library.
+    Files are unpacked and read in blocks of lines, and a block becomes columns at once, so
+    memory holds a block however large the file.  A packed file is read twice, the first
+    time to see that it is whole.
     """
-    schema = pa.schema([("source", pa.string()), ("path", pa.string()), ("line_no", pa.int32()), ("problem", pa.string()),
-                        ("line", pa.string()), *((name, pa.string()) for name in columns)])
 
-    def fields_of(line: str) -> list[str]:
-        fields = next(csv.reader([line], skipinitialspace=True)) if '"' in line else line.split(",")
-        return [field.lstrip() for field in fields]
+    def __init__(self, columns: Sequence[str], by_path: bool) -> None:
+        self.columns, self.by_path = tuple(columns), by_path
+        self.schema = pa.schema([("source", pa.string()), ("path", pa.string()), ("line_no", pa.int32()), ("problem", pa.string()),
+                                 ("line", pa.string()), *((name, pa.string()) for name in self.columns)])
 
-    def csv_rows(lines: list[str], main_column: str) -> Iterator[dict]:
-        names = [name.rstrip().lower().replace(" ", "_") for name in fields_of(lines[0])] if lines else []
+    def open(self, path: str, content: bytes | None) -> BinaryIO:
+        """The file's bytes, unpacked."""
+        if self.by_path:
+            storage, inner = open_storage(path)
+            stream = storage.open_input_file(inner)
+        else:
+            stream = io.BytesIO(content or b"")
+        return gzip.GzipFile(fileobj=stream) if path.endswith(".gz") else stream
+
+    def blocks(self, stream: BinaryIO) -> Iterator[list[str]]:
+        """The lines in turn, some at a time, without their ends."""
+        rest, first = b"", True
+        while True:
+            block = stream.read(BLOCK_BYTES)
+            whole, newline, rest = (rest + block).rpartition(b"\n") if block else (rest, b"", b"")
+            if whole or newline:
+                text = whole.decode("utf-8", "replace")
+                yield [line.removesuffix("\r") for line in (text.removeprefix("\ufeff") if first else text).split("\n")]
+                first = False
+            if not block:
+                return
+
+    def batch(self, count: int, **columns: object) -> pa.RecordBatch:
+        """Rows with the given columns, each an array or one value for all; others are null."""
+        arrays = []
+        for field in self.schema:
+            value = columns.get(field.name)
+            arrays.append(value if isinstance(value, pa.Array) else pa.repeat(pa.scalar(value, field.type), count))
+        return pa.RecordBatch.from_arrays(arrays, schema=self.schema)
+
+    def csv_batches(self, blocks: Iterator[list[str]], main_column: str, labels: dict[str, str]) -> Iterator[pa.RecordBatch]:
+        header = next(blocks, [""])
+        names = [name.rstrip().lower().replace(" ", "_") for name in split_line(header.pop(0))]
         if main_column not in names:
-            yield {"problem": "header"}
+            yield self.batch(1, problem="header", **labels)
             return
-        known = [(place, name) for place, name in enumerate(names) if name in columns]
-        for number, line in enumerate(lines[1:], 2):
-            fields = fields_of(line)
-            if not line.strip():
-                yield {"line_no": number, "problem": "blank"}
-            elif len(fields) > len(names):
-                yield {"line_no": number, "problem": "fields", "line": line}
-            else:
-                yield {"line_no": number, **{name: fields[place] or None for place, name in known if place < len(fields)}}
+        places = {name: place for place, name in enumerate(names) if name in self.columns}
+        number = 2
+        for lines in itertools.chain([header], blocks):
+            text = pa.array(lines, pa.string())
+            numbers = pa.array(np.arange(number, number + len(lines), dtype=np.int32))
+            number += len(lines)
+            quoted = pc.match_substring(text, '"')
+            for chosen, split in ((pc.invert(quoted), lambda x: pc.split_pattern(x, ",")),
+                                  (quoted, lambda x: pa.array([split_line(line) for line in x.to_pylist()], pa.list_(pa.string())))):
+                part, places_in_file = text.filter(chosen), numbers.filter(chosen)
+                if len(part):
+                    yield from self.field_batches(part, places_in_file, split(part), len(names), places, labels)
 
-    def rows_of(source: str, path: str, content: bytes) -> Iterator[dict]:
+    def field_batches(self, lines: pa.Array, numbers: pa.Array, fields: pa.ListArray, most: int, places: dict[str, int],
+                      labels: dict[str, str]) -> Iterator[pa.RecordBatch]:
+        """Rows of split lines; blank lines and those with more fields than the header apart."""
+        blank = pc.equal(pc.utf8_trim_whitespace(lines), "")
+        over = pc.and_not(pc.greater(pc.list_value_length(fields), most), blank)
+        for problem, which in (("blank", blank), ("fields", over)):
+            if count := pc.sum(which).as_py():
+                yield self.batch(count, problem=problem, line_no=numbers.filter(which), line=None if problem == "blank" else lines.filter(which), **labels)
+        good = pc.invert(pc.or_(blank, over))
+        fields, numbers = fields.filter(good), numbers.filter(good)
+        if not len(fields):
+            return
+        sizes = pc.list_value_length(fields).to_numpy()
+        first, values = np.cumsum(sizes) - sizes, fields.flatten()
+        columns = {}
+        for name, place in places.items():
+            value = pc.utf8_ltrim_whitespace(values.take(pa.array(first + place, mask=sizes <= place)))
+            columns[name] = pc.if_else(pc.equal(value, ""), pa.scalar(None, pa.string()), value)
+        yield self.batch(len(fields), line_no=numbers, **columns, **labels)
+
+    def file_batches(self, source: str, path: str, content: bytes | None) -> Iterator[pa.RecordBatch]:
+        labels = {"source": source, "path": path}
         try:
-            text = (gzip.decompress(content) if path.endswith(".gz") else content).decode("utf-8", "replace").removeprefix("\ufeff")
+            with self.open(path, content) as stream:
+                empty = not stream.read(1)
+                while path.endswith(".gz") and stream.read(BLOCK_BYTES):
+                    pass
         except (EOFError, OSError, zlib.error):
-            yield {"problem": "damaged"}
+            yield self.batch(1, problem="damaged", **labels)
             return
-        if source == "watch_forms":
-            yield {"line": text}
+        if empty:
+            yield self.batch(1, problem="empty", **labels)
             return
-        lines = [line.removesuffix("\r") for line in text.removesuffix("\n").split("\n")] if text else []
-        if source == "wearable_lines":
-            yield from ({"line_no": number, "line": line} for number, line in enumerate(lines, 1))
-        else:
-            yield from csv_rows(lines, "subject_id" if source == "consent_sheet" else "utc_time")
+        with self.open(path, content) as stream:
+            if source == "watch_forms":
+                yield self.batch(1, line=stream.read().decode("utf-8", "replace").removeprefix("\ufeff"), **labels)
+            elif source == "wearable_lines":
+                number = 1
+                for lines in self.blocks(stream):
+                    numbers = pa.array(np.arange(number, number + len(lines), dtype=np.int32))
+                    yield self.batch(len(lines), line_no=numbers, line=pa.array(lines, pa.string()), **labels)
+                    number += len(lines)
+            else:
+                yield from self.csv_batches(self.blocks(stream), "subject_id" if source == "consent_sheet" else "utc_time", labels)
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        csv.field_size_limit(1 << 31)
-        rows = []
+    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows of all files; small files share a batch."""
+        waiting, count = [], 0
         for batch in batches:
-            for source, path, content in zip(*(batch.column(i) for i in range(3))):
-                for row in rows_of(source.as_py(), path.as_py(), content.as_py() or b""):
-                    rows.append({"source": source.as_py(), "path": path.as_py(), **row})
-                    if len(rows) == batch_rows:
-                        yield pa.RecordBatch.from_pylist(rows, schema)
-                        rows = []
-        if rows:
-            yield pa.RecordBatch.from_pylist(rows, schema)
-    return read
+            for row in zip(*batch.columns):
+                for found in self.file_batches(*(x.as_py() for x in row)):
+                    waiting.append(found)
+                    count += found.num_rows
+                    if count >= BATCH_ROWS:
+                        yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
+                        waiting, count = [], 0
+        if waiting:
+            yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
 
 
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """All files below a folder as ``path, content``; files without any byte are not listed."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return files.select(F.regexp_replace("path", r"^file:", "").alias("path"), "content")
+def split_line(line: str) -> list[str]:
+    """The fields of a CSV line without leading white space; quoted ones may hold commas."""
+    if '"' not in line:
+        return [field.lstrip() for field in line.split(",")]
+    csv.field_size_limit(1 << 31)
+    return [field.lstrip() for field in next(csv.reader([line], skipinitialspace=True))]
+
+
+def file_rows(files: DataFrame, source: Column, columns: Sequence[str] = CSV_COLUMNS) -> DataFrame:
+    """Rows of ``files``: source, path, line_no, problem, line and the CSV ``columns``, all text.
+
+    ``source`` names the study table that a file's rows belong to.  Without the column ``content``,
+    tasks open the files by ``path``.
+    """
+    by_path = "content" not in files.columns
+    schema = "source string, path string, line_no int, problem string, line string, " + ", ".join(f"{name} string" for name in columns)
+    content = F.lit(None).cast("binary") if by_path else F.col("content")
+    return files.select(source.alias("source"), "path", content.alias("content")).mapInArrow(FileRows(columns, by_path), schema)
 
 
 def write_file_rows(files: DataFrame, path: str, root: str = DEFAULT_ROOT) -> DataFrame:
-    """Read ``files`` (path, content), write their rows to the table at ``path`` in place of its earlier rows, and return it."""
-    schema = "source string, path string, line_no int, problem string, line string, " + ", ".join(f"{name} string" for name in CSV_COLUMNS)
-    rows = (files.select(table_of_file(root=root).alias("source"), "path", "content").where(F.col("source").isNotNull())
-            .mapInArrow(_file_reader(CSV_COLUMNS, BATCH_ROWS), schema))
+    """Read ``files`` (path and perhaps content), write their rows to the table at ``path`` in place of its earlier rows, and return it."""
+    source = table_of_file(root=root)
+    rows = file_rows(files.where(source.isNotNull()), source)
     # Every partition is replaced, also those that have no rows this time.
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("source", "problem").parquet(path))
-    return files.sparkSession.read.schema(schema).parquet(path)
+    return files.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def file_intake(files: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:
+    """What became of each phone sensor file among ``files`` (path and perhaps content).
+
+    ``status`` is ``empty``, ``damaged``, ``no_time`` (the header has no ``UTC time``) or ``read``.
+    ``data_lines`` counts the lines below the header that aren't blank, ``observations`` those with a valid time
+    and no more fields than the header; ``first_ts`` and ``last_ts`` are the span of their times.
+    """
+    files = files.where(F.col("path").rlike(usable_path(root)) & ~is_hidden("path"))
+    rows = file_rows(files, F.lit("phone_events"), ("utc_time",))
+    problem, ts = F.col("problem"), F.when(F.col("problem").isNull(), parse_iso_utc("utc_time"))
+    # A file without data lines has no rows, so each file adds one of its own.
+    listed = files.select("path", F.lit("").alias("problem"), F.lit(None).cast("timestamp_ntz").alias("ts"))
+    unread = F.max(F.when(problem.isin("empty", "damaged"), problem).when(problem == "header", "no_time"))
+    parts = relative_parts("path", root)
+    return (rows.select("path", "problem", ts.alias("ts")).unionByName(listed).groupBy("path").agg(
+        F.coalesce(unread, F.lit("read")).alias("status"), F.count_if(problem.isNull() | (problem == "fields")).alias("data_lines"),
+        F.count("ts").alias("observations"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+        .select("path", *[part(parts, place).alias(name) for name, place in (("study", 1), ("subject", 2), ("device_id", 5), ("stream", 6))],
+                "status", "data_lines", "observations", "first_ts", "last_ts"))
 
 
 def study_table(rows: DataFrame, name: str, root: str = DEFAULT_ROOT) -> DataFrame:

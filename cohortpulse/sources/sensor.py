@@ -55,11 +55,11 @@ def _reason(root: str) -> F.Column:
             .when(F.col("_ts").isNull(), F.lit("time")))
 
 
-def _usable_path(root: str, streams: tuple[str, ...] | None = None) -> str:
+def usable_path(root: str, streams: tuple[str, ...] | None = None) -> str:
     """One pattern for a usable path: layout, stream and file name together."""
     stream = "[^/]*" if streams is None else "(" + "|".join(re.escape(s) for s in streams) + ")"
     return ("^" + re.escape(root.rstrip("/")) + r"/[^/]*/[^/]*/[^/]*/phone/raw/[^/]*/" + stream
-            + r"/\d{4}-\d{2}-\d{2} \d{2}_\d{2}_\d{2}\.csv(\.gz)?$")
+            + r"/\d{4}-\d{2}-\d{2} \d{2}_\d{2}_\d{2}\.csv(\.gz)?\z")
 
 
 def sensor_observations(raw: DataFrame, source: str, root: str = DEFAULT_ROOT,
@@ -93,7 +93,7 @@ def sensor_observations(raw: DataFrame, source: str, root: str = DEFAULT_ROOT,
 
 
 def _usable(root: str, streams: tuple[str, ...] | None = None) -> F.Column:
-    return (~is_hidden("path") & F.col("path").rlike(_usable_path(root, streams))
+    return (~is_hidden("path") & F.col("path").rlike(usable_path(root, streams))
             & parse_iso_utc("utc_time").isNotNull())
 
 

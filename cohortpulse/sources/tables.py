@@ -22,6 +22,9 @@ TABLE_SCHEMAS = {
     "wearable_lines": "path string, line_no int, line string",
     "watch_forms": "path string, body string",
     "study_files": "path string, content binary",
+    "image_files": "path string, content binary",
+    "phone_identifiers": f"{_PHONE}, hashed_mac string, hashed_phone_number string, device_os string, os_version string, "
+                         "manufacturer string, model string, app_version string",
 }
 
 

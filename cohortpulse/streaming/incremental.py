@@ -109,7 +109,9 @@ def run_incremental(spark: SparkSession, source_dir: str, consent_sheet: DataFra
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     updater = MotionCountsUpdater(state_dir, consent_sheet)
-    query = (reader.parquet(source_dir).writeStream
+    # A file stream takes a single file only as a pattern; this one fits the path itself.
+    source = source_dir.rstrip("/")
+    query = (reader.parquet(f"{source[:-1]}[{source[-1]}]").writeStream
              .foreachBatch(updater)
              .option("checkpointLocation", f"{state_dir.rstrip('/')}/checkpoint")
              .trigger(availableNow=True).start())

@@ -95,7 +95,7 @@ def test_unusable_files_and_lines_are_kept_apart(spark, scratch_dir):
     problems = rows.where("problem is not null").select(name, "line_no", "problem").collect()
     assert {tuple(r) for r in problems} == {
         ("plain.csv", 3, "blank"), ("plain.csv", 4, "fields"), ("cut.csv.gz", None, "damaged"),
-        ("empty.csv", None, "header"), ("headless.csv", None, "header")}
+        ("empty.csv", None, "empty"), ("headless.csv", None, "header")}
     read = raw_files.study_table(rows, "phone_motion").select(name, "utc_time", "x").collect()
     assert sorted(map(tuple, read), key=str) == [
         ("packed.csv.gz", "2024-01-05T14:03:07", 1.0), ("plain.csv", "2024-01-05T14:03:07", 2.5),

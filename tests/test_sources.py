@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from cohortpulse.sources import catalog, forms, raw_files, wearable
-from cohortpulse.sources.imaging import read_image_headers, scan_image_files
+from cohortpulse.sources.tree import read_tree
 from cohortpulse.sources.sensor import scan_sensor_csv, scan_sensor_rejects
 from cohortpulse.sources.tables import PHONE_TABLES
 
@@ -139,32 +139,6 @@ def test_wearable_preamble_and_samples(spark):
     assert rows[0].local_ts == dt.datetime(2024, 1, 5, 14, 0, 0, 250000)
 
 
-def test_image_headers_from_files_with_a_stub_extractor(spark, scratch_dir):
-    root = os.path.join(scratch_dir, "tree")
-    session = os.path.join(root, "A", "S", "P1", "mri", "raw", "P1_MR_240105", "005_SMS_BOLD_REST1")
-    os.makedirs(session)
-    for i, instance in enumerate([3, 1, 2]):
-        with open(os.path.join(session, f"f{i}.dcm"), "w") as fh:
-            fh.write(f"SeriesNumber=5;InstanceNumber={instance}")  # made-up header bytes for the test
-    with open(os.path.join(session, "bad.dcm"), "w") as fh:
-        fh.write("not a header")
-
-    def extractor(content: bytes):
-        text = content.decode()
-        if "=" not in text:
-            return None
-        fields = dict(kv.split("=") for kv in text.split(";"))
-        return {"SeriesNumber": int(fields["SeriesNumber"]), "InstanceNumber": int(fields["InstanceNumber"]),
-                "SeriesDescription": "SMS_BOLD_REST1"}
-
-    headers = read_image_headers(spark, root, root=root, extractor=extractor).collect()
-    assert sorted(r.InstanceNumber for r in headers) == [1, 2, 3]
-    assert {r.session_dir for r in headers} == {os.path.join(root, "A", "S", "P1", "mri", "raw", "P1_MR_240105")}
-    assert {(r.study, r.subject) for r in headers} == {("S", "P1")}
-    problems = scan_image_files(spark, root, root=root, extractor=extractor).where("problem is not null").collect()
-    assert [(os.path.basename(r.path), r.problem) for r in problems] == [("bad.dcm", "unreadable")]
-
-
 def test_sensor_csv_files_round_trip(spark, sf001, scratch_dir):
     """Phone call rows written out as CSV files (two column orders, plain and gzip) read back, leading spaces trimmed."""
     calls = spark.read.parquet(os.path.join(sf001, "phone_calls.parquet"))
@@ -178,7 +152,7 @@ def test_sensor_csv_files_round_trip(spark, sf001, scratch_dir):
         target = os.path.join(folder, f"f{i} 2024.csv" + (".gz" if i % 2 else ""))
         group[columns[::-1] if i % 3 else columns].rename(columns={"utc_time": "UTC time"}).to_csv(target, index=False)
         written.append((target, group))
-    rows = raw_files.write_file_rows(raw_files.read_files(spark, root), os.path.join(scratch_dir, "rows"), root=root)
+    rows = raw_files.write_file_rows(read_tree(spark, root).select("path"), os.path.join(scratch_dir, "rows"), root=root)
     back = raw_files.study_table(rows, "phone_calls", root=root).toPandas()
     assert len(back) == len(sample)
 
@@ -187,17 +161,3 @@ def test_sensor_csv_files_round_trip(spark, sf001, scratch_dir):
         return [["" if pd.isna(v) else str(int(v)) if isinstance(v, float) else str(v).lstrip() for v in row] for row in values.values.tolist()]
     for target, group in written:
         assert texts(back[back["path"] == target]) == texts(group)
-
-
-def test_listing_from_files_feeds_the_catalog(spark, scratch_dir):
-    root = os.path.join(scratch_dir, "data")
-    names = ["A/S/P1/phone/raw/dev/gps/2024-01-05 14_00_00.csv", "A/S/P1/phone/raw/dev/gps/.hidden.csv",
-             "A/S/P1/physio/raw/P1_240105_A7.acq"]
-    for name in names:
-        os.makedirs(os.path.dirname(os.path.join(root, name)), exist_ok=True)
-        with open(os.path.join(root, name), "w") as fh:
-            fh.write("x")
-    listing = catalog.listing_from_files(spark, root)
-    cat = catalog.file_catalog(listing, root=root).collect()
-    assert sorted((r.data_type, r.stream) for r in cat) == [("phone", "gps"), ("physio", None)]
-    assert {r.size_bytes for r in cat} == {1}

@@ -5,6 +5,8 @@ from __future__ import annotations
 import gzip
 import os
 import re
+import subprocess
+import sys
 from functools import partial
 
 import pandas as pd
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 from cohortpulse.plans import phone_sql, reports, study
 from cohortpulse.sources import raw_files
 from cohortpulse.sources.tables import PHONE_TABLES, TABLE_SCHEMAS
+from cohortpulse.sources.tree import read_tree
 from tests.oracle import assert_same_rows, duck_query, rows_of
 from tests.test_study_report import expected_report
 
@@ -102,3 +105,47 @@ def test_unusable_files_and_lines_are_kept_apart(spark, scratch_dir):
         ("plain.csv", "2024-01-05T14:03:09", None), ("text.csv", "2024-01-05T14:03:07", None)]
     again = raw_files.write_file_rows(table.where(name == "packed.csv.gz"), f"{scratch_dir}/rows")
     assert again.count() == 1
+
+
+def test_intake_tells_what_became_of_each_file(spark, scratch_dir):
+    """Made-up files in a folder, opened by the tasks that read them."""
+    folder = f"{scratch_dir}/data/G/ORCA/OR1/phone/raw/dev/gps"
+    os.makedirs(folder)
+    lines = b"x, UTC time\r\n1, 2024-01-05T14:03:07.5\r\n \r\n2,soon\r\n3, 2024-01-05T13:00:00,4\r\n4,2024-01-05T14:00:00\n4,2024-01-05T14:00:00"
+    packed = gzip.compress(lines)
+    files = {"00": lines, "01": b"", "02": b"x,y\n1,2\n", "03": b"UTC time\n", "04": b"\n1"}
+    packed_files = {"05": packed, "06": packed[:-9], "07": gzip.compress(b""), "08": b"", "09": b"no gzip"}
+    names = {f"2024-01-05 14_00_{n}.csv": content for n, content in files.items()}
+    names |= {f"2024-01-05 14_00_{n}.csv.gz": content for n, content in packed_files.items()}
+    for name, content in [*names.items(), ("._2024-01-05 14_00_00.csv", lines), ("other.csv", lines)]:
+        with open(f"{folder}/{name}", "wb") as file:
+            file.write(content)
+    root = f"{scratch_dir}/data"
+    found = {row.path[-9:].removesuffix(".gz")[-6:-4] if row.path.endswith(".gz") else row.path[-6:-4]: row
+             for row in raw_files.file_intake(read_tree(spark, root).select("path"), root).collect()}
+    assert len(found) == len(names)
+    assert {n: (row.status, row.data_lines, row.observations) for n, row in found.items()} == {
+        "00": ("read", 5, 3), "05": ("read", 5, 3), "01": ("empty", 0, 0), "07": ("empty", 0, 0), "08": ("empty", 0, 0), "03": ("read", 0, 0),
+        "02": ("no_time", 0, 0), "04": ("no_time", 0, 0), "06": ("damaged", 0, 0), "09": ("damaged", 0, 0)}
+    assert (str(found["05"].first_ts), str(found["00"].last_ts), found["05"].stream) == ("2024-01-05 14:00:00", "2024-01-05 14:03:07.500000", "gps")
+
+
+def test_memory_does_not_grow_with_the_file(tmp_path):
+    """A packed file of 400 MB of lines is read in a process that may take far less."""
+    path = str(tmp_path / "2024-01-05 14_00_00.csv.gz")
+    block = b"".join(b"%d,2024-01-05T14:03:07.%03d,1.5,2.5\n" % (i, i % 1000) for i in range(250_000))
+    with gzip.open(path, "wb", compresslevel=1) as file:
+        file.write(b"timestamp,UTC time,x,y\n")
+        for _ in range(40):
+            file.write(block)
+    script = (
+        "import resource, sys, pyarrow as pa\n"
+        "from cohortpulse.sources.raw_files import FileRows\n"
+        "before = resource.getrusage(resource.RUSAGE_SELF).ru_maxrss\n"
+        "batch = pa.RecordBatch.from_pydict({'source': ['phone_motion'], 'path': [sys.argv[1]], 'content': pa.array([None], pa.binary())})\n"
+        "rows = sum(found.num_rows for found in FileRows(('utc_time', 'x'), True)([batch]))\n"
+        "print(rows, (resource.getrusage(resource.RUSAGE_SELF).ru_maxrss - before) // 1024)\n")
+    said = subprocess.run([sys.executable, "-c", script, path], capture_output=True, text=True, check=True,
+                          env={**os.environ, "PYTHONPATH": os.path.dirname(os.path.dirname(os.path.abspath(__file__)))})
+    rows, megabytes = map(int, said.stdout.split())
+    assert rows == 10_000_000 and megabytes < 150

@@ -84,7 +84,8 @@ def path_templates(paths: DataFrame) -> DataFrame:
         named = rows.withColumn("_segment", here).join(names, [*node, "_segment"], "left")
         step = F.when(F.col("_segment").isNotNull(), F.concat(F.lit("/"), F.coalesce("_name", F.lit("*")))).otherwise("")
         rows = saved(named.select("_host", "_path", "_segments", F.concat("_template", step).alias("_template"), "_sums"))
-    purity = rows.groupBy(*node).agg(((F.sum("_sums.blocked") + 1) / (F.sum("_sums.labelled") + 2)).alias("purity"))
+    # Saved on its own, so that the join can split the rows of a large template.
+    purity = saved(rows.groupBy(*node).agg(((F.sum("_sums.blocked") + 1) / (F.sum("_sums.labelled") + 2)).alias("purity")))
     return rows.join(purity, node).select(F.col("_host").alias("host"), F.col("_path").alias("path"), F.col("_template").alias("template"), "purity")
 
 

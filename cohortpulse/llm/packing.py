@@ -30,6 +30,8 @@ from cohortpulse.llm.arrow import text_slices
 
 GROUP_PIECES = 512
 _KEPT_WORDS = 400_000
+#: The vocabulary's one token that stands for a string as a whole, wherever a text holds it.
+END_OF_TEXT = ("<|endoftext|>", 50256)
 
 #: How the vocabulary's tokenizer cuts a text into words before it merges bytes.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -60,6 +62,10 @@ class _Words(dict):
         return ids
 
     def ids(self, text: str) -> bytes:
+        if END_OF_TEXT[0] in text:
+            return array("I", [END_OF_TEXT[1]]).tobytes().join(map(self.ids, text.split(END_OF_TEXT[0])))
+        if not text:
+            return b""
         if "  " in text or text.endswith(" "):
             return self.encode(text)
         first, *rest = text.split(" ")

@@ -9,7 +9,7 @@ periods.
 Coverage is ``100 * (1 - occupied bins / bins from first to last)`` per
 participant.  Every bin gets an integer index, so "bins from first to last"
 is ``max - min + 1`` and no spine of empty bins is ever built; observations
-are first reduced to distinct seconds and then to minutes, and all eight
+are first reduced to minutes, each with a bitmap of its seconds, and all eight
 frequencies come from that reduced table.
 """
 
@@ -140,14 +140,14 @@ def missing_percent(obs: DataFrame, keys: Sequence[str] = PARTICIPANT,
     """``missing_pct`` per participant and frequency, rounded half-even to 3 places.
 
     Exact: occupied and spanned bin counts are integers and the percentage is
-    computed in decimal before rounding.  Seconds are counted per minute
-    first, so only minutes are copied for the longer frequencies.
+    computed in decimal before rounding.  The occupied seconds of a minute are the
+    bits of one number, so at most a row for each minute is shuffled.
     """
     loc = localize(obs, UTC, out_zone)
-    seconds = (loc.select(*keys, epoch_seconds("ts").alias("_sec"), F.to_date("local_ts").alias("_date"))
-               .distinct())
-    minutes = (seconds.groupBy(*keys, "_date", F.floor(F.col("_sec") / 60).alias("_minute"))
-               .agg(F.count("*").alias("_n"), F.min("_sec").alias("_first"), F.max("_sec").alias("_last")))
+    second = epoch_seconds("ts")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (second % 60).cast("int"))
+    minutes = (loc.groupBy(*keys, F.to_date("local_ts").alias("_date"), F.floor(second / 60).alias("_minute"))
+               .agg(F.bit_count(F.bit_or(bit)).alias("_n"), F.min(second).alias("_first"), F.max(second).alias("_last")))
 
     def entry(frequency: str, first: Column, last: Column, n: Column) -> Column:
         return F.struct(F.lit(frequency).alias("frequency"), first.cast("long").alias("first"),

@@ -40,15 +40,3 @@ def label_report(report: DataFrame, datatype: str | Column, category: str | Colu
     skip = set(head) | set(drop) | {"stream"} | set(keep)
     measures = [c for c in labelled.columns if c not in skip]
     return labelled.select(*head, *measures, *keep)
-
-
-def order_within_reports(report: DataFrame, report_keys: Sequence[str],
-                         order: Sequence[str] = ("day", "UTC_offset")) -> DataFrame:
-    """Co-locate each report and sort its rows: day, then offset as text, nulls first.
-
-    One shuffle by the report keys (every row of a report in one partition)
-    and a partition-local sort; no global order is imposed across reports.
-    """
-    return (report.repartition(*[F.col(k) for k in report_keys])
-            .sortWithinPartitions(*[F.col(k) for k in report_keys],
-                                  *[F.col(c).asc_nulls_first() for c in order]))

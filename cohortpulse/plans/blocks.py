@@ -53,7 +53,7 @@ def daily_sum(obs: DataFrame, consents: DataFrame, columns: Sequence[str],
     Sums are taken in decimal so that the rounded digit does not depend on the
     order rows are added in.
     """
-    sums = [round3(F.sum(F.col(c).cast("decimal(24,6)"))).cast("double").alias(f"{c}_sum")
+    sums = [round3(F.sum(F.col(c).cast("decimal(38,18)"))).cast("double").alias(f"{c}_sum")
             for c in columns]
     return summarize(obs, consents, [*sums, F.count("*").alias("rows")], keys=keys, fill_gaps=False)
 

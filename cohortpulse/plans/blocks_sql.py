@@ -32,8 +32,8 @@ SELECT * FROM done"""
 DAILY_SUM_SQL = _prefix("phone_events", "WHERE v.stream = 'ios_log'") + """
 done AS (
     SELECT study, subject, day, weekday, UTC_offset,
-           CAST(round_even(sum(CAST(battery AS DECIMAL(24, 6))), 3) AS DOUBLE) AS battery_sum,
-           CAST(round_even(sum(CAST(memory AS DECIMAL(24, 6))), 3) AS DOUBLE) AS memory_sum,
+           CAST(round_even(sum(CAST(battery AS DECIMAL(38, 18))), 3) AS DOUBLE) AS battery_sum,
+           CAST(round_even(sum(CAST(memory AS DECIMAL(38, 18))), 3) AS DOUBLE) AS memory_sum,
            count(*) AS rows
     FROM calo GROUP BY ALL)
 SELECT * FROM done"""

@@ -7,7 +7,7 @@ rows that a report can't use are written beside it, each with the reason.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,22 +30,22 @@ def _unusable_rows(table: str) -> Job:
     return lambda spark, tables_dir: sensor_rejects(read_table(spark, tables_dir, table), table)
 
 
-def write_report(report: DataFrame, path: str, datatype: str, category: str | None = None) -> DataFrame:
+def write_report(report: DataFrame, path: str, datatype: str, category: str | None = None, order: Sequence[str] = ()) -> DataFrame:
     """Replace all reports at ``path`` and return the new ones; without a ``category``, the stream names it."""
     labels = {"datatype": F.lit(datatype), "category": F.lit(category) if category else F.col("stream")}
     labelled = report.withColumns({name: value for name, value in labels.items() if name not in report.columns})
-    return replace_all(labelled, path).select(*report.columns)
+    return replace_all(labelled, path, order=order).select(*report.columns)
 
 
-def _written(job: Job, datatype: str, category: str | None = None, rejects: Job | None = None) -> Job:
-    """``job`` with its report written, and its ``rejects`` at the same time."""
+def _written(job: Job, datatype: str, category: str | None = None, rejects: Job | None = None, order: Sequence[str] = ()) -> Job:
+    """``job`` with its report written, in ``order`` if given, and its ``rejects`` at the same time."""
     def run(spark: SparkSession, tables_dir: str) -> DataFrame:
         name = job.__name__.removeprefix("_").removesuffix("_job")
         with ThreadPoolExecutor(1) as beside:
             if rejects:
                 unusable = beside.submit(lambda: rejects(spark, tables_dir).write.mode("overwrite").parquet(
                     output_dir(spark, f"{name}_rejects", tables_dir)))
-            found = write_report(job(spark, tables_dir), output_dir(spark, name, tables_dir), datatype, category)
+            found = write_report(job(spark, tables_dir), output_dir(spark, name, tables_dir), datatype, category, order)
             if rejects:
                 unusable.result()
         return found
@@ -64,7 +64,7 @@ def _motion_daily_from_files_job(spark: SparkSession, tables_dir: str) -> DataFr
 
 motion_daily = _written(phone.motion_daily_job, "phone", rejects=_unusable_rows("phone_motion"))
 motion_daily_from_files = _written(_motion_daily_from_files_job, "phone")
-motion_seconds = _written(phone.motion_seconds_job, "phone")
+motion_seconds = _written(phone.motion_seconds_job, "phone", order=("day", "timeofday", "UTC_offset"))
 app_log_daily = _written(phone.app_log_daily_job, "phone", "app_log", rejects=_unusable_rows("phone_events"))
 calls_daily = _written(phone.calls_daily_job, "phone", "calls", rejects=_unusable_rows("phone_calls"))
 texts_daily = _written(phone.texts_daily_job, "phone", "texts", rejects=_unusable_rows("phone_texts"))

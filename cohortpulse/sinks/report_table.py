@@ -45,7 +45,9 @@ def write_report_table(reports: DataFrame, path: str, covered: DataFrame | None
     """Replace the written reports (and the ``covered`` ones) in the table at ``path``.
 
     ``reports`` carries the partition columns.  Rows are shuffled by report so
-    each report is one file, written by one task, in ``order`` if given.
+    each report is one file, written by one task.  With an ``order``, they are dealt by
+    ranges of report and order instead: a large report is spread over several files,
+    whose rows ascend from file to file by name.
     """
     rows = reports.withColumn(EMPTY_MARKER, F.lit(False))
     if covered is not None:
@@ -53,9 +55,14 @@ def write_report_table(reports: DataFrame, path: str, covered: DataFrame | None
         emptied = (covered.select(*partitions).distinct().join(present, list(partitions), "left_anti")
                    .withColumn(EMPTY_MARKER, F.lit(True)))
         rows = rows.unionByName(emptied, allowMissingColumns=True)
-    rows = rows.repartition(*[F.col(p) for p in partitions])
     if order:
-        rows = rows.sortWithinPartitions(*partitions, *[F.col(name).asc_nulls_first() for name in order])
+        # Sorting leaves out constant columns, and the writer would sort again, by report alone; so none may look constant.
+        nothing = F.left(F.spark_partition_id().cast("string"), F.lit(0))
+        rows = rows.withColumns({name: F.concat(name, nothing) for name in partitions})
+        places = [*[F.col(name) for name in partitions], *[F.col(name).asc_nulls_first() for name in order]]
+        rows = rows.repartitionByRange(*places).sortWithinPartitions(*places)
+    else:
+        rows = rows.repartition(*partitions)
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partitions).format(fmt).save(path))
 

@@ -18,14 +18,17 @@ from cohortpulse.session import shared_work_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents that are likely toxic."""
+    """Leave out documents that are likely toxic; null and empty texts stay, and repeated rows are each judged."""
     model = toxicity.train_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     rows = docs.select("text", F.struct(*docs.columns).alias("row"))
     return toxicity.score_toxicity(rows, model, carry=["row"]).where(F.col("score") < 0.3).select("row.*")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take passages out of documents that an earlier document holds too."""
+    """Take passages out of documents that an earlier document holds too.
+
+    No row goes, and null and empty texts stay as they are.
+    """
     others = [name for name in docs.columns if name != "text"]
     rows = docs.select("doc_id", "text", F.struct(*others).alias("row"))
     cleaned = line_chunks.remove_repeated_chunks(rows, carry=["row"])
@@ -34,19 +37,23 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep the first document of each group of near duplicates.
+
+    Texts without words, null ones included, are one such group.  Rows without a doc_id stay,
+    and so do all rows of a doc_id that is kept.
+    """
     groups = simhash.near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
     return docs.join(groups, "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_leaked_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents that repeat a benchmark item."""
+    """Leave out documents that repeat a benchmark item; null and empty texts repeat none."""
     leaks = decontamination.find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).select("doc_id").distinct()
     return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences of 1024 tokens."""
+    """Pack the documents into sequences of 1024 tokens; a null or empty text is the one token that ends it."""
     return packing.pack_documents(docs, os.environ["TOKENIZER_DIR"])
 
 

@@ -8,7 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from cohortpulse.llm import chat_format, decontamination, embedding_groups, line_chunks, mixing_model, packing, secret_scan, shards, simhash, toxicity
+from cohortpulse.llm import (
+    centroids, chat_format, decontamination, embedding_groups, line_chunks, mixing_model, packing, periodic_runs, secret_scan, shards, simhash,
+    toxicity, url_templates,
+)
 
 # Names that the operators use for their own columns.
 CLASHING = ("score", "key", "hash", "start", "end", "first", "found", "copies", "fingerprint", "component_id", "item_id", "ids", "secrets",
@@ -45,12 +48,16 @@ OPERATORS = {
     "model": lambda d, _: mixing_model.score_documents(d.withColumn("held_out", F.lit(False)), mixing_model.train_model(d)),
     "chat": lambda d, _: chat_format.reply_examples(d.selectExpr("doc_id as conv_id", "n_chars as turn", "source as role", "text", "hash", "said")
                                                     if "said" in d.columns else d.selectExpr("doc_id as conv_id", "n_chars as turn", "source as role", "text", "place")),
+    "runs": lambda d, _: periodic_runs.find_runs(d),
+    "urls": lambda d, _: url_templates.judge_urls(d.withColumnRenamed("text", "url"), [url_templates.Rule("block", "net", "/")], carry=["doc_id", "bucket"]),
+    "clusters": lambda d, _: centroids.cluster_vectors(d.withColumns({
+        "vec_id": F.col("doc_id"), "embedding": F.array(F.col("doc_id").cast("double"), F.length("text").cast("double"))}), clusters=3, size=2),
     "vectors": lambda d, _: embedding_groups.near_vectors(d.select(
         F.col("doc_id").alias("vec_id"), F.when(F.col("doc_id") > 2, F.array(F.lit(1.0), F.col("doc_id").cast("double"))).alias("embedding"),
         F.length("lang").alias("label"), "bucket", "first")),
 }
 #: Operators that give one row for each row, those without an id included.
-ROW_BY_ROW = {"secrets", "toxicity", "lines", "shards", "model"}
+ROW_BY_ROW = {"secrets", "toxicity", "lines", "shards", "model", "runs", "urls"}
 
 
 @pytest.mark.parametrize("name", OPERATORS)

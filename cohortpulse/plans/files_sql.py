@@ -82,7 +82,6 @@ INTERVIEW_CTE = r"""
 iv AS (
     SELECT path, study, subject, rest[1] AS folder, nrest, file_name, string_split(rest[1], '_') AS tok
     FROM cat WHERE data_type = 'onsite_interview' AND nrest >= 2 AND rest[1] <> subject
-                   AND rest[1] <> 'MGH Clinical Session Videos'
 ),
 iv_rule AS (
     SELECT *, CASE WHEN len(tok) >= 2 AND tok[1] = subject THEN 'subject'

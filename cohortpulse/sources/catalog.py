@@ -31,9 +31,6 @@ STAMPED_EXTENSIONS = {
 # Streams whose files sit directly in the stream folder (others: any depth).
 FLAT_STREAMS = ("gps", "devicemotion")
 
-# A top-level interview folder with this name holds archived copies, not sessions.
-INTERVIEW_ARCHIVE_NAMES = ("MGH Clinical Session Videos",)
-
 CATALOG_COLUMNS = ("path", "area", "study", "subject", "data_type", "device_id", "stream",
                    "file_name", "size_bytes", "modified_at")
 
@@ -172,13 +169,14 @@ def scan_session_files(listing: DataFrame, root: str = DEFAULT_ROOT) -> DataFram
 # ---------------------------------------------------------------------------
 
 def interview_fields(fields: DataFrame,
-                     archive_names: Sequence[str] = INTERVIEW_ARCHIVE_NAMES) -> DataFrame:
+                     archive_names: Sequence[str] = ()) -> DataFrame:
     """Add ``folder, rule, session_date, category`` and the flags
     ``_folder_ok`` (a dated session folder) and ``_interview_ok`` (a counted file).
 
     A folder is dated by the first rule whose pattern applies: token 0 is the
     subject (token 1 ``yymmdd``); the last token starts with ``MS`` (token 0
     ``yymmdd``); the name ends ``_clinical_session`` (token 1 month, day, year).
+    Folders named in ``archive_names`` hold copies and are no sessions.
     """
     fields = fields.withColumns({"_folder": part(F.col("_rest"), 0),
                                  "_dots": F.split(F.col("file_name"), r"\.")})
@@ -212,14 +210,14 @@ def interview_fields(fields: DataFrame,
 
 
 def scan_session_folders(listing: DataFrame, root: str = DEFAULT_ROOT,
-                         archive_names: Sequence[str] = INTERVIEW_ARCHIVE_NAMES) -> DataFrame:
+                         archive_names: Sequence[str] = ()) -> DataFrame:
     """One row per dated interview folder: ``study, subject, folder, rule, session_date``."""
     return (interview_fields(catalog_fields(listing, root), archive_names).where("_folder_ok")
             .select("study", "subject", "folder", "rule", "session_date").distinct())
 
 
 def interview_files(listing: DataFrame, root: str = DEFAULT_ROOT,
-                    archive_names: Sequence[str] = INTERVIEW_ARCHIVE_NAMES) -> DataFrame:
+                    archive_names: Sequence[str] = ()) -> DataFrame:
     """Counted interview files: ``path, study, subject, folder, category, session_date``."""
     return (interview_fields(catalog_fields(listing, root), archive_names).where("_interview_ok")
             .select("path", "study", "subject", "folder", "category", "session_date"))
@@ -230,7 +228,7 @@ def interview_files(listing: DataFrame, root: str = DEFAULT_ROOT,
 # ---------------------------------------------------------------------------
 
 def unmatched_files(listing: DataFrame, root: str = DEFAULT_ROOT,
-                    archive_names: Sequence[str] = INTERVIEW_ARCHIVE_NAMES) -> DataFrame:
+                    archive_names: Sequence[str] = ()) -> DataFrame:
     """Listed files that no name-based report counts: ``path, data_type, hidden``.
 
     ``data_type`` is the fifth segment after the leading empty one, whatever

@@ -76,7 +76,7 @@ def test_session_files_and_interview_folders(spark):
         "/data/P/S/X1/onsite_interview/raw/240106_x_MS1/b.wav.lock",
         "/data/P/S/X1/onsite_interview/raw/x_mar82024_clinical_session/c.mp4.lock",
         "/data/P/S/X1/onsite_interview/raw/X1/d.wav.lock",
-        "/data/P/S/X1/onsite_interview/raw/MGH Clinical Session Videos/e.wav.lock",
+        "/data/P/S/X1/onsite_interview/raw/Session archive/e.wav.lock",
         "/data/P/S/X1/onsite_interview/raw/notes_abc/f.wav.lock",
         "/data/P/S/X1/onsite_interview/raw/X1_240105/sub/g.wav.lock"])
     files = {r.path.rsplit("/", 1)[1]: r for r in catalog.scan_session_files(listing).collect()}
@@ -88,6 +88,8 @@ def test_session_files_and_interview_folders(spark):
     folders = {r.folder: (r.rule, r.session_date) for r in catalog.scan_session_folders(listing).collect()}
     assert folders == {"X1_240105": ("subject", dt.date(2024, 1, 5)), "240106_x_MS1": ("ms", dt.date(2024, 1, 6)),
                        "x_mar82024_clinical_session": ("clinical", dt.date(2024, 3, 8))}
+    without_archive = catalog.scan_session_folders(listing, archive_names=["X1_240105"]).collect()
+    assert {r.folder for r in without_archive} == set(folders) - {"X1_240105"}
     counted = {(r.category, r.session_date) for r in catalog.interview_files(listing).collect()}
     assert counted == {("wav", dt.date(2024, 1, 5)), ("wav", dt.date(2024, 1, 6)), ("mp4", dt.date(2024, 3, 8))}
     unmatched = {r.path.rsplit("/", 1)[1] for r in catalog.unmatched_files(listing).collect()}

@@ -131,17 +131,15 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text
     return documents.select(*carry, documents[text].alias("_text")).mapInArrow(score, schema)
 
 
-def train_toxicity(documents: DataFrame, labels: DataFrame, max_documents: int = 3000, max_pieces: int = 400_000,
-                   landmarks: int = 400) -> ToxicityModel:
+def train_toxicity(documents: DataFrame, labels: DataFrame, max_documents: int = 3000, landmarks: int = 400) -> ToxicityModel:
     """Train on ``labels`` (doc_id, toxic 0 or 1) of ``documents`` (doc_id, text).
 
-    At most ``max_documents`` of each label are read, and at most
-    ``max_pieces`` different pieces of them reach the driver.  As a label
-    holds for a document, not for its words, toxic examples are the pieces
-    that turn up in several toxic documents and hardly in clean ones.  A piece
-    with the same neighbours as in an earlier document doesn't count again, so
-    copied passages don't look like evidence.  Without any such piece the
-    model finds nothing toxic.
+    At most ``max_documents`` of each label are read, and the different pieces
+    of those reach the driver.  As a label holds for a document, not for its
+    words, toxic examples are the pieces that turn up in several toxic
+    documents and hardly in clean ones.  A piece with the same neighbours as in
+    an earlier document doesn't count again, so copied passages don't look like
+    evidence.  Without any such piece the model finds nothing toxic.
     """
     known = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     order = F.xxhash64("doc_id")
@@ -152,7 +150,7 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, max_documents: int =
             .groupBy("piece", "around", "toxic").agg(F.min("doc_id").alias("doc_id")))
     counts = (seen.groupBy("piece").agg(F.approx_count_distinct(F.when(F.col("toxic") == 1, F.col("doc_id"))).alias("toxic"),
                                         F.approx_count_distinct(F.when(F.col("toxic") == 0, F.col("doc_id"))).alias("clean"))
-              .orderBy(F.col("toxic").desc(), F.xxhash64("piece"), "piece").limit(max_pieces).toArrow())
+              .orderBy(F.col("toxic").desc(), F.xxhash64("piece"), "piece").toArrow())
     toxic, clean = (counts.column(name).to_numpy() for name in ("toxic", "clean"))
     words = counts.column("piece").combine_chunks()
     marked = np.flatnonzero((toxic >= 4) & (toxic > 20 * clean))

@@ -6,7 +6,9 @@ the word before it) and count how often each byte followed there in the
 training documents.  Their predictions are joined in the logistic domain with
 weights that a gate selects; the weights are learned online, in small steps
 over the training texts in their order, and a last table refines the joint
-prediction by what it turned out to be worth.
+prediction by what it turned out to be worth.  A text ends with a byte that
+UTF-8 never uses; it is predicted like any other, so the probabilities of all
+texts add up to one.
 
 Counts are kept by a 55-bit hash of the context and the byte that follows.
 Each block of text sends its different contexts to the tasks that add them up,
@@ -34,7 +36,8 @@ STEP = 0.2
 _LEAST = np.float32(0.02)  # added to each count
 _KEY_BITS = 63  # a context's hash and the byte that follows
 _ODD = np.uint64(0x9E3779B97F4A7C15)
-_SPACE = np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c"))
+_END = 255  # follows the last byte of each text
+_SPACE = np.isin(np.arange(256), [*b" \t\n\r\x0b\x0c", _END])
 _LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 _ONES = np.arange(256)[:, None] >> np.arange(7, -1, -1) & 1
 _NODES = (1 << np.arange(8)) | (np.arange(256)[:, None] >> np.arange(8, 0, -1))
@@ -105,7 +108,7 @@ def _binary(content: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 @dataclass
 class _Block:
-    """Some documents, what their words add up to, and the counts of their contexts."""
+    """Some documents, each with its end, what their words add up to, and the counts of their contexts."""
 
     head: np.ndarray
     data: np.ndarray
@@ -268,6 +271,7 @@ def _blocks(documents: DataFrame) -> DataFrame:
 
         for number, batch in enumerate(text_slices(batches, "text", BLOCK_BYTES)):
             data, offsets = text_bytes(batch.column("text"))
+            data, offsets = np.insert(data, offsets[1:], _END), offsets + np.arange(len(offsets))
             head = np.zeros(batch.num_rows, _HEAD)
             numbers = batch.column("doc_id")
             head["doc_id"], head["numbered"] = numbers.fill_null(0).to_numpy(), numbers.is_valid().to_numpy(zero_copy_only=False)
@@ -412,5 +416,5 @@ def _collect(batches: Iterator[pa.RecordBatch], model: MixingModel) -> Iterator[
         head = block.head
         numbers = pa.array(head["doc_id"], mask=head["numbered"] == 0)
         yield pa.RecordBatch.from_arrays([numbers, *(pa.array(x) for x in (
-            head["held_out"] == 1, block.tokens.astype(np.int64), block.known.astype(np.int64), block.logs, model.scores(block), head["bytes"],
+            head["held_out"] == 1, block.tokens.astype(np.int64), block.known.astype(np.int64), block.logs, model.scores(block), head["bytes"] - 1,
             (np.arange(len(head)) == 0) * block.words))], ["doc_id", "held_out", "n_tokens", "n_known", "logs", "score", "bytes", "words"])

@@ -77,3 +77,12 @@ def test_incremental_counts_absorb_late_files_and_resume(spark, sf001, scratch_d
     expected = phone.motion_daily_job(spark, sf001)
     assert first > 0
     assert rows_of(final.toPandas(), expected.columns) == rows_of(expected.toPandas(), expected.columns)
+
+
+def test_many_small_reports_are_written_by_several_tasks(spark, scratch_dir):
+    reports = spark.range(60).selectExpr("'S' as study", "concat('P', id) as subject", "'phone' as datatype", "'gyro' as category", "1 as day")
+    path = f"{scratch_dir}/many_reports"
+    write_report_table(reports, path)
+    files = glob.glob(f"{path}/**/*.parquet", recursive=True)
+    assert len(files) == 60
+    assert len({os.path.basename(file).split("-")[1] for file in files}) > 4

@@ -22,7 +22,9 @@ import gzip
 import io
 import itertools
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from typing import BinaryIO
 
 import numpy as np
@@ -45,6 +47,7 @@ STREAM_TABLES = {
 }
 BATCH_ROWS = 20_000
 BLOCK_BYTES = 1 << 20
+BATCH_BYTES = 4 << 20
 
 
 def _columns(table: str) -> dict[str, str]:
@@ -67,11 +70,31 @@ def table_of_file(path: str = "path", root: str = DEFAULT_ROOT) -> Column:
             .when(kind == "phone", phone).when(kind == "actigraphy", F.lit("wearable_lines")).when(kind == "surveys", F.lit("watch_forms")))
 
 
+@dataclass(frozen=True)
+class CsvLines:
+    """Some lines of a CSV file that belongs to the study table ``source``, the first with its number, and the file's column names."""
+
+    source: str
+    path: str
+    names: tuple[str, ...]
+    number: int
+    lines: list[str]
+
+    @property
+    def num_rows(self) -> int:
+        return len(self.lines)
+
+    @property
+    def nbytes(self) -> int:
+        return sum(map(len, self.lines))
+
+
 class FileRows:
     """``mapInArrow`` function that reads files (source, path, content) into rows.
 
-    Files are unpacked and read in blocks of lines, and a block becomes columns at once, so
-    memory holds a block however large the file.  A packed file is read twice, the first
+    Files are unpacked and read in blocks of lines, so memory holds a few blocks however large
+    the file.  Lines of small files with one header become columns together, so that many
+    small files take little longer than one large one.  A packed file is read twice, the first
     time to see that it is whole.
     """
 
@@ -110,35 +133,49 @@ class FileRows:
             arrays.append(value if isinstance(value, pa.Array) else pa.repeat(pa.scalar(value, field.type), count))
         return pa.RecordBatch.from_arrays(arrays, schema=self.schema)
 
-    def csv_batches(self, blocks: Iterator[list[str]], main_column: str, labels: dict[str, str]) -> Iterator[pa.RecordBatch]:
+    def csv_lines(self, source: str, path: str, blocks: Iterator[list[str]]) -> Iterator[pa.RecordBatch | CsvLines]:
+        """The lines below the header of a CSV file, some at a time."""
         header = next(blocks, [""])
-        names = [name.rstrip().lower().replace(" ", "_") for name in split_line(header.pop(0))]
-        if main_column not in names:
-            yield self.batch(1, problem="header", **labels)
+        names = tuple(name.rstrip().lower().replace(" ", "_") for name in split_line(header.pop(0)))
+        if ("subject_id" if source == "consent_sheet" else "utc_time") not in names:
+            yield self.batch(1, problem="header", source=source, path=path)
             return
-        places = {name: place for place, name in enumerate(names) if name in self.columns}
         number = 2
         for lines in itertools.chain([header], blocks):
-            text = pa.array(lines, pa.string())
-            numbers = pa.array(np.arange(number, number + len(lines), dtype=np.int32))
+            if lines:
+                yield CsvLines(source, path, names, number, lines)
             number += len(lines)
-            quoted = pc.match_substring(text, '"')
-            for chosen, split in ((pc.invert(quoted), lambda x: pc.split_pattern(x, ",")),
-                                  (quoted, lambda x: pa.array([split_line(line) for line in x.to_pylist()], pa.list_(pa.string())))):
-                part, places_in_file = text.filter(chosen), numbers.filter(chosen)
-                if len(part):
-                    yield from self.field_batches(part, places_in_file, split(part), len(names), places, labels)
-
-    def field_batches(self, lines: pa.Array, numbers: pa.Array, fields: pa.ListArray, most: int, places: dict[str, int],
-                      labels: dict[str, str]) -> Iterator[pa.RecordBatch]:
-        """Rows of split lines; blank lines and those with more fields than the header apart."""
+
+    def csv_batches(self, pieces: Sequence[CsvLines]) -> Iterator[pa.RecordBatch]:
+        """Rows of lines from files of one table with one header."""
+        source, names = pieces[0].source, pieces[0].names
+        places = {name: place for place, name in enumerate(names) if name in self.columns}
+        sizes = np.array([len(piece.lines) for piece in pieces])
+        text = pa.array(itertools.chain.from_iterable(piece.lines for piece in pieces), pa.string())
+        firsts = np.array([piece.number for piece in pieces]) - (np.cumsum(sizes) - sizes)
+        origin = pa.table({"path": pa.array([piece.path for piece in pieces]).take(pa.array(np.repeat(np.arange(len(pieces)), sizes))),
+                           "line_no": pa.array((np.arange(len(text)) + np.repeat(firsts, sizes)).astype(np.int32))})
+        quoted = pc.match_substring(text, '"')
+        for chosen, split in ((pc.invert(quoted), lambda x: pc.split_pattern(x, ",")),
+                              (quoted, lambda x: pa.array([split_line(line) for line in x.to_pylist()], pa.list_(pa.string())))):
+            part = text.filter(chosen)
+            if len(part):
+                yield from self.field_batches(part, origin.filter(chosen), split(part), len(names), places, source)
+
+    def field_batches(self, lines: pa.Array, origin: pa.Table, fields: pa.ListArray, most: int, places: dict[str, int],
+                      source: str) -> Iterator[pa.RecordBatch]:
+        """Rows of split lines, each with its ``origin``; blank lines and those with more fields than the header apart."""
+        def labels(which: pa.Array) -> dict[str, object]:
+            chosen = origin.filter(which).combine_chunks()
+            return {"source": source, **{name: chosen.column(name).combine_chunks() for name in chosen.column_names}}
+
         blank = pc.equal(pc.utf8_trim_whitespace(lines), "")
         over = pc.and_not(pc.greater(pc.list_value_length(fields), most), blank)
         for problem, which in (("blank", blank), ("fields", over)):
             if count := pc.sum(which).as_py():
-                yield self.batch(count, problem=problem, line_no=numbers.filter(which), line=None if problem == "blank" else lines.filter(which), **labels)
+                yield self.batch(count, problem=problem, line=None if problem == "blank" else lines.filter(which), **labels(which))
         good = pc.invert(pc.or_(blank, over))
-        fields, numbers = fields.filter(good), numbers.filter(good)
+        fields = fields.filter(good)
         if not len(fields):
             return
         sizes = pc.list_value_length(fields).to_numpy()
@@ -147,9 +184,9 @@ class FileRows:
         for name, place in places.items():
             value = pc.utf8_ltrim_whitespace(values.take(pa.array(first + place, mask=sizes <= place)))
             columns[name] = pc.if_else(pc.equal(value, ""), pa.scalar(None, pa.string()), value)
-        yield self.batch(len(fields), line_no=numbers, **columns, **labels)
+        yield self.batch(len(fields), **columns, **labels(good))
 
-    def file_batches(self, source: str, path: str, content: bytes | None) -> Iterator[pa.RecordBatch]:
+    def file_batches(self, source: str, path: str, content: bytes | None) -> Iterator[pa.RecordBatch | CsvLines]:
         labels = {"source": source, "path": path}
         try:
             with self.open(path, content) as stream:
@@ -172,21 +209,34 @@ class FileRows:
                     yield self.batch(len(lines), line_no=numbers, line=pa.array(lines, pa.string()), **labels)
                     number += len(lines)
             else:
-                yield from self.csv_batches(self.blocks(stream), "subject_id" if source == "consent_sheet" else "utc_time", labels)
+                yield from self.csv_lines(source, path, self.blocks(stream))
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows of all files; small files share a batch."""
-        waiting, count = [], 0
+        """Rows of all files; small files are worked on together."""
+        waiting, rows, size = [], 0, 0
         for batch in batches:
             for row in zip(*batch.columns):
                 for found in self.file_batches(*(x.as_py() for x in row)):
                     waiting.append(found)
-                    count += found.num_rows
-                    if count >= BATCH_ROWS:
-                        yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
-                        waiting, count = [], 0
-        if waiting:
-            yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
+                    rows += found.num_rows
+                    size += found.nbytes
+                    if rows >= BATCH_ROWS or size >= BATCH_BYTES:
+                        yield from self.joined(waiting)
+                        waiting, rows, size = [], 0, 0
+        yield from self.joined(waiting)
+
+    def joined(self, found: Sequence[pa.RecordBatch | CsvLines]) -> Iterator[pa.RecordBatch]:
+        """What was found in some files as one batch of rows; CSV lines become columns here, those of like files at once."""
+        batches, alike = [], defaultdict(list)
+        for part in found:
+            if isinstance(part, CsvLines):
+                alike[part.source, part.names].append(part)
+            else:
+                batches.append(part)
+        for pieces in alike.values():
+            batches.extend(self.csv_batches(pieces))
+        if batches:
+            yield from pa.Table.from_batches(batches).combine_chunks().to_batches()
 
 
 def split_line(line: str) -> list[str]:

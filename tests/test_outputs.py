@@ -10,7 +10,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from cohortpulse.plans import outputs, phone
-from cohortpulse.sinks.report_table import read_report_table, write_report_table
+from cohortpulse.sinks import report_table
+from cohortpulse.sinks.report_table import clear_other_runs, read_report_table, write_report_table
 from cohortpulse.streaming.incremental import run_incremental
 from tests.oracle import rows_of
 
@@ -86,3 +87,15 @@ def test_many_small_reports_are_written_by_several_tasks(spark, scratch_dir):
     files = glob.glob(f"{path}/**/*.parquet", recursive=True)
     assert len(files) == 60
     assert len({os.path.basename(file).split("-")[1] for file in files}) > 4
+
+
+def test_only_a_rerun_looks_for_reports_to_clear(spark, scratch_dir, monkeypatch):
+    cleared = []
+    monkeypatch.setattr(report_table, "clear_other_runs", lambda *given: cleared.append(given) or clear_other_runs(*given))
+    reports = spark.createDataFrame([("S", "P1", "phone", "gyro", 1), ("S", "P2", "phone", "gyro", 2)],
+                                    "study string, subject string, datatype string, category string, day int")
+    path = f"{scratch_dir}/runs"
+    assert report_table.replace_all(reports, path).count() == 2
+    assert not cleared
+    assert [row.subject for row in report_table.replace_all(reports.where("day = 1"), path).collect()] == ["P1"]
+    assert len(cleared) == 1

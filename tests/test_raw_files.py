@@ -10,6 +10,7 @@ import sys
 from functools import partial
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -107,6 +108,29 @@ def test_unusable_files_and_lines_are_kept_apart(spark, scratch_dir):
     assert again.count() == 1
 
 
+def test_small_files_become_columns_together():
+    """Made-up files of two layouts in turn, with a line that is too long in each; work is by layout, not by file."""
+    class Counting(raw_files.FileRows):
+        made = 0
+
+        def batch(self, count, **columns):
+            self.made += 1
+            return super().batch(count, **columns)
+
+    texts = [b"UTC time,x\n%d,a\n%d,b,c\n%d,\"d\"\n" % (i, i, i) if i % 2 else b"x,UTC time\na,%d\n" % i for i in range(500)]
+    reader = Counting(("utc_time", "x"), False)
+    files = pa.RecordBatch.from_pydict({"source": ["phone_motion"] * 500, "path": [f"{i}.csv" for i in range(500)], "content": texts})
+    found = [tuple(row.values()) for batch in reader([files]) for row in batch.to_pylist()]
+    wanted = []
+    for i in range(500):
+        path, time = f"{i}.csv", str(i)
+        wanted.append(("phone_motion", path, 2, None, None, time, "a"))
+        if i % 2:
+            wanted += [("phone_motion", path, 3, "fields", f"{i},b,c", None, None), ("phone_motion", path, 4, None, None, time, "d")]
+    assert sorted(found, key=str) == sorted(wanted, key=str)
+    assert reader.made < 10
+
+
 def test_intake_tells_what_became_of_each_file(spark, scratch_dir):
     """Made-up files in a folder, opened by the tasks that read them."""
     folder = f"{scratch_dir}/data/G/ORCA/OR1/phone/raw/dev/gps"
